@@ -23,7 +23,7 @@ def sequenced(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str | Column],
-    chunk: Column,
+    chunk: Column | str,
     *,
     weight: str | Column | None = None,
     carry: Sequence[str] = (),
@@ -31,6 +31,7 @@ def sequenced(
     pos: str = "_pos",
     total: str = "_total",
     prev_prefix: str = "prev_",
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Running position and previous-row values within each group of `by`.
 
@@ -43,11 +44,14 @@ def sequenced(
     `distinct_on`, rows repeating that column within a (group, chunk) are dropped first;
     repeats must be exact copies, so they share the chunk. The repartition then serves the
     de-duplication, the window and the summary, so the rows are shuffled once.
+
+    `chunk` may name a column already present, such as the `_chunk` an earlier call kept with
+    `keep_chunk=True`; a scan chained that way on the same groups is not shuffled again.
     """
     by = list(by)
     order_cols = [col(o) for o in order]
     keys = by + ["_chunk"]
-    d = df.withColumn("_chunk", chunk)
+    d = df if isinstance(chunk, str) and chunk == "_chunk" else df.withColumn("_chunk", col(chunk))
     if distinct_on is not None:
         d = d.repartition(*[F.col(k) for k in keys]).dropDuplicates(keys + [distinct_on])
 
@@ -83,7 +87,7 @@ def sequenced(
             f"{prev_prefix}{c}",
             F.when(F.col("_rn") == 1, F.col("_prev").getField(c)).otherwise(F.col(f"_lag_{c}")),
         )
-    drop = ["_chunk", "_rn", "_lcum", "_off"] + [f"_lag_{c}" for c in carry]
+    drop = ["_rn", "_lcum", "_off"] + ([] if keep_chunk else ["_chunk"]) + [f"_lag_{c}" for c in carry]
     if carry:
         drop.append("_prev")
     return out.drop(*drop)
@@ -105,3 +109,24 @@ def value_chunk(value: str | Column, tie: str | Column | None = None, prefix: in
     if tie is None:
         return monotone_bucket(value)
     return F.struct(col(value).alias("v"), F.substring(col(tie), 1, prefix).alias("t"))
+
+
+def auto_chunk_seconds(
+    df: DataFrame,
+    ts: str,
+    target_rows: int = 500_000,
+    hot_share: float = 1 / 3,
+    min_seconds: int = 1,
+    max_seconds: int = 86_400,
+) -> int:
+    """A time-chunk width that keeps even the busiest group's chunks near `target_rows`.
+
+    Assumes one group may hold `hot_share` of all rows, spread over the table's time span.
+    Costs one small aggregate (count, min and max of one column).
+    """
+    row = df.agg(F.count(ts).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    if not row or not row["n"]:
+        return max_seconds
+    span = (row["hi"] - row["lo"]).total_seconds()
+    width = span * target_rows / max(row["n"] * hot_share, 1.0)
+    return int(min(max(width, min_seconds), max_seconds))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import clean, models
+from ..operators import arrivals, clean, models
 from ..session import ensure_utc
 from ..sources import catalog as cat
 from ..sources.tables import read_catalog_snapshots, read_day_requests, read_invocations
@@ -95,3 +95,62 @@ def request_tpot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def phase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.phase_intervals(clean.unique_requests(_inv(spark, source_dir)))
+
+
+# Inter-arrival ------------------------------------------------------------------------------
+
+
+def inter_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.inter_arrival(_inv(spark, source_dir))
+
+
+def inter_arrival_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.inter_arrival_per_user(_inv(spark, source_dir))
+
+
+def iat_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_ecdf(_inv(spark, source_dir))
+
+
+def iat_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_summary(_inv(spark, source_dir))
+
+
+def iat_box_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_box_by_hour(_inv(spark, source_dir))
+
+
+def iat_box_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_box_by_day(_inv(spark, source_dir))
+
+
+def iat_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_pairs(_inv(spark, source_dir))
+
+
+def iat_autocorrelation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_autocorrelation(_inv(spark, source_dir))
+
+
+def iat_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_heatmap(_inv(spark, source_dir))
+
+
+def iat_mode_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.iat_mode_comparison(_inv(spark, source_dir))
+
+
+def user_iat_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.user_iat_stats(_inv(spark, source_dir))
+
+
+def user_iat_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.user_iat_ecdf(_inv(spark, source_dir))
+
+
+def user_iat_stats_box(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.user_iat_stats_box(_inv(spark, source_dir))
+
+
+def user_iat_stats_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.user_iat_stats_ecdf(_inv(spark, source_dir))
