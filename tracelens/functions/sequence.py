@@ -19,6 +19,28 @@ from pyspark.sql import functions as F
 from .expr import col
 
 
+# Largest group (rows, or distinct values for value orders) that one task may hold; beyond it
+# scans and quantiles switch to their chunked form.
+GROUP_ROWS_LIMIT = 5_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str], value: str | Column | None = None) -> int:
+    """Rows in the largest group of `by` (or its approximate distinct `value` count, with a
+    safety margin). One small aggregation."""
+    if value is None:
+        per = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        per = df.groupBy(*by).agg((F.approx_count_distinct(col(value), 0.02) * F.lit(1.1)).cast("long").alias("_n"))
+    row = per.agg(F.max("_n").alias("m")).first()
+    return int(row["m"] or 0)
+
+
+def groups_fit(df: DataFrame, by: Sequence[str], value: str | Column | None = None, limit: int | None = None) -> bool:
+    """True when every group of `by` is small enough for one task (see GROUP_ROWS_LIMIT)."""
+    limit = GROUP_ROWS_LIMIT if limit is None else limit
+    return largest_group(df, by, value) <= limit
+
+
 def sequenced(
     df: DataFrame,
     by: Sequence[str],
@@ -32,6 +54,7 @@ def sequenced(
     total: str = "_total",
     prev_prefix: str = "prev_",
     keep_chunk: bool = False,
+    sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Running position and previous-row values within each group of `by`.
 
@@ -45,11 +68,16 @@ def sequenced(
     repeats must be exact copies, so they share the chunk. The repartition then serves the
     de-duplication, the window and the summary, so the rows are shuffled once.
 
+    `sums` maps output names to further columns whose running sums (inclusive) are wanted.
+
     `chunk` may name a column already present, such as the `_chunk` an earlier call kept with
     `keep_chunk=True`; a scan chained that way on the same groups is not shuffled again.
     """
     by = list(by)
     order_cols = [col(o) for o in order]
+    sums = dict(sums or {})
+    if groups_fit(df, by):
+        return _sequenced_whole(df, by, order_cols, weight, carry, distinct_on, pos, total, prev_prefix, keep_chunk, sums)
     keys = by + ["_chunk"]
     d = df if isinstance(chunk, str) and chunk == "_chunk" else df.withColumn("_chunk", col(chunk))
     if distinct_on is not None:
@@ -64,8 +92,10 @@ def sequenced(
     )
     for c in carry:
         rows = rows.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w_local))
+    for name, expr in sums.items():
+        rows = rows.withColumn(f"_ls_{name}", F.sum(expr).over(w_cum))
 
-    aggs = [F.sum(wt).alias("_cw")]
+    aggs = [F.sum(wt).alias("_cw")] + [F.sum(expr).alias(f"_cs_{name}") for name, expr in sums.items()]
     if carry:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*order_cols)).alias("_last"))
     summary = d.groupBy(*keys).agg(*aggs)
@@ -75,13 +105,17 @@ def sequenced(
     summary = summary.withColumn("_off", F.coalesce(F.sum("_cw").over(w_before), F.lit(0))).withColumn(
         total, F.sum("_cw").over(w_all)
     )
-    sel = [*keys, "_off", total]
+    for name in sums:
+        summary = summary.withColumn(f"_so_{name}", F.coalesce(F.sum(f"_cs_{name}").over(w_before), F.lit(0)))
+    sel = [*keys, "_off", total] + [f"_so_{name}" for name in sums]
     if carry:
         summary = summary.withColumn("_prev", F.lag("_last").over(w_chunks))
         sel.append("_prev")
     summary = summary.select(*sel)
 
     out = rows.join(summary, on=keys, how="inner").withColumn(pos, F.col("_off") + F.col("_lcum"))
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_so_{name}") + F.col(f"_ls_{name}")).drop(f"_so_{name}", f"_ls_{name}")
     for c in carry:
         out = out.withColumn(
             f"{prev_prefix}{c}",
@@ -93,6 +127,26 @@ def sequenced(
     return out.drop(*drop)
 
 
+def _sequenced_whole(df, by, order_cols, weight, carry, distinct_on, pos, total, prev_prefix, keep_chunk, sums):
+    """The same result with one window per group, used once every group is known to fit a task."""
+    d = df
+    if distinct_on is not None:
+        d = d.dropDuplicates([*by, distinct_on])
+    w = Window.partitionBy(*by).orderBy(*order_cols)
+    w_cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wt = F.lit(1).cast("long") if weight is None else col(weight)
+    out = d.withColumn(pos, F.sum(wt).over(w_cum)).withColumn(total, F.sum(wt).over(Window.partitionBy(*by)))
+    for c in carry:
+        out = out.withColumn(f"{prev_prefix}{c}", F.lag(F.col(c)).over(w))
+    for name, expr in sums.items():
+        out = out.withColumn(name, F.sum(expr).over(w_cum))
+    if keep_chunk and "_chunk" not in out.columns:
+        out = out.withColumn("_chunk", F.lit(0).cast("long"))
+    elif not keep_chunk and "_chunk" in out.columns:
+        out = out.drop("_chunk")
+    return out
+
+
 def time_chunk(ts: str | Column, seconds: int = 60) -> Column:
     """Chunk key for scans in time order: the start of the `seconds`-wide bucket."""
     return F.floor(F.unix_micros(col(ts)) / F.lit(seconds * 1_000_000)).cast("long")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .expr import col, monotone_bucket
-from .sequence import sequenced
+from .sequence import groups_fit, sequenced
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str | Column, name: str = "value") -> DataFrame:
@@ -92,8 +92,27 @@ def quantiles(
     qs: Mapping[str, float],
     lower_median: str | None = None,
 ) -> DataFrame:
-    """Exact quantiles of `value` per group, with `n` (non-null rows)."""
-    cum = cumulative(value_counts(df, by, value), by)
+    """Exact quantiles of `value` per group, with `n` (non-null rows).
+
+    When every group holds few enough distinct values (checked first), Spark's exact
+    `percentile`, which keeps a map of a group's distinct values, answers in one aggregation.
+    Otherwise positions come from a chunked scan of the value counts, so no task holds a whole
+    group.
+    """
+    v = col(value)
+    base = df.where(v.isNotNull()).select(*by, v.cast("double").alias("value"))
+    if groups_fit(base, by, "value"):
+        names = list(qs)
+        aggs = [F.count(F.lit(1)).alias("n")]
+        if names:
+            aggs.append(F.percentile("value", [float(qs[k]) for k in names]).alias("_qs"))
+        if lower_median:
+            aggs.append(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias(lower_median))
+        out = base.groupBy(*by).agg(*aggs)
+        for i, k in enumerate(names):
+            out = out.withColumn(k, F.col("_qs")[i])
+        return out.drop("_qs") if names else out
+    cum = cumulative(value_counts(base, by, "value"), by)
     return quantiles_from_counts(cum, by, qs, lower_median=lower_median)
 
 
@@ -121,12 +140,12 @@ def box_stats(
     the most extreme observation inside its fence and never falls inside the box; n_outliers
     counts values outside the whiskers, which are exactly the values outside the fences.
     """
-    counts = value_counts(df, by, value)
-    cum = cumulative(counts, by)
+    v = col(value)
+    base = df.where(v.isNotNull()).select(*by, v.cast("double").alias("value"))
     qs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     if fences == "p10p90":
         qs = {**qs, "p10": 0.10, "p90": 0.90}
-    stats = quantiles_from_counts(cum, by, qs)
+    stats = quantiles(base, by, "value", qs)
     if fences == "p10p90":
         lo_f, hi_f = F.col("p10"), F.col("p90")
     elif fences == "tukey":
@@ -135,15 +154,15 @@ def box_stats(
     else:
         raise ValueError(f"unknown fences {fences!r}")
     stats = stats.withColumn("_lo_f", lo_f).withColumn("_hi_f", hi_f)
-    v, n = F.col("value"), F.col("n")
+    x = F.col("value")
     second = (
-        counts.join(stats.select(*by, "_lo_f", "_hi_f"), on=list(by), how="inner")
+        base.join(stats.select(*by, "_lo_f", "_hi_f"), on=list(by), how="inner")
         .groupBy(*by)
         .agg(
-            (F.sum(v * n) / F.sum(n)).alias("mean"),
-            F.min(F.when(v >= F.col("_lo_f"), v)).alias("_lo_w"),
-            F.max(F.when(v <= F.col("_hi_f"), v)).alias("_hi_w"),
-            F.sum(F.when((v < F.col("_lo_f")) | (v > F.col("_hi_f")), n).otherwise(F.lit(0))).alias("n_outliers"),
+            F.avg(x).alias("mean"),
+            F.min(F.when(x >= F.col("_lo_f"), x)).alias("_lo_w"),
+            F.max(F.when(x <= F.col("_hi_f"), x)).alias("_hi_w"),
+            F.count_if((x < F.col("_lo_f")) | (x > F.col("_hi_f"))).alias("n_outliers"),
         )
     )
     out = stats.join(second, on=list(by), how="inner")
@@ -198,6 +217,9 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 50, by: Sequence[s
     A constant column is widened by 0.5 on each side. Rows: *by, bin, lo, hi, n.
     """
     v = col(value)
+    if not by:
+        grid = histogram(df.withColumn("_all", F.lit(1)), value, bins, ["_all"])
+        return grid.drop("_all")
     base = df.where(v.isNotNull()).select(*by, v.cast("double").alias("_v"))
     rng = base.groupBy(*by).agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
     rng = rng.withColumn("_lo", F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))).withColumn(

@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank, seconds_between
 from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
-from ..functions.stats import (
-    box_stats,
-    correlation,
-    cumulative,
-    ecdf,
-    quantiles_from_counts,
-    value_counts,
-)
+from ..functions.stats import box_stats, correlation, ecdf, quantiles
 
 MIN_GAP = 0.001
 ORDER = ["started_at", "invocation_id"]
@@ -98,8 +91,7 @@ def iat_summary(requests: DataFrame, chunk_seconds: int | None = None) -> DataFr
         F.min("iat").alias("min"),
         F.max("iat").alias("max"),
     )
-    cum = cumulative(value_counts(g, by, "iat"), by)
-    qs = quantiles_from_counts(cum, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, lower_median="median_lower")
+    qs = quantiles(g, by, "iat", {"q1": 0.25, "median": 0.5, "q3": 0.75}, lower_median="median_lower")
     out = moments.join(qs.drop("n"), on=by, how="inner")
     return out.select(
         *by,
@@ -262,8 +254,7 @@ def user_iat_stats(requests: DataFrame, chunk_seconds: int | None = None) -> Dat
     """Per user with at least two gaps: count, mean, median, P10, P25, P75 and P90 of gaps."""
     g = user_gaps(requests, chunk_seconds)
     mean = g.groupBy("user_id").agg(F.count(F.lit(1)).alias("count"), F.avg("iat").alias("mean"))
-    cum = cumulative(value_counts(g, ["user_id"], "iat"), ["user_id"])
-    qs = quantiles_from_counts(cum, ["user_id"], {"median": 0.5, "p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9})
+    qs = quantiles(g, ["user_id"], "iat", {"median": 0.5, "p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9})
     return mean.join(qs.drop("n"), on="user_id", how="inner").select("user_id", "count", *USER_MEASURES)
 
 

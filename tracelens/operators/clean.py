@@ -80,10 +80,10 @@ def trim_outliers(
     )
 
 
-def request_tpot(requests: DataFrame) -> DataFrame:
+def request_tpot(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Time per output token of streamed requests: (duration - ttft) / (output_tokens - 1) for
     ttft > 0, output_tokens > 1 and a known duration; only rows with tpot > 0 are kept.
-    Expects one row per request."""
+    Expects one row per request; `keep` names further columns to carry along."""
     d = with_duration(requests)
     ttft = nan_to_null("ttft")
     tpot = (F.col("duration") - ttft) / (F.col("output_tokens") - F.lit(1))
@@ -91,7 +91,7 @@ def request_tpot(requests: DataFrame) -> DataFrame:
         d.where((ttft > 0) & (F.col("output_tokens") > 1) & F.col("duration").isNotNull())
         .withColumn("tpot", tpot)
         .where(F.col("tpot") > 0)
-        .select("invocation_id", "chute_id", "started_at", "ttft", "duration", "output_tokens", "tpot")
+        .select("invocation_id", "chute_id", "started_at", "ttft", "duration", "output_tokens", "tpot", *keep)
     )
 
 

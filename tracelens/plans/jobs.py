@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import arrivals, clean, models
+from ..operators import arrivals, clean, diversity, latency, models, overview, tokens, users
 from ..session import ensure_utc
 from ..sources import catalog as cat
-from ..sources.tables import read_catalog_snapshots, read_day_requests, read_invocations
+from ..sources.tables import read_catalog_snapshots, read_day_requests, read_invocations, stored_order
 
 
 def _inv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,3 +154,130 @@ def user_iat_stats_box(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_iat_stats_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.user_iat_stats_ecdf(_inv(spark, source_dir))
+
+
+# Overview -----------------------------------------------------------------------------------
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.column_profile(_inv(spark, source_dir), _catalog(spark, source_dir))
+
+
+def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.numeric_summary(_inv(spark, source_dir))
+
+
+def numeric_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.numeric_ecdf(_inv(spark, source_dir))
+
+
+def requests_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.requests_by_hour(_inv(spark, source_dir))
+
+
+def requests_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.requests_by_day(_inv(spark, source_dir), read_day_requests(spark, source_dir))
+
+
+def trace_time_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.trace_time_span(_inv(spark, source_dir), read_day_requests(spark, source_dir))
+
+
+def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview.top_categories(_inv(spark, source_dir), _catalog(spark, source_dir))
+
+
+# Tokens -------------------------------------------------------------------------------------
+
+
+def token_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tokens.token_ecdf(_inv(spark, source_dir))
+
+
+def token_ratio_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tokens.token_ratio_ecdf(_inv(spark, source_dir))
+
+
+def io_length_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tokens.io_length_correlation(_inv(spark, source_dir))
+
+
+# Users --------------------------------------------------------------------------------------
+
+
+def requests_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.requests_per_user(_inv(spark, source_dir))
+
+
+def models_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.models_per_user(_inv(spark, source_dir))
+
+
+def requests_per_user_cdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.requests_per_user_cdf(_inv(spark, source_dir))
+
+
+def models_per_user_cdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.models_per_user_cdf(_inv(spark, source_dir))
+
+
+def user_rank_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.user_rank_curves(_inv(spark, source_dir))
+
+
+def user_access_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.user_access_timeline(_inv(spark, source_dir))
+
+
+def model_access_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.model_access_timeline(_inv(spark, source_dir))
+
+
+# Diversity ----------------------------------------------------------------------------------
+
+
+def _blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diversity.model_diversity(stored_order(_inv(spark, source_dir)))
+
+
+def model_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _blocks(spark, source_dir)
+
+
+def diversity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diversity.diversity_summary(_blocks(spark, source_dir))
+
+
+def diversity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diversity.diversity_histogram(_blocks(spark, source_dir))
+
+
+def diversity_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diversity.diversity_ecdf(_blocks(spark, source_dir))
+
+
+def diversity_top_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diversity.diversity_top_users(_blocks(spark, source_dir))
+
+
+# Latency ------------------------------------------------------------------------------------
+
+
+def ttft_by_token_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.ttft_by_token_bucket(_inv(spark, source_dir))
+
+
+def ttft_by_merged_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.ttft_by_merged_bucket(_inv(spark, source_dir))
+
+
+def ttft_vs_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.ttft_vs_tokens(_inv(spark, source_dir), _catalog(spark, source_dir))
+
+
+def moving_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.moving_load(_inv(spark, source_dir))
+
+
+def latency_vs_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.latency_vs_load(latency.moving_load(_inv(spark, source_dir)))
