@@ -7,12 +7,27 @@ datasets write them under the session's shared folder (see `tracelens.session.ru
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import arrivals, clean, diversity, latency, models, overview, tokens, users
-from ..session import ensure_utc
+from .. import sinks, streaming
+from ..functions.materialize import materialize
+from ..operators import approx, arrivals, clean, diversity, latency, models, overview, throughput, tokens, users
+from . import reports
+from ..session import ensure_utc, run_dir, shared_dir
 from ..sources import catalog as cat
-from ..sources.tables import read_catalog_snapshots, read_day_requests, read_invocations, stored_order
+from ..sources import exports
+from ..sources.tables import (
+    read_catalog_snapshots,
+    read_day_requests,
+    read_invocations,
+    read_trace_files,
+    stored_order,
+    table_path,
+)
 
 
 def _inv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,3 +296,190 @@ def moving_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latency_vs_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.latency_vs_load(latency.moving_load(_inv(spark, source_dir)))
+
+
+# Throughput ---------------------------------------------------------------------------------
+
+# The timeline job reports ten minutes of the one-day window that both traces share.
+TIMELINE_RANGE = ("2025-03-15 12:00:00", "2025-03-15 12:10:00")
+
+
+def binned_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.binned_throughput(_inv(spark, source_dir))
+
+
+def peak_minute_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.peak_minute_tokens(_inv(spark, source_dir))
+
+
+def throughput_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.throughput_timeline(_inv(spark, source_dir), *TIMELINE_RANGE)
+
+
+def throughput_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return throughput.throughput_rollup(_inv(spark, source_dir))
+
+
+# Exported files -----------------------------------------------------------------------------
+
+
+def export_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.export_file_status(read_trace_files(spark, source_dir))
+
+
+def ingest_trace_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the normalised request table as Parquet under the shared folder and returns it
+    as stored. Rejected files are skipped; export_file_status reports why."""
+    ensure_utc(spark)
+    out = os.path.join(run_dir(spark, "ingest_trace_exports"), "requests")
+    exports.ingest_trace_exports(read_trace_files(spark, source_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def convert_exports_to_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return exports.convert_exports_to_parquet(read_trace_files(spark, source_dir), run_dir(spark, "convert_exports"))
+
+
+# Jobs that write datasets -------------------------------------------------------------------
+
+
+def clean_invocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validates the trace and writes clean rows and quarantined rows as two tables (with a
+    per-problem count table); returns both as stored."""
+    base = run_dir(spark, "clean_invocations")
+    checked = materialize(clean.clean_invocations(_inv(spark, source_dir)))
+    checked.where(F.col("problem").isNull()).write.mode("overwrite").parquet(os.path.join(base, "clean"))
+    checked.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
+    checked.groupBy("problem").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        os.path.join(base, "problem_counts")
+    )
+    return spark.read.parquet(os.path.join(base, "clean")).unionByName(
+        spark.read.parquet(os.path.join(base, "quarantine"))
+    )
+
+
+def split_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = stored_order(_inv(spark, source_dir))
+    return sinks.split_by_model(stored, os.path.join(run_dir(spark, "split_by_model"), "by_model"))
+
+
+def split_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = stored_order(_inv(spark, source_dir))
+    return sinks.split_by_user(stored, os.path.join(run_dir(spark, "split_by_user"), "by_user"))
+
+
+def head_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = sinks.head_rows(stored_order(_inv(spark, source_dir)), 1000)
+    return out.select("pos", *models.TRACE_COLUMNS)
+
+
+def relabel_model_traces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels each model id and writes each model's trace under its label."""
+    inv = _inv(spark, source_dir)
+    labels = materialize(models.relabel_model_traces(inv, _catalog(spark, source_dir)))
+    traces = inv.join(labels.select("chute_id", "label"), on="chute_id", how="inner")
+    sinks.write_groups(traces, "label", os.path.join(run_dir(spark, "relabel_model_traces"), "by_label"))
+    return labels
+
+
+def replace_model_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = os.path.join(run_dir(spark, "replace_model_ids"), "trace")
+    models.replace_model_ids(_inv(spark, source_dir), _catalog(spark, source_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def classify_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classifies models and writes the rows of non-chat models to one dataset per label."""
+    inv = _inv(spark, source_dir)
+    classes = materialize(models.classify_models(inv))
+    non_chat = classes.where(~F.col("is_chat") & F.col("label").isNotNull()).select("chute_id", "label")
+    rows = clean.unique_requests(inv).join(non_chat, on="chute_id", how="inner")
+    sinks.write_groups(rows, "label", os.path.join(run_dir(spark, "classify_models"), "non_chat"))
+    return classes
+
+
+def top_traces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 busiest models and users, with the trace rows of each selection written out."""
+    inv = _inv(spark, source_dir)
+    chosen = materialize(users.top_traces(inv, 20))
+    base = run_dir(spark, "top_traces")
+    for by in ("model", "user"):
+        users.restrict_to_entities(inv, chosen, by).write.mode("overwrite").parquet(os.path.join(base, by))
+    return chosen
+
+
+def model_stats_report(spark: SparkSession, source_dir: str, force_recompute: bool = False) -> DataFrame:
+    """Per-model statistics stored once per source folder and reused on later runs; returns
+    the top 20 models by tokens from the stored table."""
+    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    path = os.path.join(shared_dir(spark), "tracelens", "model_stats", key)
+    stored = sinks.stored_table(spark, path, lambda: model_stats(spark, source_dir), force_recompute)
+    return models.top_models(stored, "tokens", 20)
+
+
+def catalog_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slowly changing name dimension, written as a table and returned as stored."""
+    out = os.path.join(run_dir(spark, "catalog_name_history"), "dimension")
+    cat.catalog_name_history(catalog_history(spark, source_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# Approximate aggregates and streams ---------------------------------------------------------
+
+
+def approx_users_per_model_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_users_per_model_day(_inv(spark, source_dir))
+
+
+def approx_ttft_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_ttft_percentiles(_inv(spark, source_dir))
+
+
+def streaming_model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return streaming.streaming_model_stats(
+        spark, table_path(source_dir, "invocations"), run_dir(spark, "streaming_model_stats")
+    )
+
+
+def streaming_minute_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return streaming.streaming_minute_load(
+        spark, table_path(source_dir, "invocations"), run_dir(spark, "streaming_minute_load")
+    )
+
+
+# Reports ------------------------------------------------------------------------------------
+
+
+def arrival_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.arrival_time_report(spark, _inv(spark, source_dir), run_dir(spark, "arrival_time_report"))
+
+
+def ttft_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.ttft_report(spark, _inv(spark, source_dir), _catalog(spark, source_dir), run_dir(spark, "ttft_report"))
+
+
+def latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.latency_report(spark, _inv(spark, source_dir), run_dir(spark, "latency_report"))
+
+
+def throughput_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.throughput_report(
+        spark, _inv(spark, source_dir), run_dir(spark, "throughput_report"), *TIMELINE_RANGE
+    )
+
+
+def overview_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.overview_report(
+        spark,
+        _inv(spark, source_dir),
+        _catalog(spark, source_dir),
+        run_dir(spark, "overview_report"),
+        read_day_requests(spark, source_dir),
+    )
+
+
+def user_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.user_report(spark, _inv(spark, source_dir), run_dir(spark, "user_report"))

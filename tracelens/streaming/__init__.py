@@ -1,0 +1,140 @@
+"""Incremental maintenance of model totals and per-minute load while the trace arrives as a
+stream of Parquet files.
+
+Both use Structured Streaming's own state: `dropDuplicates` on the request id remembers every
+id it has seen (so a repeat never counts twice, across batches and restarts), and the grouped
+aggregation keeps running totals per key. Each micro-batch's changed keys are upserted into a
+versioned result table; a batch replayed after a failure rewrites the same version, and the
+checkpoint records progress, so a restart neither loses nor double-counts rows. No watermark is
+used: rows logged days late still update their minute.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.expr import nonblank
+
+
+def _latest_version(spark: SparkSession, root: str) -> str | None:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    best = None
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            v = int(name[2:])
+            best = v if best is None or v > best else best
+    return None if best is None else os.path.join(root, f"v={best}")
+
+
+def read_result(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest complete version of an upserted result table, or None before the first batch."""
+    path = _latest_version(spark, root)
+    return None if path is None else spark.read.parquet(path)
+
+
+def upsert_into(root: str, keys: list[str]):
+    """A foreachBatch function replacing the rows of `keys` present in the batch.
+
+    Version `v=<batch id>` holds the table after that batch; rerunning a batch rewrites its own
+    version from the previous one, so the upsert is idempotent.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = None
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(jpath):
+            versions = []
+            for st in fs.listStatus(jpath):
+                name = st.getPath().getName()
+                if name.startswith("v=") and int(name[2:]) < batch_id:
+                    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                        versions.append(int(name[2:]))
+            if versions:
+                prev = spark.read.parquet(os.path.join(root, f"v={max(versions)}"))
+        merged = batch if prev is None else prev.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(os.path.join(root, f"v={batch_id}"))
+
+    return run
+
+
+def _run(stream: DataFrame, root: str, keys: list[str], checkpoint: str, output_mode: str = "update") -> None:
+    q = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(upsert_into(root, keys))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def request_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
+    """The trace (a Parquet folder, or one Parquet file) as a stream of files, oldest first."""
+    schema = spark.read.parquet(source_path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(source_path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isFile():
+        # A single-file table: watch its folder for that file name only.
+        return reader.option("pathGlobFilter", os.path.basename(source_path)).parquet(os.path.dirname(source_path))
+    return reader.parquet(source_path)
+
+
+def streaming_model_stats(spark: SparkSession, source_path: str, state_root: str) -> DataFrame:
+    """Keeps per-model requests, token sums (null adds 0, -1 adds -1) and distinct non-empty
+    users up to date from the streamed trace; returns the current table."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    rows = request_stream(spark, source_path).dropDuplicates(["invocation_id"])
+    totals = rows.groupBy("chute_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.coalesce("input_tokens", F.lit(0))).alias("input_tokens"),
+        F.sum(F.coalesce("output_tokens", F.lit(0))).alias("output_tokens"),
+    )
+    _run(totals, os.path.join(state_root, "totals"), ["chute_id"], os.path.join(state_root, "ckpt_totals"))
+    pairs = (
+        request_stream(spark, source_path)
+        .where(nonblank("user_id"))
+        .select("chute_id", "user_id")
+        .dropDuplicates(["chute_id", "user_id"])
+        .groupBy("chute_id")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    _run(pairs, os.path.join(state_root, "users"), ["chute_id"], os.path.join(state_root, "ckpt_users"))
+    t = read_result(spark, os.path.join(state_root, "totals"))
+    u = read_result(spark, os.path.join(state_root, "users"))
+    out = t.join(u, on="chute_id", how="left") if u is not None else t.withColumn("users", F.lit(0))
+    return out.select(
+        "chute_id",
+        F.col("requests").cast("long"),
+        F.col("input_tokens").cast("long"),
+        F.col("output_tokens").cast("long"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+    )
+
+
+def streaming_minute_load(spark: SparkSession, source_path: str, state_root: str) -> DataFrame:
+    """Keeps per-model, per-minute requests and token sums up to date from the streamed trace;
+    late rows update their minute. Returns the current table."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    rows = request_stream(spark, source_path).dropDuplicates(["invocation_id"])
+    load = rows.groupBy("chute_id", F.date_trunc("minute", "started_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.coalesce("input_tokens", F.lit(0))).alias("input_tokens"),
+        F.sum(F.coalesce("output_tokens", F.lit(0))).alias("output_tokens"),
+    )
+    root = os.path.join(state_root, "minute_load")
+    _run(load, root, ["chute_id", "minute"], os.path.join(state_root, "ckpt_minute_load"))
+    return read_result(spark, root).select(
+        "chute_id", "minute", F.col("requests").cast("long"), F.col("input_tokens").cast("long"), F.col("output_tokens").cast("long")
+    )
