@@ -187,7 +187,8 @@ def average_ranks(df: DataFrame, by: Sequence[str], value: str, rank: str) -> Da
 def pearson_columns(x: str, y: str, n_min: int = 3) -> Column:
     """Pearson correlation aggregate, null (never an error) for constant sides or few pairs."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(F.count(F.lit(1)) >= n_min, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    # greatest/least skip nulls, so clamp only a defined correlation.
+    return F.when((F.count(F.lit(1)) >= n_min) & r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation(df: DataFrame, by: Sequence[str], x: str, y: str, spearman_p: bool = False) -> DataFrame:

@@ -25,7 +25,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tracelens") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "tracelens", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with the recommended settings and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -37,6 +39,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trace
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -50,19 +54,21 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is the session's checkpoint directory. Only when none is set (a local test run) is a
-    fresh local folder created and registered as the checkpoint directory.
+    It is the folder named by `spark.checkpoint.dir`, or the checkpoint directory already set
+    on the context. Only when neither exists (a local test run) is a fresh local folder
+    created and registered as the checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tracelens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tracelens-"))
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
