@@ -25,11 +25,13 @@ def _write_all(
     manifest = None
     for name, make, parts in tables:
         path = os.path.join(out, name)
-        w = make().write.mode("overwrite")
+        table = make()
+        w = table.write.mode("overwrite")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(path)
-        row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        # The schema is given so an empty partitioned table (no data files) still reads back.
+        row = spark.read.schema(table.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows", F.lit(path).alias("path")
         )
         manifest = row if manifest is None else manifest.unionByName(row)
