@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 import tracelens.functions.sequence as seq
 from tracelens.functions.sequence import sequenced, time_chunk
 from tracelens.functions.stats import box_stats, correlation, ecdf, histogram, quantiles
-from tracelens.functions.tdist import t_two_sided_p
+from tracelens.functions.tdist import two_sided_p
 from tracelens.operators import arrivals
 from tracelens.sources.tables import read_invocations
 
+from tdist_reference import t_two_sided_p
+
 
 @pytest.fixture
 def chunked(monkeypatch):
@@ -124,12 +126,20 @@ def test_histogram_of_constant_column_is_widened(spark):
     assert got["lo"].min() == 2.5 and got["hi"].max() == 3.5 and got["n"].sum() == 2
 
 
-def test_t_distribution_p_values():
-    assert math.isclose(t_two_sided_p(1.0, 1.0), 0.5, abs_tol=1e-9)
-    assert math.isclose(t_two_sided_p(2.0, 10.0), 0.07338803477, abs_tol=1e-8)
-    assert math.isclose(t_two_sided_p(2.228138852, 10.0), 0.05, abs_tol=1e-7)
-    assert math.isclose(t_two_sided_p(1.959963985, 1e9), 0.05, abs_tol=1e-7)
-    assert t_two_sided_p(float("inf"), 5.0) == 0.0
+def test_t_distribution_p_values(spark):
+    """The Spark expression against known values and the plain-Python reference."""
+    cases = [(1.0, 1.0), (2.0, 10.0), (2.228138852, 10.0), (1.959963985, 1e9), (float("inf"), 5.0), (0.0, 7.0)]
+    cases += [(t, d) for d in (1.0, 2.0, 3.0, 5.0, 30.0, 1e3, 1e5, 1e6) for t in (1e-6, 0.3, 1.41, 1.74, 3.0, 12.0, 80.0)]
+    cases += [(None, 5.0), (1.0, 0.0), (float("nan"), 4.0)]
+    df = spark.createDataFrame(cases, "t double, dof double")
+    got = [r["p"] for r in df.select(two_sided_p(F.col("t"), F.col("dof")).alias("p")).collect()]
+    known = {0: 0.5, 1: 0.07338803477, 2: 0.05, 3: 0.05, 4: 0.0, 5: 1.0}
+    for i, p in known.items():
+        assert math.isclose(got[i], p, rel_tol=1e-7, abs_tol=1e-12), (cases[i], got[i])
+    for (t, d), p in list(zip(cases, got))[len(known):-3]:
+        ref = t_two_sided_p(t, d)
+        assert math.isclose(p, ref, rel_tol=1e-9, abs_tol=1e-9), (t, d, p, ref)
+    assert got[-3:] == [None, None, None]
 
 
 def test_spearman_uses_average_ranks_and_nulls_constant_sides(spark):
