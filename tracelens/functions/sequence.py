@@ -11,7 +11,9 @@ the same keys the window is partitioned by, so the row side is not shuffled agai
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import contextvars
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,38 @@ from .expr import col
 GROUP_ROWS_LIMIT = 5_000_000
 
 
+_ROW_BOUND: contextvars.ContextVar[_Bound | None] = contextvars.ContextVar("group_row_bound", default=None)
+
+
+class _Bound:
+    """A row bound computed on first use and then remembered."""
+
+    def __init__(self, rows: Callable[[], int]):
+        self._rows = rows
+        self._value: int | None = None
+
+    def rows(self) -> int:
+        if self._value is None:
+            self._value = int(self._rows())
+        return self._value
+
+
+@contextmanager
+def group_rows_bound(rows: Callable[[], int]) -> Iterator[None]:
+    """Declares, for plans built inside the block, an upper bound on the rows of any group.
+
+    `rows` is called at most once, on the first size decision. A job passes the row count of
+    the source tables it reads: every table it derives row by row from them, and every group of
+    such a table, is no larger. Size decisions inside the block then cost no job on the derived
+    plan: under GROUP_ROWS_LIMIT every group fits one task, above it the chunked forms are used.
+    """
+    token = _ROW_BOUND.set(_Bound(rows))
+    try:
+        yield
+    finally:
+        _ROW_BOUND.reset(token)
+
+
 def largest_group(df: DataFrame, by: Sequence[str], value: str | Column | None = None) -> int:
     """Rows in the largest group of `by` (or its approximate distinct `value` count, with a
     safety margin). One small aggregation."""
@@ -36,8 +70,15 @@ def largest_group(df: DataFrame, by: Sequence[str], value: str | Column | None =
 
 
 def groups_fit(df: DataFrame, by: Sequence[str], value: str | Column | None = None, limit: int | None = None) -> bool:
-    """True when every group of `by` is small enough for one task (see GROUP_ROWS_LIMIT)."""
+    """True when every group of `by` is small enough for one task (see GROUP_ROWS_LIMIT).
+
+    Inside `group_rows_bound` the declared bound decides; otherwise the largest group of `df`
+    is measured.
+    """
     limit = GROUP_ROWS_LIMIT if limit is None else limit
+    bound = _ROW_BOUND.get()
+    if bound is not None:
+        return bound.rows() <= limit
     return largest_group(df, by, value) <= limit
 
 
@@ -55,6 +96,7 @@ def sequenced(
     prev_prefix: str = "prev_",
     keep_chunk: bool = False,
     sums: dict[str, Column] | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Running position and previous-row values within each group of `by`.
 
@@ -72,11 +114,15 @@ def sequenced(
 
     `chunk` may name a column already present, such as the `_chunk` an earlier call kept with
     `keep_chunk=True`; a scan chained that way on the same groups is not shuffled again.
+
+    `fits` is a size decision the caller already made (see `groups_fit`); None measures.
     """
     by = list(by)
     order_cols = [col(o) for o in order]
     sums = dict(sums or {})
-    if groups_fit(df, by):
+    if fits is None:
+        fits = groups_fit(df, by)
+    if fits:
         return _sequenced_whole(df, by, order_cols, weight, carry, distinct_on, pos, total, prev_prefix, keep_chunk, sums)
     keys = by + ["_chunk"]
     d = df if isinstance(chunk, str) and chunk == "_chunk" else df.withColumn("_chunk", col(chunk))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank, seconds_between
-from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
+from ..functions.sequence import auto_chunk_seconds, groups_fit, sequenced, time_chunk
 from ..functions.stats import box_stats, correlation, ecdf, quantiles
 
 MIN_GAP = 0.001
@@ -26,16 +26,18 @@ def _gaps(
 ) -> DataFrame:
     """Rows with a previous request in their group, with `iat` in seconds."""
     rows = requests.select(*by, "invocation_id", "started_at").where(F.col("started_at").isNotNull())
-    if chunk_seconds is None:
+    fits = groups_fit(rows, by)
+    if chunk_seconds is None and not fits:
         chunk_seconds = auto_chunk_seconds(rows, "started_at")
     s = sequenced(
         rows,
         by,
         ORDER,
-        time_chunk("started_at", chunk_seconds),
+        time_chunk("started_at", chunk_seconds or 86_400),
         carry=["started_at"],
         distinct_on="invocation_id",
         keep_chunk=keep_chunk,
+        fits=fits,
     )
     gap = seconds_between("started_at", "prev_started_at")
     if floor is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import nan_to_null, seconds_between
-from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
+from ..functions.sequence import auto_chunk_seconds, groups_fit, sequenced, time_chunk
 from ..functions.stats import box_stats, quantiles
 from .clean import request_tpot, unique_requests
 
@@ -138,13 +138,15 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
     rows = request_tpot(d, keep=["_tok"])
     sizes = rows.groupBy("chute_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     rows = rows.join(sizes.select("chute_id"), on="chute_id", how="left_semi")
-    if chunk_seconds is None:
+    fits = groups_fit(rows, ["chute_id"])
+    if chunk_seconds is None and not fits:
         chunk_seconds = auto_chunk_seconds(rows, "started_at")
     s = sequenced(
         rows,
         ["chute_id"],
         ["started_at", "invocation_id"],
-        time_chunk("started_at", chunk_seconds),
+        time_chunk("started_at", chunk_seconds or 86_400),
+        fits=fits,
         pos="_pos",
         total="_n",
         sums={
