@@ -39,9 +39,14 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, rtol: float = 1e-7
     keys = [c for c in got.columns if got[c].dtype.kind != "f"]
     g, e = _norm(got), _norm(exp)
     assert len(g) == len(e), (len(g), len(e))
-    if keys:
-        g = g.sort_values(keys, na_position="first").reset_index(drop=True)
-        e = e.sort_values(keys, na_position="first").reset_index(drop=True)
+    floats = [c for c in got.columns if c not in keys]
+    if keys or floats:
+        # Floats take part in the row order rounded, so values equal within tolerance align.
+        order = keys + [f"_sort_{c}" for c in floats]
+        g = g.assign(**{f"_sort_{c}": g[c].astype("float64").round(6) for c in floats})
+        e = e.assign(**{f"_sort_{c}": e[c].astype("float64").round(6) for c in floats})
+        g = g.sort_values(order, na_position="first").drop(columns=order[len(keys):]).reset_index(drop=True)
+        e = e.sort_values(order, na_position="first").drop(columns=order[len(keys):]).reset_index(drop=True)
     for c in g.columns:
         if g[c].dtype.kind == "f":
             ok = np.isclose(g[c].to_numpy(dtype="float64"), e[c].to_numpy(dtype="float64"), rtol=rtol, atol=1e-9, equal_nan=True)
