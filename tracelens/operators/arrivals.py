@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank, seconds_between
+from ..functions.materialize import materialize
 from ..functions.sequence import auto_chunk_seconds, groups_fit, sequenced, time_chunk
 from ..functions.stats import box_stats, correlation, ecdf, quantiles
 
@@ -161,8 +162,13 @@ def iat_pairs(requests: DataFrame, chunk_seconds: int | None = None, modes: tupl
 
 def iat_autocorrelation(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per mode and model over gap pairs: Pearson, Spearman with its two-sided p-value, and the
-    mean and population std of each side."""
-    pairs = iat_pairs(requests, chunk_seconds)
+    mean and population std of each side.
+
+    The pairs feed the moments, both rank joins and both rank counts, so they are written once
+    to the shared checkpoint folder (an eager job) rather than recomputed, scan and shuffles
+    included, in each of those branches.
+    """
+    pairs = materialize(iat_pairs(requests, chunk_seconds))
     by = ["mode", "chute_id"]
     corr = correlation(pairs, by, "current_iat", "next_iat", spearman_p=True)
     moments = pairs.groupBy(*by).agg(

@@ -186,15 +186,19 @@ def latency_vs_load(load: DataFrame) -> DataFrame:
         "AS (latency, load, lat, ld)",
     ).where(F.col("lat").isNotNull() & F.col("ld").isNotNull())
     by = ["chute_id", "latency", "load"]
-    mm = long.groupBy(*by).agg(
+    ranges = [
         F.count(F.lit(1)).alias("n"),
         F.min("lat").alias("latency_min"),
         F.max("lat").alias("latency_max"),
         F.min("ld").alias("load_min"),
         F.max("ld").alias("load_max"),
-    )
+    ]
+    cols = [*by, "n", "latency_min", "latency_max", "latency_median", "load_min", "load_max", "load_median"]
+    if groups_fit(long, by, "lat"):
+        # Every group's distinct values fit one task: ranges and exact medians in one pass.
+        medians = [F.percentile("lat", 0.5).alias("latency_median"), F.percentile("ld", 0.5).alias("load_median")]
+        return long.groupBy(*by).agg(*ranges, *medians).select(*cols)
+    mm = long.groupBy(*by).agg(*ranges)
     lat_med = quantiles(long, by, "lat", {"latency_median": 0.5}).drop("n")
     load_med = quantiles(long, by, "ld", {"load_median": 0.5}).drop("n")
-    return mm.join(lat_med, on=by).join(load_med, on=by).select(
-        *by, "n", "latency_min", "latency_max", "latency_median", "load_min", "load_max", "load_median"
-    )
+    return mm.join(lat_med, on=by).join(load_med, on=by).select(*cols)

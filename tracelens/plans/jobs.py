@@ -39,14 +39,20 @@ FACT_TABLES = ("invocations", "day_requests", "trace_files")
 
 
 def _source_rows(spark: SparkSession, source_dir: str) -> int:
-    """Rows of the fact tables in the folder; Parquet answers a bare count from file footers."""
-    total = 0
+    """Rows of the fact tables in the folder, in one job; Parquet answers a bare count from
+    file footers."""
+    scans = []
     for name in FACT_TABLES:
         try:
-            total += spark.read.parquet(table_path(source_dir, name)).count()
+            scans.append(spark.read.parquet(table_path(source_dir, name)).select(F.lit(1).alias("_one")))
         except AnalysisException:
             continue  # a table the folder lacks is read by no job on it
-    return total
+    if not scans:
+        return 0
+    union = scans[0]
+    for scan in scans[1:]:
+        union = union.unionAll(scan)
+    return union.count()
 
 
 def _bounded(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
