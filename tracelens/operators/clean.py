@@ -62,6 +62,15 @@ def filter_valid(df: DataFrame, columns: Sequence[str] = ("ttft", "input_tokens"
     return df.where(cond)
 
 
+def eligible_groups(df: DataFrame, by: Sequence[str], min_rows: int = 1000, distinct: str | None = None) -> DataFrame:
+    """Rows of the groups of `by` that hold at least `min_rows` rows (or, with `distinct`, at
+    least `min_rows` distinct non-null values of that column). The group sizes are one small
+    aggregate, semi-joined back, so the rows are not grouped."""
+    size = F.count(F.lit(1)) if distinct is None else F.count_distinct(F.col(distinct))
+    keep = df.groupBy(*by).agg(size.alias("_size")).where(F.col("_size") >= min_rows).select(*by)
+    return df.join(keep, on=list(by), how="left_semi")
+
+
 def trim_outliers(
     df: DataFrame,
     column: str = "ttft",
