@@ -91,6 +91,7 @@ def quantiles(
     value: str | Column,
     qs: Mapping[str, float],
     lower_median: str | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact quantiles of `value` per group, with `n` (non-null rows).
 
@@ -98,12 +99,15 @@ def quantiles(
     `percentile`, which keeps a map of a group's distinct values, answers in one aggregation.
     Otherwise positions come from a chunked scan of the value counts, so no task holds a whole
     group.
+
+    `extra` are further aggregates over the non-null values, named `value` (for example
+    `F.avg("value").alias("mean")`); in the one-aggregation form they share its single pass.
     """
     v = col(value)
     base = df.where(v.isNotNull()).select(*by, v.cast("double").alias("value"))
     if groups_fit(base, by, "value"):
         names = list(qs)
-        aggs = [F.count(F.lit(1)).alias("n")]
+        aggs = [F.count(F.lit(1)).alias("n"), *extra]
         if names:
             aggs.append(F.percentile("value", [float(qs[k]) for k in names]).alias("_qs"))
         if lower_median:
@@ -113,7 +117,10 @@ def quantiles(
             out = out.withColumn(k, F.col("_qs")[i])
         return out.drop("_qs") if names else out
     cum = cumulative(value_counts(base, by, "value"), by)
-    return quantiles_from_counts(cum, by, qs, lower_median=lower_median)
+    out = quantiles_from_counts(cum, by, qs, lower_median=lower_median)
+    if extra:
+        out = out.join(base.groupBy(*by).agg(*extra), on=list(by), how="inner")
+    return out
 
 
 def moments_from_counts(counts: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:

@@ -67,16 +67,26 @@ def inter_arrival_per_user(requests: DataFrame, chunk_seconds: int | None = None
     return g.select("chute_id", "user_id", "invocation_id", "started_at", "iat", "hour", "date", *extra)
 
 
-def gaps_both_modes(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
+def both_modes(model_gaps: DataFrame, user_gaps: DataFrame) -> DataFrame:
     """Gaps of both modes in one table: mode 'model' and mode 'user', with chute_id and iat."""
-    m = inter_arrival(requests, chunk_seconds).select(F.lit("model").alias("mode"), "chute_id", "iat")
-    u = inter_arrival_per_user(requests, chunk_seconds).select(F.lit("user").alias("mode"), "chute_id", "iat")
+    m = model_gaps.select(F.lit("model").alias("mode"), "chute_id", "iat")
+    u = user_gaps.select(F.lit("user").alias("mode"), "chute_id", "iat")
     return m.unionByName(u)
 
 
+def gaps_both_modes(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
+    """both_modes of inter_arrival and inter_arrival_per_user."""
+    return both_modes(inter_arrival(requests, chunk_seconds), inter_arrival_per_user(requests, chunk_seconds))
+
+
 def iat_ecdf(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Frequency and ECDF of gaps rounded half-to-even to 6 decimals, per mode and model."""
-    g = gaps_both_modes(requests, chunk_seconds).withColumn("iat", F.bround("iat", 6))
+    return ecdf_of_gaps(gaps_both_modes(requests, chunk_seconds))
+
+
+def ecdf_of_gaps(gaps: DataFrame) -> DataFrame:
+    """iat_ecdf over a both_modes table."""
+    g = gaps.withColumn("iat", F.bround("iat", 6))
     e = ecdf(g, ["mode", "chute_id"], "iat", name="iat")
     return e.select("mode", "chute_id", "iat", "n", "cdf")
 
@@ -84,18 +94,22 @@ def iat_ecdf(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame
 def iat_summary(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per mode and model over gaps rounded to 6 decimals: count, mean, lower median,
     population and sample std, min, max and interpolated quartiles."""
-    g = gaps_both_modes(requests, chunk_seconds).withColumn("iat", F.bround("iat", 6))
+    return summary_of_gaps(gaps_both_modes(requests, chunk_seconds))
+
+
+def summary_of_gaps(gaps: DataFrame) -> DataFrame:
+    """iat_summary over a both_modes table."""
+    g = gaps.withColumn("iat", F.bround("iat", 6))
     by = ["mode", "chute_id"]
-    moments = g.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_gaps"),
-        F.avg("iat").alias("mean"),
-        F.stddev_pop("iat").alias("std_pop"),
-        F.stddev_samp("iat").alias("std_samp"),
-        F.min("iat").alias("min"),
-        F.max("iat").alias("max"),
-    )
-    qs = quantiles(g, by, "iat", {"q1": 0.25, "median": 0.5, "q3": 0.75}, lower_median="median_lower")
-    out = moments.join(qs.drop("n"), on=by, how="inner")
+    moments = [
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("std_pop"),
+        F.stddev_samp("value").alias("std_samp"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
+    qs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    out = quantiles(g, by, "iat", qs, lower_median="median_lower", extra=moments).withColumnRenamed("n", "n_gaps")
     return out.select(
         *by,
         "n_gaps",
@@ -114,8 +128,12 @@ def iat_summary(requests: DataFrame, chunk_seconds: int | None = None) -> DataFr
 def iat_box_by_hour(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """P10/P90 box statistics of per-model gaps for each hour of day, with the model's number
     of hours with data."""
-    g = inter_arrival(requests, chunk_seconds)
-    box = box_stats(g, ["chute_id", "hour"], "iat")
+    return box_by_hour_of_gaps(inter_arrival(requests, chunk_seconds))
+
+
+def box_by_hour_of_gaps(model_gaps: DataFrame) -> DataFrame:
+    """iat_box_by_hour over inter_arrival rows."""
+    box = box_stats(model_gaps, ["chute_id", "hour"], "iat")
     hours = F.count(F.lit(1)).over(Window.partitionBy("chute_id")).cast("int")
     return box.withColumn("hours_with_data", hours)
 
@@ -123,8 +141,12 @@ def iat_box_by_hour(requests: DataFrame, chunk_seconds: int | None = None) -> Da
 def iat_box_by_day(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """P10/P90 box statistics of per-model gaps for each date, with the model's number of
     dates and its first and last date."""
-    g = inter_arrival(requests, chunk_seconds)
-    box = box_stats(g, ["chute_id", "date"], "iat")
+    return box_by_day_of_gaps(inter_arrival(requests, chunk_seconds))
+
+
+def box_by_day_of_gaps(model_gaps: DataFrame) -> DataFrame:
+    """iat_box_by_day over inter_arrival rows."""
+    box = box_stats(model_gaps, ["chute_id", "date"], "iat")
     w = Window.partitionBy("chute_id")
     return (
         box.withColumn("days_with_data", F.count(F.lit(1)).over(w).cast("int"))
@@ -147,13 +169,18 @@ def _pairs(gaps: DataFrame, by: list[str], mode: str) -> DataFrame:
 def iat_pairs(requests: DataFrame, chunk_seconds: int | None = None, modes: tuple[str, ...] = ("model", "user")) -> DataFrame:
     """Each gap with the one that follows it, per model (mode 'model') or within one model and
     user (mode 'user', never across users). Keyed by the later request of the current gap."""
+    model_gaps = inter_arrival(requests, chunk_seconds, keep_chunk=True) if "model" in modes else None
+    user_gaps = inter_arrival_per_user(requests, chunk_seconds, keep_chunk=True) if "user" in modes else None
+    return pairs_of_gaps(model_gaps, user_gaps)
+
+
+def pairs_of_gaps(model_gaps: DataFrame | None, user_gaps: DataFrame | None) -> DataFrame:
+    """iat_pairs over gap tables made with keep_chunk=True (either may be None to skip a mode)."""
     parts = []
-    if "model" in modes:
-        parts.append(_pairs(inter_arrival(requests, chunk_seconds, keep_chunk=True), ["chute_id"], "model"))
-    if "user" in modes:
-        parts.append(
-            _pairs(inter_arrival_per_user(requests, chunk_seconds, keep_chunk=True), ["chute_id", "user_id"], "user")
-        )
+    if model_gaps is not None:
+        parts.append(_pairs(model_gaps, ["chute_id"], "model"))
+    if user_gaps is not None:
+        parts.append(_pairs(user_gaps, ["chute_id", "user_id"], "user"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -168,7 +195,11 @@ def iat_autocorrelation(requests: DataFrame, chunk_seconds: int | None = None) -
     to the shared checkpoint folder (an eager job) rather than recomputed, scan and shuffles
     included, in each of those branches.
     """
-    pairs = materialize(iat_pairs(requests, chunk_seconds))
+    return correlation_of_pairs(materialize(iat_pairs(requests, chunk_seconds)))
+
+
+def correlation_of_pairs(pairs: DataFrame) -> DataFrame:
+    """iat_autocorrelation over iat_pairs rows (read more than once: pass a stored table)."""
     by = ["mode", "chute_id"]
     corr = correlation(pairs, by, "current_iat", "next_iat", spearman_p=True)
     moments = pairs.groupBy(*by).agg(
@@ -193,7 +224,12 @@ def iat_autocorrelation(requests: DataFrame, chunk_seconds: int | None = None) -
 def iat_heatmap(requests: DataFrame, chunk_seconds: int | None = None, bins: int = 50) -> DataFrame:
     """Share of model-mode gap pairs in each cell of a bins x bins grid of log10 milliseconds of
     the gap against the next gap (each clamped to [1 ms, 10000 s]); non-empty cells only."""
-    pairs = iat_pairs(requests, chunk_seconds, modes=("model",))
+    return heatmap_of_pairs(iat_pairs(requests, chunk_seconds, modes=("model",)), bins)
+
+
+def heatmap_of_pairs(pairs: DataFrame, bins: int = 50) -> DataFrame:
+    """iat_heatmap over the mode 'model' rows of iat_pairs."""
+    pairs = pairs.where(F.col("mode") == "model")
 
     def logms(c: str) -> F.Column:
         clamped = F.least(F.greatest(F.col(c), F.lit(0.001)), F.lit(10000.0))
@@ -238,8 +274,12 @@ def iat_heatmap(requests: DataFrame, chunk_seconds: int | None = None, bins: int
 def iat_mode_comparison(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per model, P10/P90 box statistics of gaps across all users beside gaps within each
     user; only models with gaps in both modes appear."""
-    g = gaps_both_modes(requests, chunk_seconds)
-    box = box_stats(g, ["chute_id", "mode"], "iat")
+    return mode_comparison_of_gaps(gaps_both_modes(requests, chunk_seconds))
+
+
+def mode_comparison_of_gaps(gaps: DataFrame) -> DataFrame:
+    """iat_mode_comparison over a both_modes table."""
+    box = box_stats(gaps, ["chute_id", "mode"], "iat")
     modes = F.count(F.lit(1)).over(Window.partitionBy("chute_id"))
     return box.withColumn("_modes", modes).where(F.col("_modes") == 2).drop("_modes")
 
@@ -261,9 +301,9 @@ USER_MEASURES = ["mean", "median", "p10", "p25", "p75", "p90"]
 def user_iat_stats(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per user with at least two gaps: count, mean, median, P10, P25, P75 and P90 of gaps."""
     g = user_gaps(requests, chunk_seconds)
-    mean = g.groupBy("user_id").agg(F.count(F.lit(1)).alias("count"), F.avg("iat").alias("mean"))
-    qs = quantiles(g, ["user_id"], "iat", {"median": 0.5, "p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9})
-    return mean.join(qs.drop("n"), on="user_id", how="inner").select("user_id", "count", *USER_MEASURES)
+    qs = {"median": 0.5, "p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9}
+    out = quantiles(g, ["user_id"], "iat", qs, extra=[F.avg("value").alias("mean")])
+    return out.select("user_id", F.col("n").alias("count"), *USER_MEASURES)
 
 
 def user_iat_ecdf(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:

@@ -37,13 +37,9 @@ def ttft_by_token_bucket(requests: DataFrame, min_rows: int = 1000, bucket_size:
         "bucket", F.floor(F.col("input_tokens") / F.lit(bucket_size)).cast("long")
     )
     by = ["chute_id", "bucket"]
-    moments = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("ttft").alias("mean"), F.stddev_samp("ttft").alias("_std")
-    )
-    med = quantiles(rows, by, "ttft", {"median": 0.5}).drop("n")
-    return moments.join(med, on=by, how="inner").select(
-        *by, "count", "mean", "median", F.when(F.col("count") > 1, F.col("_std")).alias("std")
-    )
+    moments = [F.avg("value").alias("mean"), F.stddev_samp("value").alias("_std")]
+    out = quantiles(rows, by, "ttft", {"median": 0.5}, extra=moments).withColumnRenamed("n", "count")
+    return out.select(*by, "count", "mean", "median", F.when(F.col("count") > 1, F.col("_std")).alias("std"))
 
 
 def merged_bucket_map(bucket_counts: DataFrame, min_count: int = 100) -> DataFrame:

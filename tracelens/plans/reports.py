@@ -42,19 +42,25 @@ def arrival_time_report(spark: SparkSession, requests: DataFrame, out: str, mode
     """Inter-arrival job: gaps, their ECDF and summary, box statistics by hour and date, lag-one
     correlation, heat map and (with both modes) the mode comparison."""
     req = materialize(clean.unique_requests(requests))
+    # Gaps of each mode are computed once and stored; every table below reads them.
+    model_gaps = materialize(arrivals.inter_arrival(req, keep_chunk=True))
+    user_gaps = materialize(arrivals.inter_arrival_per_user(req, keep_chunk=True)) if "user" in modes else None
+    both = arrivals.both_modes(model_gaps, user_gaps) if user_gaps is not None else model_gaps.select(
+        F.lit("model").alias("mode"), "chute_id", "iat"
+    )
+    pairs = materialize(arrivals.pairs_of_gaps(model_gaps, user_gaps))
     tables = [
-        ("inter_arrival", lambda: arrivals.inter_arrival(req), ["chute_id"]),
-        ("iat_ecdf", lambda: arrivals.iat_ecdf(req).where(F.col("mode").isin(*modes)), []),
-        ("iat_summary", lambda: arrivals.iat_summary(req).where(F.col("mode").isin(*modes)), []),
-        ("iat_box_by_hour", lambda: arrivals.iat_box_by_hour(req), []),
-        ("iat_box_by_day", lambda: arrivals.iat_box_by_day(req), []),
-        ("iat_autocorrelation", lambda: arrivals.iat_autocorrelation(req).where(F.col("mode").isin(*modes)), []),
-        ("iat_heatmap", lambda: arrivals.iat_heatmap(req), []),
+        ("inter_arrival", lambda: model_gaps.drop("_chunk"), ["chute_id"]),
+        ("iat_ecdf", lambda: arrivals.ecdf_of_gaps(both), []),
+        ("iat_summary", lambda: arrivals.summary_of_gaps(both), []),
+        ("iat_box_by_hour", lambda: arrivals.box_by_hour_of_gaps(model_gaps), []),
+        ("iat_box_by_day", lambda: arrivals.box_by_day_of_gaps(model_gaps), []),
+        ("iat_autocorrelation", lambda: arrivals.correlation_of_pairs(pairs), []),
+        ("iat_heatmap", lambda: arrivals.heatmap_of_pairs(pairs), []),
     ]
-    if "user" in modes:
-        tables.append(("inter_arrival_per_user", lambda: arrivals.inter_arrival_per_user(req), []))
-    if set(modes) >= {"model", "user"}:
-        tables.append(("iat_mode_comparison", lambda: arrivals.iat_mode_comparison(req), []))
+    if user_gaps is not None:
+        tables.append(("inter_arrival_per_user", lambda: user_gaps.drop("_chunk"), []))
+        tables.append(("iat_mode_comparison", lambda: arrivals.mode_comparison_of_gaps(both), []))
     return _write_all(spark, out, tables)
 
 
