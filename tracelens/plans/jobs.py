@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import sinks, streaming
+from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
 from ..functions.sequence import group_rows_bound
 from ..operators import approx, arrivals, clean, diversity, latency, models, overview, throughput, tokens, users
@@ -487,7 +488,7 @@ def relabel_model_traces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labels each model id and writes each model's trace under its label."""
     inv = _inv(spark, source_dir)
     labels = materialize(models.relabel_model_traces(inv, _catalog(spark, source_dir)))
-    traces = inv.join(labels.select("chute_id", "label"), on="chute_id", how="inner")
+    traces = join_dimension(inv, labels.select("chute_id", "label"), ["chute_id"], how="inner")
     sinks.write_groups(traces, "label", os.path.join(run_dir(spark, "relabel_model_traces"), "by_label"))
     return labels
 

@@ -70,9 +70,15 @@ def split_by_user(stored: DataFrame, path: str, min_requests: int = 1000) -> Dat
 
 
 def write_groups(df: DataFrame, key: str, path: str) -> None:
-    """One dataset per value of `key`, range-partitioned so a large group uses many writers."""
+    """One dataset per value of `key`.
+
+    Rows are range-partitioned on (key, a hash of the whole row), so a value holding a large
+    share of the rows is cut into many slices written by many tasks. The hash is deterministic,
+    so a retried task writes the same rows.
+    """
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    df.repartitionByRange(n, F.col(key)).write.mode("overwrite").partitionBy(key).parquet(path)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    df.repartitionByRange(n, F.col(key), spread).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
 def stored_table(
