@@ -11,5 +11,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# Queries whose result is, by definition, another query's result.
+SAME_RESULT = {"model_stats_report": "top_models"}
+
+
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    for name, same in SAME_RESULT.items():
+        sql[name] = sql[same]
+    return sql
