@@ -42,6 +42,19 @@ def ttft_by_token_bucket(requests: DataFrame, min_rows: int = 1000, bucket_size:
     return out.select(*by, "count", "mean", "median", F.when(F.col("count") > 1, F.col("_std")).alias("std"))
 
 
+def ttft_percentiles_by_hour(requests: DataFrame) -> DataFrame:
+    """Per model and UTC hour of day (pooled over days): the count of distinct requests with a
+    ttft (NaN counts as missing) and the exact P50, P90 and P99 of their ttft, showing how a
+    model's first-token latency follows the daily load cycle."""
+    d = unique_requests(requests).withColumn("ttft", nan_to_null("ttft"))
+    rows = d.where(F.col("ttft").isNotNull() & F.col("started_at").isNotNull()).select(
+        "chute_id", F.hour("started_at").alias("hour"), "ttft"
+    )
+    by = ["chute_id", "hour"]
+    out = quantiles(rows, by, "ttft", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return out.select(*by, F.col("n").alias("requests"), "p50", "p90", "p99")
+
+
 def merged_bucket_map(bucket_counts: DataFrame, min_count: int = 100) -> DataFrame:
     """Greedy merge of each model's non-empty buckets, walked upward: counts add up until the
     total reaches min_count, which closes a group and resets the total. A short remainder joins

@@ -386,6 +386,11 @@ def ttft_vs_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.ttft_vs_tokens(_inv(spark, source_dir), _catalog(spark, source_dir))
 
 
+@_bounded
+def ttft_percentiles_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.ttft_percentiles_by_hour(_inv(spark, source_dir))
+
+
 @_bounded
 def moving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.moving_load(_inv(spark, source_dir))
