@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expr import nonblank
-from ..functions.sequence import sequenced, value_chunk
+from ..functions.expr import nonblank, seconds_between
+from ..functions.sequence import auto_chunk_seconds, groups_fit, sequenced, time_chunk, value_chunk
 from .clean import unique_requests
 
 
@@ -55,6 +55,42 @@ def user_rank_curves(requests: DataFrame) -> DataFrame:
     return s.select("measure", "user_id", F.col("value").cast("long").alias("value"), F.col("rank").cast("long").alias("rank"))
 
 
+def user_sessions(requests: DataFrame, idle_seconds: float = 1800.0, chunk_seconds: int | None = None) -> DataFrame:
+    """Per non-empty user, sessions of requests split wherever a request starts more than
+    `idle_seconds` after the user's previous one, in (started_at, invocation_id) order.
+
+    Rows: user_id, session (1, 2, ... in time order), session_start and session_end (first and
+    last request start), requests, models (distinct chute_id) and duration_seconds.
+
+    Two chained time-chunked scans per user (previous start, then a running count of session
+    starts) share one shuffle, so a user holding a large share of the trace spans many tasks;
+    the per-session totals are partial aggregations.
+    """
+    order = ["started_at", "invocation_id"]
+    rows = requests.where(nonblank("user_id") & F.col("started_at").isNotNull()).select(
+        "user_id", "invocation_id", "started_at", "chute_id"
+    )
+    fits = groups_fit(rows, ["user_id"])
+    if chunk_seconds is None and not fits:
+        chunk_seconds = auto_chunk_seconds(rows, "started_at")
+    chunk = time_chunk("started_at", chunk_seconds or 86_400)
+    gaps = sequenced(
+        rows, ["user_id"], order, chunk, carry=["started_at"], distinct_on="invocation_id", keep_chunk=True, fits=fits
+    )
+    idle = seconds_between("started_at", "prev_started_at") > F.lit(float(idle_seconds))
+    starts = gaps.drop("_pos", "_total").withColumn(
+        "_start", F.when(F.col("prev_started_at").isNull() | idle, F.lit(1)).otherwise(F.lit(0))
+    )
+    numbered = sequenced(starts, ["user_id"], order, "_chunk", weight="_start", pos="session", fits=fits)
+    out = numbered.groupBy("user_id", F.col("session").cast("long").alias("session")).agg(
+        F.min("started_at").alias("session_start"),
+        F.max("started_at").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("chute_id").alias("models"),
+    )
+    return out.withColumn("duration_seconds", seconds_between("session_end", "session_start"))
+
+
 def top_entities(requests: DataFrame, by: str = "model", k: int = 20) -> DataFrame:
     """The k models (by='model') or non-empty users (by='user') with the most requests, ties to
     the smaller id, ranked from 1; k = -1 keeps all. Rows: by, entity, rank, requests."""

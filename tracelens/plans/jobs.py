@@ -326,6 +326,11 @@ def user_rank_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.user_rank_curves(_inv(spark, source_dir))
 
 
+@_bounded
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return users.user_sessions(_inv(spark, source_dir))
+
+
 @_bounded
 def user_access_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.user_access_timeline(_inv(spark, source_dir))
