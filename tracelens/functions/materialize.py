@@ -2,18 +2,19 @@
 
 An intermediate table that feeds several branches of a job (gaps feeding quantiles, counts and
 joins) would otherwise be recomputed, and its plan copied, in every branch. `materialize`
-writes it once with a reliable checkpoint into the session's shared checkpoint folder, so the
-branches read the stored rows and a lost executor does not force recomputation from the source.
+writes it once as Parquet in the session's shared folder. Each branch then reads only the
+columns it needs, and a lost executor costs no recomputation from the source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..session import shared_dir
+from ..session import run_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes `df` to the shared checkpoint folder and returns a DataFrame reading it back."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes `df` as Parquet in the shared folder and returns a DataFrame reading it back."""
+    path = run_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

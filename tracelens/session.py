@@ -8,6 +8,7 @@ checkpoint directory) where jobs write intermediate and result tables.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -55,8 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the folder named by `spark.checkpoint.dir`, or the checkpoint directory already set
-    on the context. Only when neither exists (a local test run) is a fresh local folder
-    created and registered as the checkpoint directory.
+    on the context. Only a local session may have neither: it gets a fresh local folder. On a
+    cluster no machine-local folder is shared, so a missing setting is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -67,6 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tracelens-"))
     return sc.getCheckpointDir()
 
@@ -74,3 +77,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "tracelens", name, uuid.uuid4().hex[:12])
+
+
+_code_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Makes this package importable in Spark's Python workers, once per application.
+
+    Operators that run Python in tasks call it, so executors need no installed copy.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    context = spark.sparkContext
+    if context.applicationId in _code_sent_to or not os.path.isdir(package):  # a zip was sent by --py-files
+        return
+    parent, name = os.path.split(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-code-"), name)
+    context.addPyFile(shutil.make_archive(archive, "zip", root_dir=parent, base_dir=name))
+    _code_sent_to.add(context.applicationId)
