@@ -30,6 +30,10 @@ KNOWN_PIECES = 400_000
 _SOLID = r"[^\s\x00-\x20\x7f-\xa0\u180e\u200b\ufeff]"
 _CUT = re.compile(f"(?<={_SOLID}) (?={_SOLID})")
 
+# A word of ASCII letters and what may end a clause after it are always split apart, and their bytes
+# stand for themselves in a byte-level vocabulary, in which Ġ stands for a space.
+_PLAIN = re.compile(r"([A-Za-z]+)([.,!]*)")
+
 
 class TokenCounter:
     """Counts tokens with a tokenizer file of the `tokenizers` library (byte-level BPE), without
@@ -53,8 +57,14 @@ class TokenCounter:
         if len(known) + len(new) > KNOWN_PIECES:
             known.clear()
             new = list(pieces)
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
+        rest, split, mark = [], self.tokenizer.model.tokenize, "Ġ" if lead else ""
+        for piece in new:
+            if plain := _PLAIN.fullmatch(piece):
+                known[piece] = len(split(mark + plain[1])) + (len(split(plain[2])) if plain[2] else 0)
+            else:
+                rest.append(piece)
+        for at in range(0, len(rest), 4096):
+            part = rest[at : at + 4096]
             for piece, e in zip(part, self.tokenizer.encode_batch_fast([lead + p for p in part], add_special_tokens=False)):
                 known[piece] = len(e)
 
