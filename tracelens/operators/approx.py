@@ -24,9 +24,10 @@ def user_sketches_per_model_day(requests: DataFrame, lg_k: int = HLL_LG_K) -> Da
     """Per model and UTC date with at least one non-empty user: an HLL sketch of its non-empty
     users and the exact number of distinct requests."""
     user = F.when(nonblank("user_id"), F.col("user_id"))
-    out = requests.groupBy("chute_id", F.to_date("started_at").alias("date")).agg(
+    # Repeats go first: a distinct count beside the sketch would shuffle one sketch per request.
+    out = unique_requests(requests).groupBy("chute_id", F.to_date("started_at").alias("date")).agg(
         F.hll_sketch_agg(user, lg_k).alias("users_sketch"),
-        F.count_distinct("invocation_id").alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count(user).alias("_with_user"),
     )
     return out.where(F.col("_with_user") > 0).drop("_with_user")

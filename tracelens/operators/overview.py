@@ -23,6 +23,12 @@ def _unpivot(df: DataFrame, columns: list[str], cast: str) -> DataFrame:
     return df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
 
 
+def _for_each(columns: list[str], found: DataFrame, counts: list[str]) -> DataFrame:
+    """One row per column name, also for those without rows in `found`; their counts are 0."""
+    names = found.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(found, on="column_name", how="left").fillna(0, counts)
+
+
 def column_profile(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per categorical column: rows, distinct non-null values (exact, case- and
     space-sensitive), nulls and distinct / rows."""
@@ -33,7 +39,7 @@ def column_profile(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_distinct("value").alias("distinct"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
     )
-    return out.select(
+    return _for_each(PROFILE_COLUMNS, out, ["rows", "distinct", "nulls"]).select(
         "column_name",
         "rows",
         "distinct",
@@ -60,7 +66,7 @@ def numeric_summary(requests: DataFrame) -> DataFrame:
         F.max("value").alias("max"),
     )
     qs = quantiles(long, ["column_name"], "value", {"median": 0.5, "p25": 0.25, "p75": 0.75}).drop("n")
-    return moments.join(qs, on="column_name", how="left").select(
+    return _for_each(NUMERIC_COLUMNS, moments.join(qs, on="column_name", how="left"), ["count"]).select(
         "column_name", "count", "mean", "median", "std", "min", "max", "p25", "p75"
     )
 

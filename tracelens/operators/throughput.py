@@ -2,7 +2,7 @@
 tokens evenly over its prefill or decode interval; the peak minute; per-second timelines of
 busy models; and minute and hour rollups.
 
-For second s, tokens(s) = sum over intervals [a, b) of n * overlap([a, b), [s, s+1)) / (b - a).
+Times are whole microseconds throughout. For second s, tokens(s) = sum over intervals [a, b) of n * overlap([a, b), [s, s+1)) / (b - a).
 The sum needs no ordering, so each interval explodes into the seconds it touches and Spark
 aggregates them with map-side combining. Rollups are computed at their own width from the
 range bounds, without materialising idle seconds.
@@ -19,25 +19,29 @@ US = 1_000_000
 
 
 def intervals(requests: DataFrame) -> DataFrame:
-    """phase_intervals rows with tokens and a positive length, with a and b in epoch seconds."""
+    """phase_intervals rows with tokens and a positive length, with a and b in epoch microseconds."""
     p = phase_intervals(unique_requests(requests))
     return p.where(F.col("tokens").isNotNull() & (F.col("end_at") > F.col("start_at"))).select(
         "chute_id",
         "phase",
         "tokens",
-        (F.unix_micros("start_at") / F.lit(float(US))).alias("a"),
-        (F.unix_micros("end_at") / F.lit(float(US))).alias("b"),
+        F.unix_micros("start_at").alias("a"),
+        F.unix_micros("end_at").alias("b"),
     )
 
 
 def _spread(iv: DataFrame, width: int) -> DataFrame:
-    """Each interval's tokens over the `width`-second buckets it overlaps: (chute_id, phase, b0, tok)."""
-    first = F.floor(F.col("a") / F.lit(width)) * F.lit(width)
-    last = (F.ceil(F.col("b") / F.lit(width)) - F.lit(1)) * F.lit(width)
-    ex = iv.withColumn("b0", F.explode(F.sequence(first.cast("long"), last.cast("long"), F.lit(width).cast("long"))))
-    overlap = F.least(F.col("b"), F.col("b0") + F.lit(width)) - F.greatest(F.col("a"), F.col("b0"))
+    """Each interval's tokens over the `width`-second buckets it overlaps: (chute_id, phase, b0,
+    tok), with b0 the bucket's start in epoch seconds."""
+    step = F.lit(width * US).cast("long")
+    start_of = lambda t: t - F.pmod(t, step)
+    ex = iv.withColumn("_b", F.explode(F.sequence(start_of(F.col("a")), start_of(F.col("b") - 1), step)))
+    overlap = F.least(F.col("b"), F.col("_b") + step) - F.greatest(F.col("a"), F.col("_b"))
     return ex.select(
-        "chute_id", "phase", "b0", (F.col("tokens") * F.greatest(overlap, F.lit(0.0)) / (F.col("b") - F.col("a"))).alias("tok")
+        "chute_id",
+        "phase",
+        (F.col("_b") / US).cast("long").alias("b0"),
+        (F.col("tokens") * overlap / (F.col("b") - F.col("a"))).alias("tok"),
     )
 
 
@@ -66,7 +70,7 @@ def phase_ranges(iv: DataFrame) -> DataFrame:
     """Per model: the whole seconds [floor(min a), ceil(max b)) covered by each phase.
     Columns: chute_id, p_lo, p_hi, d_lo, d_hi (null for a phase without intervals)."""
     r = iv.groupBy("chute_id", "phase").agg(
-        F.floor(F.min("a")).cast("long").alias("lo"), F.ceil(F.max("b")).cast("long").alias("hi")
+        F.floor(F.min("a") / US).cast("long").alias("lo"), F.ceil(F.max("b") / US).cast("long").alias("hi")
     )
     return r.groupBy("chute_id").agg(
         F.max(F.when(F.col("phase") == "prefill", F.col("lo"))).alias("p_lo"),
@@ -81,7 +85,8 @@ def _busy(requests: DataFrame, min_peak: float) -> DataFrame:
 
 
 def _overlap(lo1: F.Column, hi1: F.Column, lo2: F.Column, hi2: F.Column) -> F.Column:
-    return F.coalesce(F.greatest(F.least(hi1, hi2) - F.greatest(lo1, lo2), F.lit(0)), F.lit(0))
+    # least and greatest skip nulls, so a missing range must be caught before.
+    return F.when(lo1.isNotNull() & lo2.isNotNull(), F.greatest(F.least(hi1, hi2) - F.greatest(lo1, lo2), F.lit(0))).otherwise(0)
 
 
 def throughput_timeline(
@@ -105,7 +110,7 @@ def throughput_timeline(
         )
     seconds = parts[0].unionByName(parts[1]).distinct()
     binned = (
-        _spread(iv.where((F.col("b") > lo) & (F.col("a") < hi)), 1)
+        _spread(iv.where((F.col("b") > lo * US) & (F.col("a") < hi * US)), 1)
         .where((F.col("b0") >= lo) & (F.col("b0") < hi))
         .groupBy("chute_id", F.col("b0").alias("ts"))
         .agg(
@@ -126,6 +131,15 @@ def throughput_timeline(
     )
 
 
+def active_timeline(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
+    """Per busy model, prefill and decode tokens of every second of the whole trace in which it
+    processed any. Seconds left out are idle, so the table grows with the work, not the time."""
+    busy = intervals(requests).join(_busy(requests, min_peak), on="chute_id", how="left_semi")
+    of = lambda phase: F.coalesce(F.sum(F.when(F.col("phase") == phase, F.col("tok"))), F.lit(0.0)).alias(phase)
+    tokens = _spread(busy, 1).groupBy("chute_id", F.timestamp_seconds("b0").alias("second"))
+    return tokens.agg(of("prefill"), of("decode"))
+
+
 WIDTHS = {"minute": 60, "hour": 3600}
 
 
@@ -144,8 +158,9 @@ def throughput_rollup(requests: DataFrame, min_peak: float = 1000.0) -> DataFram
         last = (F.ceil(hi_all / F.lit(width)) - F.lit(1)) * F.lit(width)
         buckets = rng.withColumn("b0", F.explode(F.sequence(first.cast("long"), last.cast("long"), F.lit(width).cast("long"))))
         b_lo, b_hi = F.col("b0"), F.col("b0") + F.lit(width)
-        inter_lo = F.greatest(F.col("p_lo"), F.col("d_lo"))
-        inter_hi = F.least(F.col("p_hi"), F.col("d_hi"))
+        both = F.col("p_lo").isNotNull() & F.col("d_lo").isNotNull()
+        inter_lo = F.when(both, F.greatest("p_lo", "d_lo"))
+        inter_hi = F.when(both, F.least("p_hi", "d_hi"))
         secs = (
             _overlap(b_lo, b_hi, F.col("p_lo"), F.col("p_hi"))
             + _overlap(b_lo, b_hi, F.col("d_lo"), F.col("d_hi"))

@@ -8,7 +8,6 @@ datasets write them under the session's shared folder (see `tracelens.session.ru
 from __future__ import annotations
 
 import functools
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -22,7 +21,7 @@ from ..functions.materialize import materialize
 from ..functions.sequence import group_rows_bound
 from ..operators import approx, arrivals, clean, diversity, latency, models, overview, throughput, tokens, users
 from . import reports
-from ..session import ensure_utc, run_dir, shared_dir
+from ..session import ensure_utc, kept_dir, run_dir, stream_dir
 from ..sources import catalog as cat
 from ..sources import exports
 from ..sources.tables import (
@@ -443,10 +442,12 @@ def export_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
 @_bounded
 def ingest_trace_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the normalised request table as Parquet under the shared folder and returns it
-    as stored. Rejected files are skipped; export_file_status reports why."""
+    as stored. Rejected files are skipped and listed, with the reason, in a table beside it."""
     ensure_utc(spark)
-    out = os.path.join(run_dir(spark, "ingest_trace_exports"), "requests")
-    exports.ingest_trace_exports(read_trace_files(spark, source_dir)).write.mode("overwrite").parquet(out)
+    base, lines = run_dir(spark, "ingest_trace_exports"), read_trace_files(spark, source_dir)
+    out = os.path.join(base, "requests")
+    exports.export_file_status(lines).where(~F.col("ok")).write.parquet(os.path.join(base, "rejected_files"))
+    exports.ingest_trace_exports(lines).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -515,7 +516,7 @@ def classify_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifies models and writes the rows of non-chat models to one dataset per label."""
     inv = _inv(spark, source_dir)
     classes = materialize(models.classify_models(inv))
-    non_chat = classes.where(~F.col("is_chat") & F.col("label").isNotNull()).select("chute_id", "label")
+    non_chat = classes.where(~F.col("is_chat")).select("chute_id", F.coalesce("label", F.lit("unlabelled")).alias("label"))
     rows = clean.unique_requests(inv).join(non_chat, on="chute_id", how="inner")
     sinks.write_groups(rows, "label", os.path.join(run_dir(spark, "classify_models"), "non_chat"))
     return classes
@@ -534,10 +535,9 @@ def top_traces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @_bounded
 def model_stats_report(spark: SparkSession, source_dir: str, force_recompute: bool = False) -> DataFrame:
-    """Per-model statistics stored once per source folder and reused on later runs; returns
-    the top 20 models by tokens from the stored table."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    path = os.path.join(shared_dir(spark), "tracelens", "model_stats", key)
+    """Per-model statistics stored once per state of the input files and reused on later runs;
+    returns the top 20 models by tokens from the stored table."""
+    path = kept_dir(spark, "model_stats", table_path(source_dir, "invocations"), table_path(source_dir, "catalog_snapshots"))
     stored = sinks.stored_table(spark, path, lambda: model_stats(spark, source_dir), force_recompute)
     return models.top_models(stored, "tokens", 20)
 
@@ -567,7 +567,7 @@ def approx_ttft_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return streaming.streaming_model_stats(
-        spark, table_path(source_dir, "invocations"), run_dir(spark, "streaming_model_stats")
+        spark, table_path(source_dir, "invocations"), stream_dir(spark, "streaming_model_stats", source_dir)
     )
 
 
@@ -575,7 +575,7 @@ def streaming_model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_minute_load(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return streaming.streaming_minute_load(
-        spark, table_path(source_dir, "invocations"), run_dir(spark, "streaming_minute_load")
+        spark, table_path(source_dir, "invocations"), stream_dir(spark, "streaming_minute_load", source_dir)
     )
 
 
@@ -599,9 +599,7 @@ def latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @_bounded
 def throughput_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.throughput_report(
-        spark, _inv(spark, source_dir), run_dir(spark, "throughput_report"), *TIMELINE_RANGE
-    )
+    return reports.throughput_report(spark, _inv(spark, source_dir), run_dir(spark, "throughput_report"))
 
 
 @_bounded
@@ -617,4 +615,4 @@ def overview_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @_bounded
 def user_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_report(spark, _inv(spark, source_dir), run_dir(spark, "user_report"))
+    return reports.user_report(spark, _inv(spark, source_dir), kept_dir(spark, "user_report", table_path(source_dir, "invocations")))

@@ -26,6 +26,8 @@ def _write_all(
     for name, make, parts in tables:
         path = os.path.join(out, name)
         table = make()
+        if parts:  # each value's rows meet in few tasks, and few files; a large value is split again
+            table = table.hint("rebalance", *parts)
         w = table.write.mode("overwrite")
         if parts:
             w = w.partitionBy(*parts)
@@ -92,8 +94,8 @@ def latency_report(spark: SparkSession, requests: DataFrame, out: str) -> DataFr
     )
 
 
-def throughput_report(spark: SparkSession, requests: DataFrame, out: str, range_start: str, range_end: str) -> DataFrame:
-    """Throughput job: peak minutes, per-second timelines of busy models within a range, and
+def throughput_report(spark: SparkSession, requests: DataFrame, out: str) -> DataFrame:
+    """Throughput job over the whole trace: peak minutes, the active seconds of busy models, and
     minute and hour rollups, per model."""
     req = materialize(clean.unique_requests(requests))
     return _write_all(
@@ -101,7 +103,7 @@ def throughput_report(spark: SparkSession, requests: DataFrame, out: str, range_
         out,
         [
             ("peak_minute_tokens", lambda: throughput.peak_minute_tokens(req), []),
-            ("throughput_timeline", lambda: throughput.throughput_timeline(req, range_start, range_end), ["chute_id"]),
+            ("active_timeline", lambda: throughput.active_timeline(req), ["chute_id"]),
             ("throughput_rollup", lambda: throughput.throughput_rollup(req), ["width"]),
         ],
     )

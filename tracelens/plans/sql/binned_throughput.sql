@@ -8,17 +8,17 @@ d AS (
     FROM r
 ),
 iv AS (
-    SELECT chute_id, 'prefill' AS phase, epoch_us(started_at) / 1e6 AS a, first_us / 1e6 AS b, input_tokens AS tokens
+    SELECT chute_id, 'prefill' AS phase, epoch_us(started_at) AS a, first_us AS b, input_tokens AS tokens
     FROM d WHERE t > 0 AND input_tokens IS NOT NULL
     UNION ALL
-    SELECT chute_id, 'decode', first_us / 1e6, epoch_us(completed_at) / 1e6, output_tokens
+    SELECT chute_id, 'decode', first_us, epoch_us(completed_at), output_tokens
     FROM d WHERE completed_at IS NOT NULL AND output_tokens IS NOT NULL AND t >= 0 AND t < duration
 ),
 ex AS (
     SELECT chute_id, phase, a, b, tokens,
-           unnest(generate_series(CAST(floor(a) AS BIGINT), CAST(ceil(b) AS BIGINT) - 1)) AS s
+           unnest(generate_series(a // 1000000, (b - 1) // 1000000)) AS s
     FROM iv WHERE b > a
 )
 SELECT chute_id, phase, make_timestamp(s * 1000000) AS "second",
-       sum(tokens * greatest(0, least(b, s + 1) - greatest(a, s)) / (b - a)) AS tokens
+       sum(tokens * (least(b, (s + 1) * 1000000) - greatest(a, s * 1000000)) / (b - a)) AS tokens
 FROM ex GROUP BY 1, 2, 3

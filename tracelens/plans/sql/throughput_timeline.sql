@@ -9,26 +9,26 @@ d AS (
 ),
 iv AS (
     SELECT * FROM (
-        SELECT chute_id, 'prefill' AS phase, epoch_us(started_at) / 1e6 AS a, first_us / 1e6 AS b, input_tokens AS tokens
+        SELECT chute_id, 'prefill' AS phase, epoch_us(started_at) AS a, first_us AS b, input_tokens AS tokens
         FROM d WHERE t > 0 AND input_tokens IS NOT NULL
         UNION ALL
-        SELECT chute_id, 'decode', first_us / 1e6, epoch_us(completed_at) / 1e6, output_tokens
+        SELECT chute_id, 'decode', first_us, epoch_us(completed_at), output_tokens
         FROM d WHERE completed_at IS NOT NULL AND output_tokens IS NOT NULL AND t >= 0 AND t < duration
     ) WHERE b > a
 ),
 ex AS (
     SELECT chute_id, phase, a, b, tokens,
-           unnest(generate_series(CAST(floor(a) AS BIGINT), CAST(ceil(b) AS BIGINT) - 1)) AS s
+           unnest(generate_series(a // 1000000, (b - 1) // 1000000)) AS s
     FROM iv
 ),
 per_s AS (
-    SELECT chute_id, phase, s, sum(tokens * greatest(0, least(b, s + 1) - greatest(a, s)) / (b - a)) AS tok
+    SELECT chute_id, phase, s, sum(tokens * (least(b, (s + 1) * 1000000) - greatest(a, s * 1000000)) / (b - a)) AS tok
     FROM ex GROUP BY 1, 2, 3
 ),
 per_min AS (SELECT chute_id, CAST(floor(s / 60) AS BIGINT) AS m, sum(tok) AS total FROM per_s GROUP BY 1, 2),
 busy AS (SELECT chute_id FROM per_min GROUP BY 1 HAVING max(total) >= 1000),
 ranges AS (
-    SELECT chute_id, phase, CAST(floor(min(a)) AS BIGINT) AS lo, CAST(ceil(max(b)) AS BIGINT) AS hi
+    SELECT chute_id, phase, min(a) // 1000000 AS lo, (max(b) - 1) // 1000000 + 1 AS hi
     FROM iv JOIN busy USING (chute_id) GROUP BY 1, 2
 ),
 bounds AS (SELECT epoch(TIMESTAMP '2025-03-15 12:00:00')::BIGINT AS lo, epoch(TIMESTAMP '2025-03-15 12:10:00')::BIGINT AS hi),

@@ -7,6 +7,7 @@ checkpoint directory) where jobs write intermediate and result tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -79,6 +80,29 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tracelens", name, uuid.uuid4().hex[:12])
 
 
+def kept_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder under the shared folder for a result kept across runs of one job.
+
+    It is named after the paths, sizes and times of the input files, so a run on changed data finds
+    a new folder and one on the same data finds the earlier result.
+    """
+    found = []
+    for path in inputs:
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listStatus(root) if fs.exists(root) else []
+        found += sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    key = hashlib.sha256("\n".join([*inputs, *found]).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "tracelens", name, key)
+
+
+def stream_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder for a stream's progress, state and result: the same for every run on one source
+    folder, so that the next run goes on where the last one stopped."""
+    key = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "tracelens", name, key)
+
+
 _code_sent_to: set[str] = set()
 
 

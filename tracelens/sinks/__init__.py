@@ -50,11 +50,11 @@ def write_partitioned_in_order(stored: DataFrame, key: str, path: str, part_col:
 
 def split_by_model(stored: DataFrame, path: str) -> DataFrame:
     """Writes every row (repeats kept) to the dataset of its chute_id under `path`, in stored
-    order. Returns chute_id, rows and the dataset location (derived from chute_id alone)."""
+    order. Returns chute_id, rows and the dataset's location below `path`."""
     write_partitioned_in_order(stored, "chute_id", path)
     counts = stored.groupBy("chute_id").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(
-        "chute_id", "rows", F.concat(F.lit(path.rstrip("/") + "/chute_id="), F.col("chute_id")).alias("location")
+        "chute_id", "rows", F.concat(F.lit("chute_id="), F.col("chute_id")).alias("location")
     )
 
 
