@@ -1,4 +1,4 @@
-"""The chunked scan and quantile paths agree with the whole-group paths and with NumPy."""
+"""Scans, quantiles and distributions against brute force and NumPy."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import tracelens.functions.sequence as seq
 from tracelens.functions.sequence import sequenced, time_chunk
 from tracelens.functions.stats import box_stats, correlation, ecdf, histogram, quantiles
 from tracelens.functions.tdist import two_sided_p
@@ -20,12 +19,6 @@ from tracelens.sources.tables import read_invocations
 from tdist_reference import t_two_sided_p
 
 
-@pytest.fixture
-def chunked(monkeypatch):
-    """Forces every scan and quantile onto its chunked path."""
-    monkeypatch.setattr(seq, "GROUP_ROWS_LIMIT", -1)
-
-
 def _events(spark, n=600, seed=7):
     rnd = random.Random(seed)
     rows = []
@@ -45,25 +38,22 @@ def _scan(df):
     ).select("g", "id", "pos", "tot", "prev_id", "prev_ts", "sw").toPandas().sort_values("id").reset_index(drop=True)
 
 
-def test_chunked_scan_matches_whole_group_scan(spark, monkeypatch):
+def test_scan_matches_brute_force(spark):
     df = _events(spark)
-    whole = _scan(df)
-    monkeypatch.setattr(seq, "GROUP_ROWS_LIMIT", -1)
-    parts = _scan(df)
-    pd.testing.assert_frame_equal(whole, parts)
-    # Brute force: positions and previous ids in (ts, id) order per group.
+    got = _scan(df)
+    # Positions and previous ids in (ts, id) order per group.
     p = df.toPandas().sort_values(["g", "ts", "id"])
     p["pos"] = p.groupby("g").cumcount() + 1
     p["prev_id"] = p.groupby("g")["id"].shift(1)
-    exp = p.set_index("id").loc[whole["id"]]
-    assert list(exp["pos"]) == list(whole["pos"])
-    assert [None if pd.isna(x) else x for x in exp["prev_id"]] == [None if pd.isna(x) else x for x in whole["prev_id"]]
+    p["sw"] = p["w"].fillna(0).groupby(p["g"]).cumsum()
+    exp = p.set_index("id").loc[got["id"]]
+    assert list(exp["pos"]) == list(got["pos"]) and list(exp["sw"]) == list(got["sw"])
+    assert [None if pd.isna(x) else x for x in exp["prev_id"]] == [None if pd.isna(x) else x for x in got["prev_id"]]
 
 
-def test_inter_arrival_paths_agree(spark, small_dir, monkeypatch):
+def test_gaps_do_not_depend_on_the_chunk_width(spark, small_dir):
     inv = read_invocations(spark, small_dir)
     a = arrivals.inter_arrival(inv).toPandas().sort_values("invocation_id").reset_index(drop=True)
-    monkeypatch.setattr(seq, "GROUP_ROWS_LIMIT", -1)
     b = arrivals.inter_arrival(inv, chunk_seconds=600).toPandas().sort_values("invocation_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
     # Law: a model with n distinct requests has n - 1 gaps.
@@ -73,19 +63,19 @@ def test_inter_arrival_paths_agree(spark, small_dir, monkeypatch):
     assert int((n - 1).sum()) == len(a)
 
 
-@pytest.mark.parametrize("forced", [False, True])
-def test_quantiles_match_numpy(spark, monkeypatch, forced):
-    if forced:
-        monkeypatch.setattr(seq, "GROUP_ROWS_LIMIT", -1)
-    df = _events(spark)
-    got = quantiles(df, ["g"], "v", {"p10": 0.1, "med": 0.5, "p999": 0.999}, lower_median="lm").toPandas().set_index("g")
-    p = df.toPandas()
-    for g, sub in p.groupby("g"):
-        v = np.sort(sub["v"].to_numpy())
-        assert got.loc[g, "n"] == len(v)
-        assert math.isclose(got.loc[g, "p10"], np.quantile(v, 0.1))
-        assert math.isclose(got.loc[g, "med"], np.quantile(v, 0.5))
-        assert math.isclose(got.loc[g, "p999"], np.quantile(v, 0.999))
+def test_quantiles_match_numpy(spark):
+    rnd = random.Random(3)
+    rows = [("tie", float(rnd.randint(0, 20))) for _ in range(700)] + [("wide", rnd.lognormvariate(0, 3)) for _ in range(60_000)]
+    rows += [("one", 4.5), ("two", 1.0), ("two", 2.0), ("null", None)] + [("same", 7.0)] * 50 + [(f"n{n}", float(i * i)) for n in range(3, 14) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    qs = {"min": 0.0, "p10": 0.1, "q1": 0.25, "med": 0.5, "p999": 0.999, "max": 1.0}
+    got = quantiles(df, ["g"], "v", qs, lower_median="lm", extra=[F.avg("value").alias("mean")]).toPandas().set_index("g")
+    groups = {g: np.sort(x["v"].to_numpy()) for g, x in df.where("v is not null").toPandas().groupby("g")}
+    assert set(got.index) == set(groups)
+    for g, v in groups.items():
+        assert got.loc[g, "n"] == len(v) and math.isclose(got.loc[g, "mean"], v.mean())
+        for name, q in qs.items():
+            assert math.isclose(got.loc[g, name], np.quantile(v, q), rel_tol=1e-12), (g, name)
         assert got.loc[g, "lm"] == v[math.ceil(len(v) / 2) - 1]
 
 
@@ -105,7 +95,7 @@ def test_box_stats_whiskers_are_observations(spark, fences):
         assert math.isclose(row["mean"], v.mean())
 
 
-def test_ecdf_rises_to_one(spark, chunked):
+def test_ecdf_rises_to_one(spark):
     e = ecdf(_events(spark), ["g"], "v").toPandas()
     top = e.sort_values("value").groupby("g").tail(1)
     assert np.allclose(top["cdf"], 1.0)

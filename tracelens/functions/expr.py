@@ -51,7 +51,7 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-def monotone_bucket(c: str | Column, bits: int = 3) -> Column:
+def monotone_bucket(c: str | Column, bits: int = 10) -> Column:
     """A coarse integer key that never decreases as the value increases.
 
     Positive values map by binary exponent and the top `bits` bits of the mantissa, negative

@@ -11,9 +11,7 @@ the same keys the window is partitioned by, so the row side is not shuffled agai
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,67 +19,6 @@ from pyspark.sql import functions as F
 from .expr import col
 
 
-# Largest group (rows, or distinct values for value orders) that one task may hold; beyond it
-# scans and quantiles switch to their chunked form.
-GROUP_ROWS_LIMIT = 5_000_000
-
-
-_ROW_BOUND: contextvars.ContextVar[_Bound | None] = contextvars.ContextVar("group_row_bound", default=None)
-
-
-class _Bound:
-    """A row bound computed on first use and then remembered."""
-
-    def __init__(self, rows: Callable[[], int]):
-        self._rows = rows
-        self._value: int | None = None
-
-    def rows(self) -> int:
-        if self._value is None:
-            self._value = int(self._rows())
-        return self._value
-
-
-@contextmanager
-def group_rows_bound(rows: Callable[[], int]) -> Iterator[None]:
-    """Declares, for plans built inside the block, an upper bound on the rows of any group.
-
-    `rows` is called at most once, on the first size decision. A job passes the row count of
-    the source tables it reads: every table it derives row by row from them, and every group of
-    such a table, is no larger. Size decisions inside the block then cost no job on the derived
-    plan: under GROUP_ROWS_LIMIT every group fits one task, above it the chunked forms are used.
-    """
-    token = _ROW_BOUND.set(_Bound(rows))
-    try:
-        yield
-    finally:
-        _ROW_BOUND.reset(token)
-
-
-def largest_group(df: DataFrame, by: Sequence[str], value: str | Column | None = None) -> int:
-    """Rows in the largest group of `by` (or its approximate distinct `value` count, with a
-    safety margin). One small aggregation."""
-    if value is None:
-        per = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        per = df.groupBy(*by).agg((F.approx_count_distinct(col(value), 0.02) * F.lit(1.1)).cast("long").alias("_n"))
-    row = per.agg(F.max("_n").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def groups_fit(df: DataFrame, by: Sequence[str], value: str | Column | None = None, limit: int | None = None) -> bool:
-    """True when every group of `by` is small enough for one task (see GROUP_ROWS_LIMIT).
-
-    Inside `group_rows_bound` the declared bound decides; otherwise the largest group of `df`
-    is measured.
-    """
-    limit = GROUP_ROWS_LIMIT if limit is None else limit
-    bound = _ROW_BOUND.get()
-    if bound is not None:
-        return bound.rows() <= limit
-    return largest_group(df, by, value) <= limit
-
-
 def sequenced(
     df: DataFrame,
     by: Sequence[str],
@@ -96,7 +33,6 @@ def sequenced(
     prev_prefix: str = "prev_",
     keep_chunk: bool = False,
     sums: dict[str, Column] | None = None,
-    fits: bool | None = None,
 ) -> DataFrame:
     """Running position and previous-row values within each group of `by`.
 
@@ -114,20 +50,18 @@ def sequenced(
 
     `chunk` may name a column already present, such as the `_chunk` an earlier call kept with
     `keep_chunk=True`; a scan chained that way on the same groups is not shuffled again.
-
-    `fits` is a size decision the caller already made (see `groups_fit`); None measures.
     """
     by = list(by)
     order_cols = [col(o) for o in order]
     sums = dict(sums or {})
-    if fits is None:
-        fits = groups_fit(df, by)
-    if fits:
-        return _sequenced_whole(df, by, order_cols, weight, carry, distinct_on, pos, total, prev_prefix, keep_chunk, sums)
     keys = by + ["_chunk"]
-    d = df if isinstance(chunk, str) and chunk == "_chunk" else df.withColumn("_chunk", col(chunk))
+    d = df
+    if not (isinstance(chunk, str) and chunk == "_chunk"):
+        # Rows that an earlier step left partitioned by group alone would satisfy the window below
+        # as they are, and keep a large group in one task; this deals them out by chunk.
+        d = df.withColumn("_chunk", col(chunk)).repartition(*[F.col(k) for k in keys])
     if distinct_on is not None:
-        d = d.repartition(*[F.col(k) for k in keys]).dropDuplicates(keys + [distinct_on])
+        d = d.dropDuplicates(keys + [distinct_on])
 
     w_local = Window.partitionBy(*keys).orderBy(*order_cols)
     w_cum = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -173,26 +107,6 @@ def sequenced(
     return out.drop(*drop)
 
 
-def _sequenced_whole(df, by, order_cols, weight, carry, distinct_on, pos, total, prev_prefix, keep_chunk, sums):
-    """The same result with one window per group, used once every group is known to fit a task."""
-    d = df
-    if distinct_on is not None:
-        d = d.dropDuplicates([*by, distinct_on])
-    w = Window.partitionBy(*by).orderBy(*order_cols)
-    w_cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wt = F.lit(1).cast("long") if weight is None else col(weight)
-    out = d.withColumn(pos, F.sum(wt).over(w_cum)).withColumn(total, F.sum(wt).over(Window.partitionBy(*by)))
-    for c in carry:
-        out = out.withColumn(f"{prev_prefix}{c}", F.lag(F.col(c)).over(w))
-    for name, expr in sums.items():
-        out = out.withColumn(name, F.sum(expr).over(w_cum))
-    if keep_chunk and "_chunk" not in out.columns:
-        out = out.withColumn("_chunk", F.lit(0).cast("long"))
-    elif not keep_chunk and "_chunk" in out.columns:
-        out = out.drop("_chunk")
-    return out
-
-
 def time_chunk(ts: str | Column, seconds: int = 60) -> Column:
     """Chunk key for scans in time order: the start of the `seconds`-wide bucket."""
     return F.floor(F.unix_micros(col(ts)) / F.lit(seconds * 1_000_000)).cast("long")

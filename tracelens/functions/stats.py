@@ -10,12 +10,15 @@ position (n - 1) * q, the convention of NumPy's default method.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .expr import col, monotone_bucket
-from .sequence import groups_fit, sequenced
+from .joins import join_dimension
+from .materialize import materialize
+from .sequence import sequenced
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str | Column, name: str = "value") -> DataFrame:
@@ -37,52 +40,8 @@ def ecdf(df: DataFrame, by: Sequence[str], value: str | Column, name: str = "val
     return cumulative(counts, by, name).withColumn("cdf", F.col("n_le") / F.col("samples"))
 
 
-def _targets(total: Column, q: float) -> tuple[Column, Column, Column]:
-    pos = (total - F.lit(1)) * F.lit(float(q))
-    lo = F.floor(pos)
-    hi = F.least(lo + F.lit(1), total - F.lit(1))
-    return lo, hi, pos - lo
-
-
-def _holds(k: Column) -> Column:
-    """True on the distinct value covering 0-based position k."""
-    return (F.col("n_le") - F.col("n") <= k) & (k < F.col("n_le"))
-
-
-def quantiles_from_counts(
-    cum: DataFrame,
-    by: Sequence[str],
-    qs: Mapping[str, float],
-    value: str = "value",
-    lower_median: str | None = None,
-) -> DataFrame:
-    """Exact linear-interpolation quantiles from a `cumulative` table; one row per group.
-
-    Only the distinct values that sit at a needed position pass the filter, so the final
-    aggregation sees a handful of rows per group. `lower_median` names an extra column: the
-    smallest value whose running count reaches half the rows.
-    """
-    v = F.col(value)
-    total = F.col("samples")
-    conds = []
-    aggs = [F.first("samples").alias("n")]
-    for name, q in qs.items():
-        lo, hi, _ = _targets(total, q)
-        conds += [_holds(lo), _holds(hi)]
-        aggs += [F.max(F.when(_holds(lo), v)).alias(f"_lo_{name}"), F.max(F.when(_holds(hi), v)).alias(f"_hi_{name}")]
-    if lower_median:
-        k = F.ceil(total / F.lit(2.0)) - F.lit(1)
-        conds.append(_holds(k))
-        aggs.append(F.max(F.when(_holds(k), v)).alias(lower_median))
-    hit = conds[0]
-    for c in conds[1:]:
-        hit = hit | c
-    picked = cum.where(hit).groupBy(*by).agg(*aggs)
-    for name, q in qs.items():
-        _, _, frac = _targets(F.col("n"), q)
-        lo_v, hi_v = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        picked = picked.withColumn(name, lo_v + (hi_v - lo_v) * frac).drop(f"_lo_{name}", f"_hi_{name}")
-    return picked
+# Rank error of the sketches that bracket a quantile, as a share of a group's rows is 1 / ACCURACY.
+ACCURACY = 10_000
 
 
 def quantiles(
@@ -93,34 +52,57 @@ def quantiles(
     lower_median: str | None = None,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Exact quantiles of `value` per group, with `n` (non-null rows).
-
-    When every group holds few enough distinct values (checked first), Spark's exact
-    `percentile`, which keeps a map of a group's distinct values, answers in one aggregation.
-    Otherwise positions come from a chunked scan of the value counts, so no task holds a whole
-    group.
-
-    `extra` are further aggregates over the non-null values, named `value` (for example
-    `F.avg("value").alias("mean")`); in the one-aggregation form they share its single pass.
+    """Exact linear-interpolation quantiles of `value` per group, with `n` (non-null rows).
+
+    A mergeable sketch first brackets each quantile between two values a few ten-thousandths of
+    the group's rows apart. A second pass counts the group's rows into cells: one per distinct value
+    inside a bracket, one for everything between two brackets. Only the cells are put in order, so
+    no task sorts a group, however large it is. A position next to a bracket may fall on the
+    smallest or largest value of a cell between brackets, which is why cells keep both.
+
+    `lower_median` names an extra column: the smallest value whose running count reaches half the
+    rows. `extra` are further aggregates over the non-null values, named `value` (for example
+    `F.avg("value").alias("mean")`); they share the first pass. The result, one row per group, is
+    stored.
     """
-    v = col(value)
-    base = df.where(v.isNotNull()).select(*by, v.cast("double").alias("value"))
-    if groups_fit(base, by, "value"):
-        names = list(qs)
-        aggs = [F.count(F.lit(1)).alias("n"), *extra]
-        if names:
-            aggs.append(F.percentile("value", [float(qs[k]) for k in names]).alias("_qs"))
-        if lower_median:
-            aggs.append(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias(lower_median))
-        out = base.groupBy(*by).agg(*aggs)
-        for i, k in enumerate(names):
-            out = out.withColumn(k, F.col("_qs")[i])
-        return out.drop("_qs") if names else out
-    cum = cumulative(value_counts(base, by, "value"), by)
-    out = quantiles_from_counts(cum, by, qs, lower_median=lower_median)
-    if extra:
-        out = out.join(base.groupBy(*by).agg(*extra), on=list(by), how="inner")
-    return out
+    by, v = list(by), F.col("value")
+    base = materialize(df.where(col(value).isNotNull()).select(*by, col(value).cast("double").alias("value")))
+    points = sorted({*map(float, qs.values()), *([0.5] if lower_median else [])})
+    margin = 4 / ACCURACY
+    probes = [p for q in points for p in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    per_group = materialize(
+        base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *extra, F.percentile_approx("value", probes, ACCURACY).alias("_brackets"))
+    )
+    edges = [(F.get("_brackets", F.lit(2 * i)), F.get("_brackets", F.lit(2 * i + 1))) for i in range(len(points))]
+    inside = reduce(Column.__or__, [v.between(lo, hi) for lo, hi in edges])
+    passed = reduce(Column.__add__, [(v > hi).cast("int") for _, hi in edges])
+    cells = (
+        join_dimension(base, per_group.select(*by, "_brackets"), by, how="inner")
+        .groupBy(*by, F.when(inside, v).alias("_inside"), F.when(~inside, passed).alias("_between"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min(v).alias("_min"), F.max(v).alias("_max"))
+    )
+    in_order = Window.partitionBy(*by).orderBy("_min")
+    cells = cells.withColumn("_end", F.sum("_rows").over(in_order)).withColumn("_size", F.sum("_rows").over(Window.partitionBy(*by)))
+    start = F.col("_end") - F.col("_rows")
+
+    def at(position: Column) -> Column:
+        """The value at a 0-based position of the sorted group."""
+        unknown = F.raise_error(F.lit("a quantile fell outside its bracket")).cast("double")
+        found = F.when((position == start) | (F.col("_min") == F.col("_max")), F.col("_min"))
+        found = found.when(position == F.col("_end") - 1, F.col("_max")).otherwise(unknown)
+        return F.max(F.when((start <= position) & (position < F.col("_end")), found))
+
+    spot = lambda q: (F.col("_size") - 1) * F.lit(float(q))
+    wanted = [at(side(spot(q))).alias(f"_{i}_{k}") for i, q in enumerate(qs.values()) for k, side in enumerate((F.floor, F.ceil))]
+    if lower_median:
+        wanted.append(at(F.ceil(F.col("_size") / 2) - 1).alias(lower_median))
+    picked = cells.groupBy(*by).agg(*wanted)
+    out = per_group.drop("_brackets").join(picked, on=by, how="inner")
+    for i, (name, q) in enumerate(qs.items()):
+        position = (F.col("n") - 1) * F.lit(float(q))
+        low, high = F.col(f"_{i}_0"), F.col(f"_{i}_1")
+        out = out.withColumn(name, low + (high - low) * (position - F.floor(position))).drop(low, high)
+    return materialize(out)
 
 
 def moments_from_counts(counts: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
@@ -148,7 +130,7 @@ def box_stats(
     counts values outside the whiskers, which are exactly the values outside the fences.
     """
     v = col(value)
-    base = df.where(v.isNotNull()).select(*by, v.cast("double").alias("value"))
+    base = materialize(df.where(v.isNotNull()).select(*by, v.cast("double").alias("value")))
     qs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     if fences == "p10p90":
         qs = {**qs, "p10": 0.10, "p90": 0.90}
@@ -163,7 +145,7 @@ def box_stats(
     stats = stats.withColumn("_lo_f", lo_f).withColumn("_hi_f", hi_f)
     x = F.col("value")
     second = (
-        base.join(stats.select(*by, "_lo_f", "_hi_f"), on=list(by), how="inner")
+        join_dimension(base, stats.select(*by, "_lo_f", "_hi_f"), by, how="inner")
         .groupBy(*by)
         .agg(
             F.avg(x).alias("mean"),
@@ -235,7 +217,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 50, by: Sequence[s
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     binned = (
-        base.join(rng.select(*by, "_lo", "_hi"), on=list(by), how="inner")
+        join_dimension(base, rng.select(*by, "_lo", "_hi"), by, how="inner")
         .withColumn("bin", bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins))
         .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("n"))

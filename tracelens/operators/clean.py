@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import blank_to_null, nan_to_null, seconds_between
+from ..functions.joins import join_dimension
 from ..functions.stats import quantiles
 
 
@@ -84,7 +85,7 @@ def trim_outliers(
         F.col("value").isNotNull()
     )
     thr = quantiles(base, list(by), "value", {"threshold": p / 100.0}).select(*by, "threshold")
-    return base.join(thr, on=list(by), how="inner").where(F.col("value") <= F.col("threshold")).select(
+    return join_dimension(base, thr, by, how="inner").where(F.col("value") <= F.col("threshold")).select(
         key, *by, "value", "threshold"
     )
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import nan_to_null, seconds_between
-from ..functions.sequence import auto_chunk_seconds, groups_fit, sequenced, time_chunk
+from ..functions.joins import join_dimension
+from ..functions.materialize import materialize
+from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
 from ..functions.stats import box_stats, quantiles
 from .clean import request_tpot, unique_requests
 
@@ -22,12 +24,12 @@ def ttft_rows(requests: DataFrame, min_rows: int = 1000) -> DataFrame:
         "invocation_id", "chute_id", "input_tokens", "ttft"
     )
     sizes = valid.groupBy("chute_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return valid.join(sizes.select("chute_id"), on="chute_id", how="left_semi")
+    return materialize(valid.join(sizes.select("chute_id"), on="chute_id", how="left_semi"))
 
 
 def _trim(rows: DataFrame, column: str, p: float = 99.9) -> DataFrame:
     thr = quantiles(rows, ["chute_id"], F.col(column).cast("double"), {"_thr": p / 100.0}).select("chute_id", "_thr")
-    return rows.join(thr, on="chute_id", how="inner").where(F.col(column) <= F.col("_thr")).drop("_thr")
+    return join_dimension(rows, thr, ["chute_id"], how="inner").where(F.col(column) <= F.col("_thr")).drop("_thr")
 
 
 def ttft_by_token_bucket(requests: DataFrame, min_rows: int = 1000, bucket_size: int = 1000) -> DataFrame:
@@ -95,9 +97,8 @@ def ttft_by_merged_bucket(
         "label",
         F.format_string("%dK-%dK", F.col("_lo") * F.lit(unit), (F.col("_hi") + 1) * F.lit(unit)),
     )
-    grouped = rows.join(mapping, on=["chute_id", "bucket"], how="inner").join(
-        labels.select("chute_id", "grp", "label"), on=["chute_id", "grp"], how="inner"
-    )
+    named = materialize(mapping.join(labels.select("chute_id", "grp", "label"), on=["chute_id", "grp"]))
+    grouped = materialize(join_dimension(rows, named, ["chute_id", "bucket"], how="inner"))
     by = ["chute_id", "label"]
     box = box_stats(grouped, by, "ttft")
     std = grouped.groupBy(*by).agg(F.stddev_pop("ttft").alias("std"))
@@ -147,15 +148,13 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
     rows = request_tpot(d, keep=["_tok"])
     sizes = rows.groupBy("chute_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     rows = rows.join(sizes.select("chute_id"), on="chute_id", how="left_semi")
-    fits = groups_fit(rows, ["chute_id"])
-    if chunk_seconds is None and not fits:
-        chunk_seconds = auto_chunk_seconds(rows, "started_at")
+    if chunk_seconds is None:
+        chunk_seconds = auto_chunk_seconds(requests, "started_at")
     s = sequenced(
         rows,
         ["chute_id"],
         ["started_at", "invocation_id"],
-        time_chunk("started_at", chunk_seconds or 86_400),
-        fits=fits,
+        time_chunk("started_at", chunk_seconds),
         pos="_pos",
         total="_n",
         sums={
@@ -195,19 +194,8 @@ def latency_vs_load(load: DataFrame) -> DataFrame:
         "AS (latency, load, lat, ld)",
     ).where(F.col("lat").isNotNull() & F.col("ld").isNotNull())
     by = ["chute_id", "latency", "load"]
-    ranges = [
-        F.count(F.lit(1)).alias("n"),
-        F.min("lat").alias("latency_min"),
-        F.max("lat").alias("latency_max"),
-        F.min("ld").alias("load_min"),
-        F.max("ld").alias("load_max"),
-    ]
-    cols = [*by, "n", "latency_min", "latency_max", "latency_median", "load_min", "load_max", "load_median"]
-    if groups_fit(long, by, "lat"):
-        # Every group's distinct values fit one task: ranges and exact medians in one pass.
-        medians = [F.percentile("lat", 0.5).alias("latency_median"), F.percentile("ld", 0.5).alias("load_median")]
-        return long.groupBy(*by).agg(*ranges, *medians).select(*cols)
-    mm = long.groupBy(*by).agg(*ranges)
-    lat_med = quantiles(long, by, "lat", {"latency_median": 0.5}).drop("n")
-    load_med = quantiles(long, by, "ld", {"load_median": 0.5}).drop("n")
-    return mm.join(lat_med, on=by).join(load_med, on=by).select(*cols)
+    sides = long.selectExpr(*by, "stack(2, 'latency', lat, 'load', ld) AS (side, value)")
+    stats = quantiles(sides, [*by, "side"], "value", {"median": 0.5}, extra=[F.min("value").alias("min"), F.max("value").alias("max")])
+    of = lambda side, name: F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+    columns = [of(side, name) for side in ("latency", "load") for name in ("min", "max", "median")]
+    return stats.groupBy(*by).agg(F.max("n").alias("n"), *columns)

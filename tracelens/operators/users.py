@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank, seconds_between
-from ..functions.sequence import auto_chunk_seconds, groups_fit, sequenced, time_chunk, value_chunk
+from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk, value_chunk
 from .clean import unique_requests
 
 
@@ -70,18 +70,17 @@ def user_sessions(requests: DataFrame, idle_seconds: float = 1800.0, chunk_secon
     rows = requests.where(nonblank("user_id") & F.col("started_at").isNotNull()).select(
         "user_id", "invocation_id", "started_at", "chute_id"
     )
-    fits = groups_fit(rows, ["user_id"])
-    if chunk_seconds is None and not fits:
+    if chunk_seconds is None:
         chunk_seconds = auto_chunk_seconds(rows, "started_at")
-    chunk = time_chunk("started_at", chunk_seconds or 86_400)
+    chunk = time_chunk("started_at", chunk_seconds)
     gaps = sequenced(
-        rows, ["user_id"], order, chunk, carry=["started_at"], distinct_on="invocation_id", keep_chunk=True, fits=fits
+        rows, ["user_id"], order, chunk, carry=["started_at"], distinct_on="invocation_id", keep_chunk=True
     )
     idle = seconds_between("started_at", "prev_started_at") > F.lit(float(idle_seconds))
     starts = gaps.drop("_pos", "_total").withColumn(
         "_start", F.when(F.col("prev_started_at").isNull() | idle, F.lit(1)).otherwise(F.lit(0))
     )
-    numbered = sequenced(starts, ["user_id"], order, "_chunk", weight="_start", pos="session", fits=fits)
+    numbered = sequenced(starts, ["user_id"], order, "_chunk", weight="_start", pos="session")
     out = numbered.groupBy("user_id", F.col("session").cast("long").alias("session")).agg(
         F.min("started_at").alias("session_start"),
         F.max("started_at").alias("session_end"),

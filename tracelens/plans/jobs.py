@@ -7,18 +7,14 @@ datasets write them under the session's shared folder (see `tracelens.session.ru
 
 from __future__ import annotations
 
-import functools
 import os
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import sinks, streaming
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
-from ..functions.sequence import group_rows_bound
 from ..operators import approx, arrivals, clean, diversity, latency, models, overview, throughput, tokens, users
 from . import reports
 from ..session import ensure_utc, kept_dir, run_dir, stream_dir
@@ -34,43 +30,6 @@ from ..sources.tables import (
 )
 
 
-# Tables whose rows every analysed table is derived from, row by row.
-FACT_TABLES = ("invocations", "day_requests", "trace_files")
-
-
-def _source_rows(spark: SparkSession, source_dir: str) -> int:
-    """Rows of the fact tables in the folder, in one job; Parquet answers a bare count from
-    file footers."""
-    scans = []
-    for name in FACT_TABLES:
-        try:
-            scans.append(spark.read.parquet(table_path(source_dir, name)).select(F.lit(1).alias("_one")))
-        except AnalysisException:
-            continue  # a table the folder lacks is read by no job on it
-    if not scans:
-        return 0
-    union = scans[0]
-    for scan in scans[1:]:
-        union = union.unionAll(scan)
-    return union.count()
-
-
-def _bounded(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Builds the job's plan under the row bound of its source folder.
-
-    No group of any table a job derives is larger than its sources, so one cheap count, taken
-    on the first size decision, replaces the size checks that would otherwise each run the
-    derived plan.
-    """
-
-    @functools.wraps(job)
-    def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
-        with group_rows_bound(lambda: _source_rows(spark, source_dir)):
-            return job(spark, source_dir, *args, **kwargs)
-
-    return run
-
-
 def _inv(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_invocations(spark, source_dir)
@@ -83,30 +42,25 @@ def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 # Catalog ------------------------------------------------------------------------------------
 
 
-@_bounded
 def read_model_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return _catalog(spark, source_dir)
 
 
-@_bounded
 def catalog_history(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return cat.catalog_history(read_catalog_snapshots(spark, source_dir))
 
 
-@_bounded
 def unique_short_names(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return models.unique_short_names(_catalog(spark, source_dir))
 
 
-@_bounded
 def attach_model_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.attach_model_name(_inv(spark, source_dir), _catalog(spark, source_dir))
 
 
-@_bounded
 def unmapped_model_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.unmapped_model_ids(_inv(spark, source_dir), _catalog(spark, source_dir))
 
@@ -114,22 +68,18 @@ def unmapped_model_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 # Models -------------------------------------------------------------------------------------
 
 
-@_bounded
 def model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.model_stats(_inv(spark, source_dir), _catalog(spark, source_dir))
 
 
-@_bounded
 def top_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.top_models(model_stats(spark, source_dir))
 
 
-@_bounded
 def classification_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.classification_summary(models.classify_models(_inv(spark, source_dir)))
 
 
-@_bounded
 def size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.size_tiers(_inv(spark, source_dir))
 
@@ -137,33 +87,27 @@ def size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 # Row preparation ----------------------------------------------------------------------------
 
 
-@_bounded
 def derive_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.derive_duration(_inv(spark, source_dir))
 
 
-@_bounded
 def backfill_tps(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return clean.backfill_tps(read_day_requests(spark, source_dir))
 
 
-@_bounded
 def filter_valid(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.filter_valid(_inv(spark, source_dir))
 
 
-@_bounded
 def trim_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.trim_outliers(clean.unique_requests(_inv(spark, source_dir)))
 
 
-@_bounded
 def request_tpot(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.request_tpot(clean.unique_requests(_inv(spark, source_dir)))
 
 
-@_bounded
 def phase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.phase_intervals(clean.unique_requests(_inv(spark, source_dir)))
 
@@ -171,72 +115,58 @@ def phase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 # Inter-arrival ------------------------------------------------------------------------------
 
 
-@_bounded
 def inter_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.inter_arrival(_inv(spark, source_dir))
 
 
-@_bounded
 def inter_arrival_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.inter_arrival_per_user(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_ecdf(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_summary(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_box_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_box_by_hour(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_box_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_box_by_day(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_pairs(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_autocorrelation(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_autocorrelation(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_heatmap(_inv(spark, source_dir))
 
 
-@_bounded
 def iat_mode_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.iat_mode_comparison(_inv(spark, source_dir))
 
 
-@_bounded
 def user_iat_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.user_iat_stats(_inv(spark, source_dir))
 
 
-@_bounded
 def user_iat_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.user_iat_ecdf(_inv(spark, source_dir))
 
 
-@_bounded
 def user_iat_stats_box(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.user_iat_stats_box(_inv(spark, source_dir))
 
 
-@_bounded
 def user_iat_stats_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.user_iat_stats_ecdf(_inv(spark, source_dir))
 
@@ -244,37 +174,30 @@ def user_iat_stats_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
 # Overview -----------------------------------------------------------------------------------
 
 
-@_bounded
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.column_profile(_inv(spark, source_dir), _catalog(spark, source_dir))
 
 
-@_bounded
 def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.numeric_summary(_inv(spark, source_dir))
 
 
-@_bounded
 def numeric_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.numeric_ecdf(_inv(spark, source_dir))
 
 
-@_bounded
 def requests_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.requests_by_hour(_inv(spark, source_dir))
 
 
-@_bounded
 def requests_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.requests_by_day(_inv(spark, source_dir), read_day_requests(spark, source_dir))
 
 
-@_bounded
 def trace_time_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.trace_time_span(_inv(spark, source_dir), read_day_requests(spark, source_dir))
 
 
-@_bounded
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview.top_categories(_inv(spark, source_dir), _catalog(spark, source_dir))
 
@@ -282,17 +205,14 @@ def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 # Tokens -------------------------------------------------------------------------------------
 
 
-@_bounded
 def token_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return tokens.token_ecdf(_inv(spark, source_dir))
 
 
-@_bounded
 def token_ratio_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return tokens.token_ratio_ecdf(_inv(spark, source_dir))
 
 
-@_bounded
 def io_length_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     return tokens.io_length_correlation(_inv(spark, source_dir))
 
@@ -300,42 +220,34 @@ def io_length_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 # Users --------------------------------------------------------------------------------------
 
 
-@_bounded
 def requests_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.requests_per_user(_inv(spark, source_dir))
 
 
-@_bounded
 def models_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.models_per_user(_inv(spark, source_dir))
 
 
-@_bounded
 def requests_per_user_cdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.requests_per_user_cdf(_inv(spark, source_dir))
 
 
-@_bounded
 def models_per_user_cdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.models_per_user_cdf(_inv(spark, source_dir))
 
 
-@_bounded
 def user_rank_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.user_rank_curves(_inv(spark, source_dir))
 
 
-@_bounded
 def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.user_sessions(_inv(spark, source_dir))
 
 
-@_bounded
 def user_access_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.user_access_timeline(_inv(spark, source_dir))
 
 
-@_bounded
 def model_access_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.model_access_timeline(_inv(spark, source_dir))
 
@@ -347,27 +259,22 @@ def _blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     return diversity.model_diversity(stored_order(_inv(spark, source_dir)))
 
 
-@_bounded
 def model_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
     return _blocks(spark, source_dir)
 
 
-@_bounded
 def diversity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return diversity.diversity_summary(_blocks(spark, source_dir))
 
 
-@_bounded
 def diversity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return diversity.diversity_histogram(_blocks(spark, source_dir))
 
 
-@_bounded
 def diversity_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
     return diversity.diversity_ecdf(_blocks(spark, source_dir))
 
 
-@_bounded
 def diversity_top_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return diversity.diversity_top_users(_blocks(spark, source_dir))
 
@@ -375,32 +282,26 @@ def diversity_top_users(spark: SparkSession, source_dir: str) -> DataFrame:
 # Latency ------------------------------------------------------------------------------------
 
 
-@_bounded
 def ttft_by_token_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.ttft_by_token_bucket(_inv(spark, source_dir))
 
 
-@_bounded
 def ttft_by_merged_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.ttft_by_merged_bucket(_inv(spark, source_dir))
 
 
-@_bounded
 def ttft_vs_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.ttft_vs_tokens(_inv(spark, source_dir), _catalog(spark, source_dir))
 
 
-@_bounded
 def ttft_percentiles_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.ttft_percentiles_by_hour(_inv(spark, source_dir))
 
 
-@_bounded
 def moving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.moving_load(_inv(spark, source_dir))
 
 
-@_bounded
 def latency_vs_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency.latency_vs_load(latency.moving_load(_inv(spark, source_dir)))
 
@@ -411,22 +312,18 @@ def latency_vs_load(spark: SparkSession, source_dir: str) -> DataFrame:
 TIMELINE_RANGE = ("2025-03-15 12:00:00", "2025-03-15 12:10:00")
 
 
-@_bounded
 def binned_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     return throughput.binned_throughput(_inv(spark, source_dir))
 
 
-@_bounded
 def peak_minute_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return throughput.peak_minute_tokens(_inv(spark, source_dir))
 
 
-@_bounded
 def throughput_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return throughput.throughput_timeline(_inv(spark, source_dir), *TIMELINE_RANGE)
 
 
-@_bounded
 def throughput_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return throughput.throughput_rollup(_inv(spark, source_dir))
 
@@ -434,12 +331,10 @@ def throughput_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 # Exported files -----------------------------------------------------------------------------
 
 
-@_bounded
 def export_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.export_file_status(read_trace_files(spark, source_dir))
 
 
-@_bounded
 def ingest_trace_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the normalised request table as Parquet under the shared folder and returns it
     as stored. Rejected files are skipped and listed, with the reason, in a table beside it."""
@@ -451,7 +346,6 @@ def ingest_trace_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-@_bounded
 def convert_exports_to_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return exports.convert_exports_to_parquet(read_trace_files(spark, source_dir), run_dir(spark, "convert_exports"))
@@ -460,7 +354,6 @@ def convert_exports_to_parquet(spark: SparkSession, source_dir: str) -> DataFram
 # Jobs that write datasets -------------------------------------------------------------------
 
 
-@_bounded
 def clean_invocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validates the trace and writes clean rows and quarantined rows as two tables (with a
     per-problem count table); returns both as stored."""
@@ -476,25 +369,21 @@ def clean_invocations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@_bounded
 def split_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = stored_order(_inv(spark, source_dir))
     return sinks.split_by_model(stored, os.path.join(run_dir(spark, "split_by_model"), "by_model"))
 
 
-@_bounded
 def split_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = stored_order(_inv(spark, source_dir))
     return sinks.split_by_user(stored, os.path.join(run_dir(spark, "split_by_user"), "by_user"))
 
 
-@_bounded
 def head_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     out = sinks.head_rows(stored_order(_inv(spark, source_dir)), 1000)
     return out.select("pos", *models.TRACE_COLUMNS)
 
 
-@_bounded
 def relabel_model_traces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labels each model id and writes each model's trace under its label."""
     inv = _inv(spark, source_dir)
@@ -504,14 +393,12 @@ def relabel_model_traces(spark: SparkSession, source_dir: str) -> DataFrame:
     return labels
 
 
-@_bounded
 def replace_model_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "replace_model_ids"), "trace")
     models.replace_model_ids(_inv(spark, source_dir), _catalog(spark, source_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-@_bounded
 def classify_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifies models and writes the rows of non-chat models to one dataset per label."""
     inv = _inv(spark, source_dir)
@@ -522,7 +409,6 @@ def classify_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return classes
 
 
-@_bounded
 def top_traces(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 busiest models and users, with the trace rows of each selection written out."""
     inv = _inv(spark, source_dir)
@@ -533,7 +419,6 @@ def top_traces(spark: SparkSession, source_dir: str) -> DataFrame:
     return chosen
 
 
-@_bounded
 def model_stats_report(spark: SparkSession, source_dir: str, force_recompute: bool = False) -> DataFrame:
     """Per-model statistics stored once per state of the input files and reused on later runs;
     returns the top 20 models by tokens from the stored table."""
@@ -542,7 +427,6 @@ def model_stats_report(spark: SparkSession, source_dir: str, force_recompute: bo
     return models.top_models(stored, "tokens", 20)
 
 
-@_bounded
 def catalog_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The slowly changing name dimension, written as a table and returned as stored."""
     out = os.path.join(run_dir(spark, "catalog_name_history"), "dimension")
@@ -553,17 +437,14 @@ def catalog_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # Approximate aggregates and streams ---------------------------------------------------------
 
 
-@_bounded
 def approx_users_per_model_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_users_per_model_day(_inv(spark, source_dir))
 
 
-@_bounded
 def approx_ttft_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_ttft_percentiles(_inv(spark, source_dir))
 
 
-@_bounded
 def streaming_model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return streaming.streaming_model_stats(
@@ -571,7 +452,6 @@ def streaming_model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@_bounded
 def streaming_minute_load(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return streaming.streaming_minute_load(
@@ -582,27 +462,22 @@ def streaming_minute_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports ------------------------------------------------------------------------------------
 
 
-@_bounded
 def arrival_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.arrival_time_report(spark, _inv(spark, source_dir), run_dir(spark, "arrival_time_report"))
 
 
-@_bounded
 def ttft_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.ttft_report(spark, _inv(spark, source_dir), _catalog(spark, source_dir), run_dir(spark, "ttft_report"))
 
 
-@_bounded
 def latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latency_report(spark, _inv(spark, source_dir), run_dir(spark, "latency_report"))
 
 
-@_bounded
 def throughput_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.throughput_report(spark, _inv(spark, source_dir), run_dir(spark, "throughput_report"))
 
 
-@_bounded
 def overview_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.overview_report(
         spark,
@@ -613,6 +488,5 @@ def overview_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-@_bounded
 def user_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_report(spark, _inv(spark, source_dir), kept_dir(spark, "user_report", table_path(source_dir, "invocations")))
