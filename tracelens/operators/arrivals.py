@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank, seconds_between
+from ..functions.grouping import by_any_column
 from ..functions.materialize import materialize
 from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
 from ..functions.stats import box_stats, correlation, ecdf, quantiles
@@ -50,6 +51,7 @@ def _gaps(
     )
 
 
+@by_any_column
 def inter_arrival(requests: DataFrame, chunk_seconds: int | None = None, keep_chunk: bool = False) -> DataFrame:
     """Per model, seconds since the previous request start (ties by invocation_id), floored at
     1 ms; the first request of a model has no row. hour and date are the later request's."""
@@ -58,6 +60,7 @@ def inter_arrival(requests: DataFrame, chunk_seconds: int | None = None, keep_ch
     return g.select("chute_id", "invocation_id", "started_at", "iat", "hour", "date", *extra)
 
 
+@by_any_column
 def inter_arrival_per_user(requests: DataFrame, chunk_seconds: int | None = None, keep_chunk: bool = False) -> DataFrame:
     """As inter_arrival within each (model, user); null and empty users are left out."""
     g = _gaps(requests.where(nonblank("user_id")), ["chute_id", "user_id"], chunk_seconds, MIN_GAP, keep_chunk)
@@ -77,6 +80,7 @@ def gaps_both_modes(requests: DataFrame, chunk_seconds: int | None = None) -> Da
     return both_modes(inter_arrival(requests, chunk_seconds), inter_arrival_per_user(requests, chunk_seconds))
 
 
+@by_any_column
 def iat_ecdf(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Frequency and ECDF of gaps rounded half-to-even to 6 decimals, per mode and model."""
     return ecdf_of_gaps(gaps_both_modes(requests, chunk_seconds))
@@ -89,6 +93,7 @@ def ecdf_of_gaps(gaps: DataFrame) -> DataFrame:
     return e.select("mode", "chute_id", "iat", "n", "cdf")
 
 
+@by_any_column
 def iat_summary(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per mode and model over gaps rounded to 6 decimals: count, mean, lower median,
     population and sample std, min, max and interpolated quartiles."""
@@ -123,6 +128,7 @@ def summary_of_gaps(gaps: DataFrame) -> DataFrame:
     )
 
 
+@by_any_column
 def iat_box_by_hour(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """P10/P90 box statistics of per-model gaps for each hour of day, with the model's number
     of hours with data."""
@@ -136,6 +142,7 @@ def box_by_hour_of_gaps(model_gaps: DataFrame) -> DataFrame:
     return box.withColumn("hours_with_data", hours)
 
 
+@by_any_column
 def iat_box_by_day(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """P10/P90 box statistics of per-model gaps for each date, with the model's number of
     dates and its first and last date."""
@@ -164,6 +171,7 @@ def _pairs(gaps: DataFrame, by: list[str], mode: str) -> DataFrame:
     )
 
 
+@by_any_column
 def iat_pairs(requests: DataFrame, chunk_seconds: int | None = None, modes: tuple[str, ...] = ("model", "user")) -> DataFrame:
     """Each gap with the one that follows it, per model (mode 'model') or within one model and
     user (mode 'user', never across users). Keyed by the later request of the current gap."""
@@ -185,6 +193,7 @@ def pairs_of_gaps(model_gaps: DataFrame | None, user_gaps: DataFrame | None) ->
     return out
 
 
+@by_any_column
 def iat_autocorrelation(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per mode and model over gap pairs: Pearson, Spearman with its two-sided p-value, and the
     mean and population std of each side.
@@ -219,6 +228,16 @@ def correlation_of_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def heatmap_correlation(pairs: DataFrame) -> DataFrame:
+    """Per model, the correlation of each gap with the next over the mode 'model' rows of iat_pairs,
+    both clamped like the heat map's axes, in seconds."""
+    clamped = lambda c: F.least(F.greatest(F.col(c), F.lit(0.001)), F.lit(10000.0)).alias(c)
+    shown = materialize(pairs.where("mode = 'model'").select("chute_id", clamped("current_iat"), clamped("next_iat")))
+    out = correlation(shown, ["chute_id"], "current_iat", "next_iat", spearman_p=True)
+    return out.select("chute_id", F.col("n").alias("n_pairs"), "pearson", "spearman", "spearman_p")
+
+
+@by_any_column
 def iat_heatmap(requests: DataFrame, chunk_seconds: int | None = None, bins: int = 50) -> DataFrame:
     """Share of model-mode gap pairs in each cell of a bins x bins grid of log10 milliseconds of
     the gap against the next gap (each clamped to [1 ms, 10000 s]); non-empty cells only."""
@@ -269,6 +288,7 @@ def heatmap_of_pairs(pairs: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+@by_any_column
 def iat_mode_comparison(requests: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Per model, P10/P90 box statistics of gaps across all users beside gaps within each
     user; only models with gaps in both modes appear."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import nan_to_null, seconds_between
+from ..functions.grouping import by_any_column
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
 from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
@@ -32,6 +33,7 @@ def _trim(rows: DataFrame, column: str, p: float = 99.9) -> DataFrame:
     return join_dimension(rows, thr, ["chute_id"], how="inner").where(F.col(column) <= F.col("_thr")).drop("_thr")
 
 
+@by_any_column
 def ttft_by_token_bucket(requests: DataFrame, min_rows: int = 1000, bucket_size: int = 1000) -> DataFrame:
     """Per model and input bucket floor(input_tokens / bucket_size), after dropping ttft above
     the model's P99.9: count, mean, median and sample std of ttft."""
@@ -44,6 +46,7 @@ def ttft_by_token_bucket(requests: DataFrame, min_rows: int = 1000, bucket_size:
     return out.select(*by, "count", "mean", "median", F.when(F.col("count") > 1, F.col("_std")).alias("std"))
 
 
+@by_any_column
 def ttft_percentiles_by_hour(requests: DataFrame) -> DataFrame:
     """Per model and UTC hour of day (pooled over days): the count of distinct requests with a
     ttft (NaN counts as missing) and the exact P50, P90 and P99 of their ttft, showing how a
@@ -81,6 +84,7 @@ def merged_bucket_map(bucket_counts: DataFrame, min_count: int = 100) -> DataFra
     )
 
 
+@by_any_column
 def ttft_by_merged_bucket(
     requests: DataFrame, min_rows: int = 1000, min_count: int = 100, bucket_size: int = 1000
 ) -> DataFrame:
@@ -135,6 +139,7 @@ def ttft_vs_tokens(requests: DataFrame, catalog: DataFrame, min_rows: int = 1000
     )
 
 
+@by_any_column
 def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_seconds: int | None = None) -> DataFrame:
     """Per model over request_tpot rows in start order: for each request from position k on,
     the request rate k / span and token rate (tokens of the last k requests) / span, where span

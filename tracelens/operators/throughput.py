@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.grouping import by_any_column
 from .clean import phase_intervals, unique_requests
 
 US = 1_000_000
@@ -45,6 +46,7 @@ def _spread(iv: DataFrame, width: int) -> DataFrame:
     )
 
 
+@by_any_column
 def binned_throughput(requests: DataFrame) -> DataFrame:
     """Tokens per model, phase and whole second overlapped by at least one interval."""
     s = _spread(intervals(requests), 1)
@@ -53,6 +55,7 @@ def binned_throughput(requests: DataFrame) -> DataFrame:
     )
 
 
+@by_any_column
 def peak_minute_tokens(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
     """Per model, the largest one-minute total of prefill and decode tokens and its minute
     (earliest on ties); kept marks models whose peak reaches min_peak."""
@@ -89,6 +92,7 @@ def _overlap(lo1: F.Column, hi1: F.Column, lo2: F.Column, hi2: F.Column) -> F.Co
     return F.when(lo1.isNotNull() & lo2.isNotNull(), F.greatest(F.least(hi1, hi2) - F.greatest(lo1, lo2), F.lit(0))).otherwise(0)
 
 
+@by_any_column
 def throughput_timeline(
     requests: DataFrame, range_start: str, range_end: str, min_peak: float = 1000.0
 ) -> DataFrame:
@@ -131,6 +135,7 @@ def throughput_timeline(
     )
 
 
+@by_any_column
 def active_timeline(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
     """Per busy model, prefill and decode tokens of every second of the whole trace in which it
     processed any. Seconds left out are idle, so the table grows with the work, not the time."""
@@ -143,6 +148,7 @@ def active_timeline(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
 WIDTHS = {"minute": 60, "hour": 3600}
 
 
+@by_any_column
 def throughput_rollup(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
     """Per busy model, width ('minute', 'hour') and bucket with timeline seconds: the seconds
     of the timeline in the bucket, and prefill and decode tokens summed over them divided by

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.grouping import by_any_column
 from ..functions.stats import correlation, ecdf
 from .clean import unique_requests
 
@@ -19,6 +20,7 @@ def token_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+@by_any_column
 def token_ecdf(requests: DataFrame) -> DataFrame:
     """Per model and side (input, output): frequency and ECDF of token counts."""
     rows = token_rows(requests)
@@ -27,6 +29,7 @@ def token_ecdf(requests: DataFrame) -> DataFrame:
     return e.select("chute_id", "side", F.col("value").cast("long").alias("value"), "n", "cdf", "samples")
 
 
+@by_any_column
 def token_ratio_ecdf(requests: DataFrame) -> DataFrame:
     """Per model: ECDF of output / input tokens over requests with input > 0 (unrounded)."""
     rows = token_rows(requests).where(F.col("input_tokens") > 0)
@@ -34,6 +37,7 @@ def token_ratio_ecdf(requests: DataFrame) -> DataFrame:
     return ecdf(ratio, ["chute_id"], "ratio", name="ratio").select("chute_id", "ratio", "n", "cdf", "samples")
 
 
+@by_any_column
 def io_length_correlation(requests: DataFrame) -> DataFrame:
     """Per model: Pearson and Spearman correlation of input against output tokens."""
     rows = token_rows(requests).select(

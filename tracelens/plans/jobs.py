@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import sinks, streaming
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
-from ..operators import approx, arrivals, clean, diversity, latency, models, overview, throughput, tokens, users
+from ..operators import approx, arrivals, capacity, clean, diversity, latency, models, overview, throughput, tokens, users
 from . import reports
 from ..session import ensure_utc, kept_dir, run_dir, stream_dir
 from ..sources import catalog as cat
@@ -490,3 +490,38 @@ def overview_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_report(spark, _inv(spark, source_dir), kept_dir(spark, "user_report", table_path(source_dir, "invocations")))
+
+
+# Capacity and comparison --------------------------------------------------------------------
+
+
+def iat_heatmap_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.heatmap_correlation(arrivals.iat_pairs(_inv(spark, source_dir), modes=("model",)))
+
+
+def concurrency_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.concurrency_by_hour(_inv(spark, source_dir))
+
+
+def model_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.model_transitions(_inv(spark, source_dir))
+
+
+def model_catalog_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.model_catalog_coverage(_inv(spark, source_dir), read_catalog_snapshots(spark, source_dir))
+
+
+def trace_profile_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.trace_profile_by_group(_inv(spark, source_dir), _catalog(spark, source_dir))
+
+
+def unified_request_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all three traces as one request table with model names and returns it as stored."""
+    log = exports.unified_request_log(
+        _inv(spark, source_dir), read_day_requests(spark, source_dir), read_trace_files(spark, source_dir)
+    )
+    out = os.path.join(run_dir(spark, "unified_request_log"), "requests")
+    named = models.attach_model_name(log, _catalog(spark, source_dir))
+    columns = ["trace", "invocation_id", "chute_id", "model_name", *[c for c in log.columns if c not in ("trace", "invocation_id", "chute_id")]]
+    named.select(*columns).write.parquet(out)
+    return spark.read.parquet(out)

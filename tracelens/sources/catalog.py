@@ -39,13 +39,9 @@ def read_model_catalog(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def catalog_history(snapshots: DataFrame, year: int = 2025) -> DataFrame:
-    """Every complete hourly snapshot as (snapshot_at, chute_id, name).
-
-    File names carry month, day and hour but no year, so the year is a parameter. Files that do
-    not match the hourly name exactly (for example partial downloads) are skipped.
-    """
-    named = snapshots.where(F.col("snapshot_file").rlike(SNAPSHOT_NAME)).select(
+def snapshot_times(snapshots: DataFrame, year: int = 2025) -> DataFrame:
+    """snapshot_at and items of every complete hourly snapshot file."""
+    return snapshots.where(F.col("snapshot_file").rlike(SNAPSHOT_NAME)).select(
         F.make_timestamp(
             F.lit(year),
             F.regexp_extract("snapshot_file", SNAPSHOT_NAME, 1).cast("int"),
@@ -56,6 +52,15 @@ def catalog_history(snapshots: DataFrame, year: int = 2025) -> DataFrame:
         ).alias("snapshot_at"),
         "items",
     )
+
+
+def catalog_history(snapshots: DataFrame, year: int = 2025) -> DataFrame:
+    """Every complete hourly snapshot as (snapshot_at, chute_id, name).
+
+    File names carry month, day and hour but no year, so the year is a parameter. Files that do
+    not match the hourly name exactly (for example partial downloads) are skipped.
+    """
+    named = snapshot_times(snapshots, year)
     return (
         _entries(named, "snapshot_at")
         .groupBy("snapshot_at", "chute_id")
