@@ -7,6 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Writers take as many tasks as spark.sql.shuffle.partitions says, which is set for the data's size;
+# adaptive execution merges small ones. No file grows beyond this many rows.
+ROWS_PER_FILE = 20_000_000
+
 
 def head_rows(stored: DataFrame, n: int = 1000) -> DataFrame:
     """The first n rows in stored order (needs seq_file, seq_row) with pos from 1.
@@ -38,11 +42,11 @@ def write_partitioned_in_order(stored: DataFrame, key: str, path: str, part_col:
     key's files in name order, or sorting by seq_file and seq_row, gives stored order.
     """
     part = part_col or key
-    n = max(stored.sparkSession.sparkContext.defaultParallelism, 1)
     (
-        stored.repartitionByRange(n, F.col(part), F.col("seq_file"), F.col("seq_row"))
+        stored.repartitionByRange(F.col(part), F.col("seq_file"), F.col("seq_row"))
         .sortWithinPartitions(part, "seq_file", "seq_row")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(part)
         .parquet(path)
     )
@@ -76,9 +80,9 @@ def write_groups(df: DataFrame, key: str, path: str) -> None:
     share of the rows is cut into many slices written by many tasks. The hash is deterministic,
     so a retried task writes the same rows.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    df.repartitionByRange(n, F.col(key), spread).write.mode("overwrite").partitionBy(key).parquet(path)
+    slices = df.repartitionByRange(F.col(key), spread)
+    slices.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(key).parquet(path)
 
 
 def stored_table(
