@@ -69,3 +69,45 @@ def test_stream_goes_on_with_files_that_arrive_later(spark, small_dir, tmp_path)
     expected = jobs.streaming_minute_load(spark, small_dir)
     assert_frames_match(got.toPandas(), expected.toPandas())
     assert os.path.isdir(state)
+
+
+def _requests(spark, rows):
+    """Requests to model m made up for the test, as (id, start, completion or None)."""
+    text = spark.createDataFrame([(i, "m", a, b) for i, a, b in rows], "invocation_id string, chute_id string, a string, b string")
+    return text.select("invocation_id", "chute_id", F.to_timestamp("a").alias("started_at"), F.to_timestamp("b").alias("completed_at"))
+
+
+def test_keep_alive_counts_a_start_at_the_very_end_as_warm(spark):
+    day = "2025-03-01 "
+    rows = _requests(spark, [
+        ("1", day + "10:00:00", day + "10:00:10"),
+        ("1", day + "10:00:00", day + "10:00:10"),
+        ("2", day + "10:01:10", None),
+        ("3", day + "10:02:10.000001", day + "10:00:00"),
+    ])
+    got = {r.timeout_seconds: r for r in capacity.keep_alive_simulation(rows, [60, 61]).collect()}
+    assert (got[60].requests, got[60].cold_starts, got[60].loaded_seconds, got[60].idle_seconds) == (3, 2, 190.0, 180.0)
+    assert (got[61].cold_starts, got[61].loaded_seconds, got[61].idle_seconds) == (1, 191.000001, 181.000001)
+
+
+def test_forecast_beats_last_week_and_ignores_the_test_week(spark, small_dir):
+    inv = read_invocations(spark, small_dir).dropDuplicates(["invocation_id"])
+    got = capacity.hourly_load_forecast(inv).toPandas()
+    assert len(got) == 168 * inv.select("chute_id").distinct().count()
+    assert ((got.actual - got.forecast) ** 2).sum() <= 0.65 * ((got.actual - got.baseline) ** 2).sum()
+    assert (got.forecast >= 0).all()
+    first, last = got.hour_start.min(), got.hour_start.max()
+    assert got.actual.sum() == inv.where(F.col("started_at") >= F.lit(first)).count()
+    # Without most of the test week's requests, every forecast stays as it was.
+    fewer = inv.where((F.col("started_at") < F.lit(first)) | (F.col("started_at") >= F.lit(last)))
+    again = capacity.hourly_load_forecast(fewer).toPandas()
+    both = got.merge(again, on=["chute_id", "hour_start"])
+    assert len(both) == len(again) and (abs(both.forecast_x - both.forecast_y) < 1e-9).all()
+
+
+def test_forecast_and_keep_alive_of_short_and_empty_traces(spark):
+    one = _requests(spark, [("1", "2025-03-01 10:00:00", None)])
+    rows = capacity.hourly_load_forecast(one).collect()
+    assert len(rows) == 168 and sum(r.actual for r in rows) == 1 and {(r.baseline, r.forecast) for r in rows} == {(0, 0.0)}
+    assert capacity.hourly_load_forecast(one.limit(0)).count() == 0
+    assert capacity.keep_alive_simulation(one.limit(0)).count() == 0

@@ -1,5 +1,6 @@
-"""What serving capacity the trace asks for: requests in flight, models called one after another,
-catalog coverage, and the main measures of the trace by any grouping column.
+"""What serving capacity the trace asks for: requests in flight, the cost of unloading idle models,
+next week's load, models called one after another, catalog coverage, and the main measures of the
+trace by any grouping column.
 """
 
 from __future__ import annotations
@@ -7,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import nan_to_null, nonblank
@@ -52,6 +53,89 @@ def concurrency_by_hour(requests: DataFrame) -> DataFrame:
     )
 
 
+def keep_alive_simulation(requests: DataFrame, timeouts: Sequence[int] = (60, 300, 900, 3600)) -> DataFrame:
+    """Per model and idle timeout in seconds: how often the model would be loaded, and for how long,
+    if it were unloaded once no request ran for that time.
+
+    A request runs from its start to its completion, or only at its start if the completion is
+    missing or earlier. One scan finds the pauses in which a model runs nothing: a pause longer than
+    a timeout costs one cold start and keeps the model loaded for the timeout, a shorter one bridges
+    two requests. Every timeout is then a sum over the same pauses.
+    """
+    start, end = F.unix_micros("started_at"), F.unix_micros("completed_at")
+    edges = F.array(
+        F.struct(start.alias("t"), F.lit(1).alias("d")),
+        F.struct(F.greatest(start, end).alias("t"), F.lit(-1).alias("d")),
+    )
+    events = unique_requests(requests).select("chute_id", F.explode(edges).alias("edge")).select("chute_id", "edge.*")
+    instants = events.groupBy("chute_id", "t").agg(F.sum("d").alias("change"), F.count_if(F.col("d") > 0).alias("starts"))
+    chunk = time_chunk(F.timestamp_micros("t"), auto_chunk_seconds(requests, "started_at"))
+    steps = sequenced(instants, ["chute_id"], ["t"], chunk, weight="change", pos="running", carry=["t"])
+    since, idle_before = F.col("t") - F.col("prev_t"), F.col("running") == F.col("change")
+    steps = steps.select("chute_id", "starts", F.when(idle_before, since).alias("pause"), F.when(~idle_before, since).alias("work"))
+
+    limits = {seconds: F.lit(seconds * 1_000_000) for seconds in timeouts}
+    per_model = steps.groupBy("chute_id").agg(
+        F.sum("starts").alias("requests"),
+        F.coalesce(F.sum("work"), F.lit(0)).alias("work"),
+        *[F.count_if(F.col("pause") > limit).alias(f"unloads_{s}") for s, limit in limits.items()],
+        *[F.coalesce(F.sum(F.when(F.col("pause") > limit, limit).otherwise(F.col("pause"))), F.lit(0)).alias(f"bridged_{s}") for s, limit in limits.items()],
+    )
+
+    def outcome(seconds: int, limit: Column) -> Column:
+        idle = F.col(f"bridged_{seconds}") + limit  # the last stretch ends with a full timeout
+        return F.struct(
+            F.lit(seconds).alias("timeout_seconds"),
+            "requests",
+            (F.col(f"unloads_{seconds}") + 1).alias("cold_starts"),
+            ((F.col("work") + idle) / 1_000_000).alias("loaded_seconds"),
+            (idle / 1_000_000).alias("idle_seconds"),
+        )
+
+    outcomes = F.explode(F.array(*[outcome(s, limit) for s, limit in limits.items()]))
+    return per_model.select("chute_id", outcomes.alias("o")).select("chute_id", "o.*")
+
+
+def hourly_load_forecast(requests: DataFrame, test_hours: int = 168, prior_days: int = 30) -> DataFrame:
+    """Per model and hour of the trace's last week: the requests that came, those of the same hour a
+    week earlier, and the number forecast from the hours before the test week alone.
+
+    Single hours of most models are noisy, so the forecast joins three averages: the model's mean
+    load, the daily shape that all models share, and the model's own mean at that hour of day. The
+    own mean counts with the days seen, the shared shape with `prior_days`. Models without earlier
+    requests are forecast at 0.
+    """
+    hour = F.floor(F.unix_micros("started_at") / HOUR).cast("long").alias("hour")
+    load = materialize(unique_requests(requests).groupBy("chute_id", hour).agg(F.count(F.lit(1)).alias("load")))
+    first, last = load.agg(F.coalesce(F.min("hour"), F.lit(0)), F.coalesce(F.max("hour"), F.lit(0))).first()
+    start = last - test_hours + 1
+
+    of_day = F.pmod("hour", F.lit(24)).alias("of_day")
+    learned = load.where(F.col("hour") < start)
+    own = learned.groupBy("chute_id", of_day).agg(F.sum("load").alias("own"))
+    level = own.groupBy("chute_id").agg((F.sum("own") / max(start - first, 1)).alias("level"))
+    hours = F.explode(F.sequence(F.lit(first), F.lit(max(start - 1, first))))
+    days = load.sparkSession.range(1).select(hours.alias("hour")).groupBy(of_day).agg(F.count(F.lit(1)).alias("days"))
+    shared = own.groupBy("of_day").agg(F.sum("own").alias("shared")).join(days, "of_day", "right")
+    mean = shared.agg((F.sum("shared") / F.sum("days")).alias("mean"))
+    shape = shared.join(F.broadcast(mean)).select("of_day", "days", F.try_divide(F.col("shared") / F.col("days"), F.col("mean")).alias("shape"))
+
+    week = load.select("chute_id").distinct().withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(last))))
+    week = week.withColumn("of_day", of_day)
+    before = load.select("chute_id", (F.col("hour") + 168).alias("hour"), F.col("load").alias("baseline"))
+    out = week.join(load, ["chute_id", "hour"], "left").join(before, ["chute_id", "hour"], "left")
+    out = out.join(own, ["chute_id", "of_day"], "left").join(level, "chute_id", "left").join(F.broadcast(shape), "of_day", "left")
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    expected = zero(F.col("level") * F.col("shape"))
+    return out.select(
+        "chute_id",
+        F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
+        zero("load").alias("actual"),
+        zero("baseline").alias("baseline"),
+        ((zero("own") + prior_days * expected) / (zero("days") + prior_days)).alias("forecast"),
+    )
+
+
 def model_transitions(requests: DataFrame) -> DataFrame:
     """How often a user's request to one model is followed by one to another (or the same), by how
     many users, and the share among all that follow the first model."""

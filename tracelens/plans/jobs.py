@@ -503,6 +503,14 @@ def concurrency_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.concurrency_by_hour(_inv(spark, source_dir))
 
 
+def keep_alive_simulation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.keep_alive_simulation(_inv(spark, source_dir))
+
+
+def hourly_load_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.hourly_load_forecast(_inv(spark, source_dir))
+
+
 def model_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.model_transitions(_inv(spark, source_dir))
 
