@@ -65,7 +65,7 @@ def test_stream_goes_on_with_files_that_arrive_later(spark, small_dir, tmp_path)
     streaming.streaming_minute_load(spark, source, state)
     inv.where(part == 1).coalesce(1).write.mode("append").parquet(source)
     inv.limit(200).coalesce(1).write.mode("append").parquet(source)
-    got = streaming.streaming_minute_load(spark, source, state)
+    got = streaming.streaming_minute_load(spark, source, state, files_per_batch=1)
     expected = jobs.streaming_minute_load(spark, small_dir)
     assert_frames_match(got.toPandas(), expected.toPandas())
     assert os.path.isdir(state)

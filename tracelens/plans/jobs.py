@@ -428,10 +428,17 @@ def model_stats_report(spark: SparkSession, source_dir: str, force_recompute: bo
 
 
 def catalog_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The slowly changing name dimension, written as a table and returned as stored."""
-    out = os.path.join(run_dir(spark, "catalog_name_history"), "dimension")
-    cat.catalog_name_history(catalog_history(spark, source_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """The slowly changing name dimension, kept as a table per source folder. Each run merges the
+    snapshots that arrived since the last one; without any, it returns the table as stored."""
+    root = stream_dir(spark, "catalog_name_history", source_dir)
+    history = materialize(catalog_history(spark, source_dir))
+    newest = history.agg(F.coalesce(F.unix_seconds(F.max("snapshot_at")), F.lit(0))).first()[0]
+    merged = streaming.latest_version(spark, root)
+    if merged is None or merged < newest:
+        earlier = streaming.read_result(spark, root)
+        versions = cat.catalog_name_history(history) if earlier is None else cat.merge_snapshots(earlier, history)
+        versions.write.mode("overwrite").parquet(streaming.version_path(root, newest))
+    return streaming.read_result(spark, root)
 
 
 # Approximate aggregates and streams ---------------------------------------------------------

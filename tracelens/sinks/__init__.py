@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Writers take as many tasks as spark.sql.shuffle.partitions says, which is set for the data's size;
@@ -15,11 +15,14 @@ ROWS_PER_FILE = 20_000_000
 def head_rows(stored: DataFrame, n: int = 1000) -> DataFrame:
     """The first n rows in stored order (needs seq_file, seq_row) with pos from 1.
 
-    The limit is the feature: Spark keeps only the best n rows per task before merging them.
+    Row counts per file, which Parquet footers hold, tell which files the first n rows lie in;
+    Spark then opens only those.
     """
-    from pyspark.sql import Window
-
-    top = stored.orderBy("seq_file", "seq_row").limit(n)
+    files = stored.groupBy("seq_file").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = F.sum("rows").over(Window.orderBy("seq_file").rowsBetween(Window.unboundedPreceding, -1))
+    needed = files.select("seq_file", F.coalesce(earlier, F.lit(0)).alias("earlier")).where(F.col("earlier") < n)
+    last_file = needed.agg(F.max("seq_file")).first()[0]
+    top = stored.where((F.col("seq_file") <= F.lit(last_file)) & (F.col("seq_row") < n)).orderBy("seq_file", "seq_row").limit(n)
     pos = F.row_number().over(Window.orderBy("seq_file", "seq_row")).cast("long")
     return top.withColumn("pos", pos).drop("seq_file", "seq_row")
 

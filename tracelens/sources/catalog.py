@@ -94,25 +94,21 @@ def catalog_name_history(history: DataFrame) -> DataFrame:
     ).drop("_ver")
 
 
-def upsert_snapshot(dimension: DataFrame, snapshot: DataFrame, snapshot_at) -> DataFrame:
-    """Merges one snapshot (rows chute_id, name) taken at `snapshot_at` into the dimension.
+def merge_snapshots(dimension: DataFrame, history: DataFrame) -> DataFrame:
+    """Merges the catalog_history rows of one or more snapshots into the dimension that
+    `catalog_name_history` made from earlier ones.
 
-    Open versions whose model is absent or renamed close at `snapshot_at`; models without an
-    open version of the same name open one. A snapshot at or before the last merged one
-    leaves the dimension unchanged, so re-running a snapshot changes nothing.
+    Only snapshots later than the dimension's last change count: those up to it are merged already,
+    so merging a snapshot again changes nothing. Closed versions stay as they are. Open versions
+    take part as the snapshot of that last change and keep their valid_from.
     """
-    ts = F.lit(snapshot_at).cast("timestamp")
-    snap = snapshot.select("chute_id", "name")
-    open_v = dimension.where(F.col("valid_to").isNull())
-    closed_v = dimension.where(F.col("valid_to").isNotNull())
-    kept = open_v.join(snap, on=["chute_id", "name"], how="left_semi")
-    ended = open_v.join(snap, on=["chute_id", "name"], how="left_anti").withColumn("valid_to", ts)
-    opened = snap.join(open_v.select("chute_id", "name"), on=["chute_id", "name"], how="left_anti").select(
-        "chute_id", "name", ts.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")
-    )
-    merged = closed_v.unionByName(kept).unionByName(ended).unionByName(opened)
-    # A stale or repeated snapshot must leave the dimension as it is.
-    stale = dimension.where(F.col("valid_from") >= ts).limit(1).count() > 0 or (
-        dimension.where(F.col("valid_to") >= ts).limit(1).count() > 0
-    )
-    return dimension if stale else merged
+    last = dimension.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    if last is None:
+        return catalog_name_history(history)
+    current = dimension.where(F.col("valid_to").isNull())
+    known = current.select(F.lit(last).alias("snapshot_at"), "chute_id", "name")
+    versions = catalog_name_history(known.unionByName(history.where(F.col("snapshot_at") > F.lit(last))))
+    since = current.select("chute_id", F.lit(last).alias("valid_from"), F.col("valid_from").alias("_since"))
+    versions = versions.join(since, ["chute_id", "valid_from"], "left")
+    versions = versions.select("chute_id", "name", F.coalesce("_since", "valid_from").alias("valid_from"), "valid_to")
+    return dimension.where(F.col("valid_to").isNotNull()).unionByName(versions)

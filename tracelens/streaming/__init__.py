@@ -18,50 +18,50 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank
 
+# Every batch rewrites the result table, so a batch takes many files.
+FILES_PER_BATCH = 1000
 
-def _latest_version(spark: SparkSession, root: str) -> str | None:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    best = None
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            best = v if best is None or v > best else best
-    return None if best is None else os.path.join(root, f"v={best}")
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest complete version of the table at `root` (older than `before`, if given), or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [f.getPath() for f in fs.listStatus(path(root))] if fs.exists(path(root)) else []
+    done = [int(f.getName()[2:]) for f in folders if f.getName().startswith("v=") and fs.exists(path(f, "_SUCCESS"))]
+    return max((v for v in done if before is None or v < before), default=None)
+
+
+def version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"v={version}")
 
 
 def read_result(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest complete version of an upserted result table, or None before the first batch."""
-    path = _latest_version(spark, root)
-    return None if path is None else spark.read.parquet(path)
+    version = latest_version(spark, root)
+    return None if version is None else spark.read.parquet(version_path(root, version))
 
 
 def upsert_into(root: str, keys: list[str]):
     """A foreachBatch function replacing the rows of `keys` present in the batch.
 
     Version `v=<batch id>` holds the table after that batch; rerunning a batch rewrites its own
-    version from the previous one, so the upsert is idempotent.
+    version from the previous one, so the upsert is idempotent. Of the versions that one run writes,
+    the last two are kept: the result, and the one that a repeated last batch starts from.
     """
+    written: list[int] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = None
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
-        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        if fs.exists(jpath):
-            versions = []
-            for st in fs.listStatus(jpath):
-                name = st.getPath().getName()
-                if name.startswith("v=") and int(name[2:]) < batch_id:
-                    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                        versions.append(int(name[2:]))
-            if versions:
-                prev = spark.read.parquet(os.path.join(root, f"v={max(versions)}"))
-        merged = batch if prev is None else prev.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(os.path.join(root, f"v={batch_id}"))
+        before = latest_version(spark, root, before=batch_id)
+        merged = batch
+        if before is not None:
+            earlier = spark.read.parquet(version_path(root, before))
+            merged = earlier.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(version_path(root, batch_id))
+        written.append(batch_id)
+        if len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(version_path(root, written.pop(0)))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return run
 
@@ -77,7 +77,7 @@ def _run(stream: DataFrame, root: str, keys: list[str], checkpoint: str, output_
     q.awaitTermination()
 
 
-def request_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, source_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The trace (a Parquet folder, or one Parquet file) as a stream of files, oldest first."""
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -89,12 +89,14 @@ def request_stream(spark: SparkSession, source_path: str, files_per_batch: int =
     return reader.parquet(source_path)
 
 
-def streaming_model_stats(spark: SparkSession, source_path: str, state_root: str) -> DataFrame:
+def streaming_model_stats(
+    spark: SparkSession, source_path: str, state_root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keeps per-model requests, token sums (null adds 0, -1 adds -1) and distinct non-empty
     users up to date from the streamed trace; returns the current table."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    rows = request_stream(spark, source_path).dropDuplicates(["invocation_id"])
+    rows = request_stream(spark, source_path, files_per_batch).dropDuplicates(["invocation_id"])
     totals = rows.groupBy("chute_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.coalesce("input_tokens", F.lit(0))).alias("input_tokens"),
@@ -102,7 +104,7 @@ def streaming_model_stats(spark: SparkSession, source_path: str, state_root: str
     )
     _run(totals, os.path.join(state_root, "totals"), ["chute_id"], os.path.join(state_root, "ckpt_totals"))
     pairs = (
-        request_stream(spark, source_path)
+        request_stream(spark, source_path, files_per_batch)
         .where(nonblank("user_id"))
         .select("chute_id", "user_id")
         .dropDuplicates(["chute_id", "user_id"])
@@ -122,12 +124,14 @@ def streaming_model_stats(spark: SparkSession, source_path: str, state_root: str
     )
 
 
-def streaming_minute_load(spark: SparkSession, source_path: str, state_root: str) -> DataFrame:
+def streaming_minute_load(
+    spark: SparkSession, source_path: str, state_root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keeps per-model, per-minute requests and token sums up to date from the streamed trace;
     late rows update their minute. Returns the current table."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    rows = request_stream(spark, source_path).dropDuplicates(["invocation_id"])
+    rows = request_stream(spark, source_path, files_per_batch).dropDuplicates(["invocation_id"])
     load = rows.groupBy("chute_id", F.date_trunc("minute", "started_at").alias("minute")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.coalesce("input_tokens", F.lit(0))).alias("input_tokens"),
