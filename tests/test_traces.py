@@ -9,6 +9,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tracelens.operators.clean import eligible_groups
 from tracelens.sources import traces
@@ -88,6 +89,22 @@ def test_read_directory_keys_files_by_stem_or_label(spark, folder):
         traces.read_trace(spark, os.path.join(folder, "notes.txt"))
 
 
+def test_read_directory_reads_files_of_one_layout_together(spark, tmp_path):
+    """Ten CSV files with two headers, odd names, an empty file and a Parquet folder."""
+    for i in range(10):
+        header = "id,prompt_tokens,output" if i % 2 else "output,chute_id,input"
+        (tmp_path / f"m {i}+%20é.csv").write_text(f"{header}\n{i},{i},{i}\n{i},{i},7\n")
+    (tmp_path / "empty.csv").write_text("")
+    spark.range(3).selectExpr("'p' AS chute_id", "id AS input").write.parquet(str(tmp_path / "p.parquet"))
+    files = sorted(str(p) for p in tmp_path.iterdir())
+    got = traces.read_trace_directory(spark, files)
+    counts = {r["source"]: (r["n"], r["m"]) for r in got.groupBy("source").agg(F.count("*").alias("n"), F.max("chute_id").alias("m")).collect()}
+    assert counts == {f"m {i}+%20é": (2, str(i)) for i in range(10)} | {"p": (3, "p")}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 4
+    twice = traces.read_trace_directory(spark, [files[1], files[1]], labels=["a", "b"])
+    assert sorted(r["source"] for r in twice.collect()) == ["a", "a", "b", "b"]
+
+
 def test_csv_to_parquet_round_trip_and_rejects(spark, folder):
     out = tempfile.mkdtemp(prefix="converted-")
     target = os.path.join(out, "a.parquet")
