@@ -129,17 +129,15 @@ def _sample_key(c: str) -> F.Column:
 def _access_timeline(
     requests: DataFrame, owner: str, member: str, min_members: int, max_members: int, idx: str, total: str
 ) -> DataFrame:
-    d = _user_rows(requests)
-    pairs = d.groupBy(owner, member).agg(F.min("started_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    owners = pairs.groupBy(owner).agg(F.count(F.lit(1)).alias("_members"), F.sum("_n").alias(total)).where(
-        F.col("_members") >= min_members
-    )
+    everything = unique_requests(requests)
+    d = everything.where(nonblank("user_id"))
+    pairs = d.groupBy(owner, member).agg(F.min("started_at").alias("_first"))
+    owners = pairs.groupBy(owner).agg(F.count(F.lit(1)).alias("_members")).where(F.col("_members") >= min_members)
+    totals = everything.groupBy(owner).agg(F.count(F.lit(1)).alias(total))
+    # Spark applies the rank limit before the shuffle too, so an owner of many members stays small.
     w_sample = Window.partitionBy(owner).orderBy(_sample_key(member), F.col(member))
-    sampled = (
-        pairs.join(owners.select(owner, total), on=owner, how="inner")
-        .withColumn("_k", F.row_number().over(w_sample))
-        .where(F.col("_k") <= max_members)
-    )
+    sampled = pairs.withColumn("_k", F.row_number().over(w_sample)).where(F.col("_k") <= max_members)
+    sampled = sampled.join(owners.select(owner), on=owner).join(totals, on=owner)
     w_idx = Window.partitionBy(owner).orderBy("_first", member)
     sampled = sampled.withColumn(idx, (F.row_number().over(w_idx) - 1).cast("int")).select(owner, member, idx, total)
     return d.join(sampled, on=[owner, member], how="inner")
@@ -147,7 +145,8 @@ def _access_timeline(
 
 def user_access_timeline(requests: DataFrame, max_users: int = 240, min_users: int = 20) -> DataFrame:
     """For models with at least min_users users: every request of up to max_users users chosen
-    by ascending md5 of '42:' + user_id, with users numbered from 0 by first request."""
+    by ascending md5 of '42:' + user_id, with users numbered from 0 by first request.
+    model_requests counts all requests to the model, also those without a user."""
     out = _access_timeline(requests, "chute_id", "user_id", min_users, max_users, "user_idx", "model_requests")
     return out.select("chute_id", "invocation_id", "user_id", "started_at", "user_idx", F.col("model_requests").cast("long"))
 
