@@ -129,6 +129,7 @@ def test_convert_directory_counts_successes(spark):
         with open(os.path.join(d, name), "wb") as f:
             f.write(data)
     assert traces.convert_directory(spark, d) == 2
+    assert traces.convert_directory(spark, d) == 0  # what lies at a target stays
     assert os.path.isdir(os.path.join(d, "a.parquet")) and not os.path.exists(os.path.join(d, "bad.parquet"))
 
 

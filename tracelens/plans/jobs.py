@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import sinks, streaming
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
+from ..functions.versions import latest_version, read_latest, write_version
 from ..operators import approx, arrivals, capacity, clean, diversity, latency, models, overview, throughput, tokens, users
 from . import reports
 from ..session import ensure_utc, kept_dir, run_dir, stream_dir
@@ -359,9 +360,9 @@ def clean_invocations(spark: SparkSession, source_dir: str) -> DataFrame:
     per-problem count table); returns both as stored."""
     base = run_dir(spark, "clean_invocations")
     checked = materialize(clean.clean_invocations(_inv(spark, source_dir)))
-    checked.where(F.col("problem").isNull()).write.mode("overwrite").parquet(os.path.join(base, "clean"))
-    checked.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
-    checked.groupBy("problem").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+    checked.where(F.col("problem").isNull()).write.parquet(os.path.join(base, "clean"))
+    checked.where(F.col("problem").isNotNull()).write.parquet(os.path.join(base, "quarantine"))
+    checked.groupBy("problem").agg(F.count(F.lit(1)).alias("rows")).write.parquet(
         os.path.join(base, "problem_counts")
     )
     return spark.read.parquet(os.path.join(base, "clean")).unionByName(
@@ -395,7 +396,7 @@ def relabel_model_traces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replace_model_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "replace_model_ids"), "trace")
-    models.replace_model_ids(_inv(spark, source_dir), _catalog(spark, source_dir)).write.mode("overwrite").parquet(out)
+    models.replace_model_ids(_inv(spark, source_dir), _catalog(spark, source_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -415,7 +416,7 @@ def top_traces(spark: SparkSession, source_dir: str) -> DataFrame:
     chosen = materialize(users.top_traces(inv, 20))
     base = run_dir(spark, "top_traces")
     for by in ("model", "user"):
-        users.restrict_to_entities(inv, chosen, by).write.mode("overwrite").parquet(os.path.join(base, by))
+        users.restrict_to_entities(inv, chosen, by).write.parquet(os.path.join(base, by))
     return chosen
 
 
@@ -433,12 +434,12 @@ def catalog_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
     root = stream_dir(spark, "catalog_name_history", source_dir)
     history = materialize(catalog_history(spark, source_dir))
     newest = history.agg(F.coalesce(F.unix_seconds(F.max("snapshot_at")), F.lit(0))).first()[0]
-    merged = streaming.latest_version(spark, root)
-    if merged is None or merged < newest:
-        earlier = streaming.read_result(spark, root)
-        versions = cat.catalog_name_history(history) if earlier is None else cat.merge_snapshots(earlier, history)
-        versions.write.mode("overwrite").parquet(streaming.version_path(root, newest))
-    return streaming.read_result(spark, root)
+    merged = latest_version(spark, root)
+    if merged is None:
+        write_version(cat.catalog_name_history(history), root, newest)
+    elif merged[0] < newest:
+        write_version(cat.merge_snapshots(spark.read.parquet(merged[1]), history), root, newest)
+    return read_latest(spark, root)
 
 
 # Approximate aggregates and streams ---------------------------------------------------------
@@ -496,7 +497,8 @@ def overview_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_report(spark, _inv(spark, source_dir), kept_dir(spark, "user_report", table_path(source_dir, "invocations")))
+    kept = kept_dir(spark, "per_user", table_path(source_dir, "invocations"))
+    return reports.user_report(spark, _inv(spark, source_dir), run_dir(spark, "user_report"), kept)
 
 
 # Capacity and comparison --------------------------------------------------------------------

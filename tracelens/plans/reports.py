@@ -28,7 +28,7 @@ def _write_all(
         table = make()
         if parts:  # each value's rows meet in few tasks, and few files; a large value is split again
             table = table.hint("rebalance", *parts)
-        w = table.write.mode("overwrite")
+        w = table.write
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(path)
@@ -128,12 +128,12 @@ def overview_report(spark: SparkSession, requests: DataFrame, catalog: DataFrame
     return _write_all(spark, out, tables)
 
 
-def user_report(spark: SparkSession, requests: DataFrame, out: str, force_recompute: bool = False) -> DataFrame:
-    """User job: requests and models per user (stored and reused unless forced), their
+def user_report(spark: SparkSession, requests: DataFrame, out: str, kept: str, force_recompute: bool = False) -> DataFrame:
+    """User job: requests and models per user (stored under `kept` and reused unless forced), their
     distributions and rank curves."""
     per_user = stored_table(
         spark,
-        os.path.join(out, "per_user"),
+        kept,
         lambda: users.requests_per_user(requests).join(users.models_per_user(requests), on="user_id"),
         force_recompute,
     )

@@ -1,12 +1,17 @@
-"""Writers: per-model and per-user datasets, stored-order heads, and stored result tables."""
+"""Writers: per-model and per-user datasets, stored-order heads, and stored result tables.
+
+Datasets go to new folders; a path that already holds something is an error.
+"""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.versions import latest_version, read_latest, write_version
+
 # Writers take as many tasks as spark.sql.shuffle.partitions says, which is set for the data's size;
 # adaptive execution merges small ones. No file grows beyond this many rows.
 ROWS_PER_FILE = 20_000_000
@@ -48,8 +53,7 @@ def write_partitioned_in_order(stored: DataFrame, key: str, path: str, part_col:
     (
         stored.repartitionByRange(F.col(part), F.col("seq_file"), F.col("seq_row"))
         .sortWithinPartitions(part, "seq_file", "seq_row")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .write.option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(part)
         .parquet(path)
     )
@@ -85,25 +89,18 @@ def write_groups(df: DataFrame, key: str, path: str) -> None:
     """
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     slices = df.repartitionByRange(F.col(key), spread)
-    slices.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(key).parquet(path)
+    slices.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(key).parquet(path)
 
 
 def stored_table(
-    spark: SparkSession, path: str, compute, force_recompute: bool = False
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], force_recompute: bool = False
 ) -> DataFrame:
-    """A result table kept at `path`: read it when a complete copy exists (Spark writes a
-    _SUCCESS marker last), else compute it with `compute()`, write it and read it back.
-
-    A run stopped during the write leaves no marker, so the next run recomputes and overwrites
-    instead of reading a partial table.
-    """
-    marker = os.path.join(path, "_SUCCESS")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(marker)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not force_recompute and fs.exists(jvm_path):
-        return spark.read.parquet(path)
-    compute().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """A result table kept at `path`: as stored when a complete version exists, else computed with
+    `compute()` and stored. `force_recompute` stores a new version."""
+    found = latest_version(spark, path)
+    if found is None or force_recompute:
+        write_version(compute(), path, found[0] + 1 if found else 0)
+    return read_latest(spark, path)
 
 
 __all__ = [

@@ -4,7 +4,7 @@ stream of Parquet files.
 Both use Structured Streaming's own state: `dropDuplicates` on the request id remembers every
 id it has seen (so a repeat never counts twice, across batches and restarts), and the grouped
 aggregation keeps running totals per key. Each micro-batch's changed keys are upserted into a
-versioned result table; a batch replayed after a failure rewrites the same version, and the
+versioned result table; a batch replayed after a failure writes its version anew, and the
 checkpoint records progress, so a restart neither loses nor double-counts rows. No watermark is
 used: rows logged days late still update their minute.
 """
@@ -17,50 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank
+from ..functions.versions import latest_version, read_latest, write_version
 
 # Every batch rewrites the result table, so a batch takes many files.
 FILES_PER_BATCH = 1000
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest complete version of the table at `root` (older than `before`, if given), or None."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    folders = [f.getPath() for f in fs.listStatus(path(root))] if fs.exists(path(root)) else []
-    done = [int(f.getName()[2:]) for f in folders if f.getName().startswith("v=") and fs.exists(path(f, "_SUCCESS"))]
-    return max((v for v in done if before is None or v < before), default=None)
-
-
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"v={version}")
-
-
-def read_result(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version of an upserted result table, or None before the first batch."""
-    version = latest_version(spark, root)
-    return None if version is None else spark.read.parquet(version_path(root, version))
-
-
 def upsert_into(root: str, keys: list[str]):
     """A foreachBatch function replacing the rows of `keys` present in the batch.
 
-    Version `v=<batch id>` holds the table after that batch; rerunning a batch rewrites its own
-    version from the previous one, so the upsert is idempotent. Of the versions that one run writes,
-    the last two are kept: the result, and the one that a repeated last batch starts from.
+    The version numbered like the batch holds the table after it. A repeated batch starts from the
+    version before its own, so the upsert is idempotent. Of the versions that one run writes, the
+    last two are kept: the result, and the one that a repeated last batch starts from.
     """
-    written: list[int] = []
+    written: list[str] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = latest_version(spark, root, before=batch_id)
         merged = batch
         if before is not None:
-            earlier = spark.read.parquet(version_path(root, before))
+            earlier = spark.read.parquet(before[1])
             merged = earlier.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(version_path(root, batch_id))
-        written.append(batch_id)
+        written.append(write_version(merged, root, batch_id))
         if len(written) > 2:
-            old = spark._jvm.org.apache.hadoop.fs.Path(version_path(root, written.pop(0)))
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
             old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return run
@@ -112,8 +93,8 @@ def streaming_model_stats(
         .agg(F.count(F.lit(1)).alias("users"))
     )
     _run(pairs, os.path.join(state_root, "users"), ["chute_id"], os.path.join(state_root, "ckpt_users"))
-    t = read_result(spark, os.path.join(state_root, "totals"))
-    u = read_result(spark, os.path.join(state_root, "users"))
+    t = read_latest(spark, os.path.join(state_root, "totals"))
+    u = read_latest(spark, os.path.join(state_root, "users"))
     out = t.join(u, on="chute_id", how="left") if u is not None else t.withColumn("users", F.lit(0))
     return out.select(
         "chute_id",
@@ -139,6 +120,6 @@ def streaming_minute_load(
     )
     root = os.path.join(state_root, "minute_load")
     _run(load, root, ["chute_id", "minute"], os.path.join(state_root, "ckpt_minute_load"))
-    return read_result(spark, root).select(
+    return read_latest(spark, root).select(
         "chute_id", "minute", F.col("requests").cast("long"), F.col("input_tokens").cast("long"), F.col("output_tokens").cast("long")
     )
