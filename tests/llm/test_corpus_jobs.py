@@ -40,6 +40,23 @@ def test_leaks_survive_edits_and_spare_clean_texts(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_of_a_passage_in_a_document_is_found():
+    rng = random.Random(4)
+    items = ["Karem lostio.", _prose(rng, 6), _prose(rng, 25), _prose(rng, 50)]
+    index = decontamination.PassageIndex(list(range(4)), items)
+    for item, passage in enumerate(items):
+        damaged = passage[:-4] + "q" + passage[-3:] if item else passage  # an edit made for the test
+        text, spans = "", []
+        for i in range(40):
+            copy = damaged if i % 3 == 1 else passage
+            spans.append((item, len(text), len(text) + len(copy.rstrip(".")), int(copy != passage)))
+            text += copy + " "
+        assert sorted(index.search([text])) == [(0, *s) for s in spans]
+        for before in (_prose(rng, 37), passage, ""):  # other texts of the same batch change nothing
+            found = index.search([before, text, passage])
+            assert sorted(f for f in found if f[0] == 1) == [(1, *s) for s in spans]
+
+
 def _shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()

@@ -12,6 +12,8 @@ all tasks, so no key, however frequent, gathers rows.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -77,69 +79,77 @@ class PassageIndex:
         self.seen = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
 
-    def _bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(piece, first diagonal) of every band with enough shared q-grams."""
+    def _bands(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, piece, first diagonal) of every band with enough shared q-grams. Bands are laid out
+        from the start of each text, so what is found in a text doesn't depend on its neighbours."""
         at = np.arange(max(len(codes) - self.gram + 1, 0))
         hashes = span_hashes(codes, at, at + self.gram)
         hit = np.flatnonzero(self.seen[hashes >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.hashes, hashes[hit], "left")
         times = np.searchsorted(self.hashes, hashes[hit], "right") - low
         entry = np.repeat(low - np.concatenate(([0], np.cumsum(times)))[:-1], times) + np.arange(times.sum())
-        piece, diagonal = self.piece[entry], np.repeat(hit, times) - self.place[entry]
-        band = (diagonal + self.items.shape[1]) // self.step  # shifted, so never negative
+        width = self.items.shape[1]
+        text = np.searchsorted(starts, hit, "right") - 1
+        first = np.concatenate(([0], np.cumsum((np.diff(starts) + width) // self.step + 2)))
+        piece, diagonal = self.piece[entry], np.repeat(hit - starts[text], times) - self.place[entry]
+        band = np.repeat(first[text], times) + (diagonal + width) // self.step + 1  # shifted, so never negative
         keys = np.concatenate((band, band - 1)) * len(self.size) + np.concatenate((piece, piece))
         keys, counts = np.unique(keys, return_counts=True)
         keys = keys[counts >= self.needed[keys % len(self.size)]]
-        return keys % len(self.size), keys // len(self.size) * self.step - self.items.shape[1]
-
-    def _align(self, codes: np.ndarray, piece: np.ndarray, diagonal: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least edits between each piece and the text along its band, and where that match ends."""
-        offsets = np.arange(2 * self.step)
-        cost = np.zeros((len(piece), len(offsets)), dtype=np.int32)
-        best, end = np.full(len(piece), 1 << 20), np.zeros(len(piece), dtype=np.int64)
-        for i in range(items.shape[1]):
+        band = keys // len(self.size)
+        text = np.searchsorted(first, band, "right") - 1
+        return text, keys % len(self.size), starts[text] + (band - first[text] - 1) * self.step - width
+
+    def _align(self, codes: np.ndarray, piece: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each diagonal of the band on which a match can end: the least edits between the piece and
+        the text up to there, and the diagonal on which that match starts, the last one if several do."""
+        offsets = np.arange(2 * self.step, dtype=np.int32)
+        edit = np.int32(len(offsets))  # a cost is edits * edit + how far the start is from the last diagonal
+        cost = np.tile(offsets[::-1], (len(piece), 1))
+        ends = np.zeros_like(cost)
+        for i in range(self.items.shape[1]):
             at = diagonal[:, None] + offsets + i
             text = np.where((at >= 0) & (at < len(codes)), codes[np.clip(at, 0, len(codes) - 1)], 0)
-            kept = cost + (text != items[piece, i][:, None])
-            kept[:, :-1] = np.minimum(kept[:, :-1], cost[:, 1:] + 1)
-            cost = np.minimum.accumulate(kept - offsets, axis=1) + offsets
+            kept = cost + (text != self.items[piece, i][:, None]) * edit
+            kept[:, :-1] = np.minimum(kept[:, :-1], cost[:, 1:] + edit)
+            cost = np.minimum.accumulate(kept - offsets * edit, axis=1) + offsets * edit
             done = self.size[piece] == i + 1
-            if done.any():
-                best[done] = cost[done].min(axis=1)
-                end[done] = diagonal[done] + cost[done].argmin(axis=1) + i + 1
-        return best, end
+            ends[done] = cost[done]
+        return ends // edit, len(offsets) - 1 - ends % edit
 
     def search(self, texts: list[str]) -> list[tuple[int, object, int, int, int]]:
         """(text number, passage id, start, end, edits) of every passage found; characters of the
-        text. Matches of one passage that overlap are one."""
+        text. Of matches of one passage that overlap, the one with the fewest edits counts."""
         if not len(self.size):
             return []
         codes, kept, starts = _squeezed(texts, self.step)
-        piece, diagonal = self._bands(codes)
-        found: dict[tuple, tuple[int, int, int]] = {}
-        backwards = np.zeros_like(self.items)
-        for i, n in enumerate(self.size):
-            backwards[i, :n] = self.items[i, :n][::-1]
-        for at in range(0, len(piece), 512):
-            p, d = piece[at : at + 512], diagonal[at : at + 512]
-            edits, end = self._align(codes, p, d, self.items)
-            good = edits <= self.budget[p]
-            p, d, edits, end = p[good], d[good], edits[good], end[good]
-            # The same alignment from the other side says where the match starts.
-            back = len(codes) - (d + 2 * self.step - 1) - self.size[p]
-            _, start = self._align(codes[::-1], p, back, backwards)
-            for i in np.argsort(end, kind="stable"):
-                text = int(np.searchsorted(starts, end[i] - 1, "right")) - 1
-                first = int(kept[min(len(codes) - start[i], end[i] - 1)])
-                span = (first, int(kept[end[i] - 1]) + 1, int(edits[i]))
-                key = (text, self.owner[p[i]], int(p[i]), span[1] // LONGEST)
-                near = next((k for k in (key, (*key[:3], key[3] - 1)) if k in found and found[k][1] > span[0]), None)
-                if near is None:
-                    found[key] = span
-                elif span[2] < found[near][2]:
-                    found[near] = span
+        bands = self._bands(codes, starts)
+        matches = [np.zeros((0, 5), dtype=np.int64)]
+        for at in range(0, len(bands[0]), 512):
+            text, piece, diagonal = (b[at : at + 512] for b in bands)
+            edits, begin = self._align(codes, piece, diagonal)
+            good = edits <= self.budget[piece][:, None]
+            # A band can hold several copies of a short passage: each has its own lowest point.
+            good[:, 1:] &= edits[:, 1:] <= edits[:, :-1]
+            good[:, :-1] &= edits[:, :-1] <= edits[:, 1:]
+            row, last = np.nonzero(good)
+            text, piece, diagonal = text[row], piece[row], diagonal[row]
+            start = np.maximum(diagonal + begin[row, last], starts[text])
+            end = np.minimum(diagonal + last + self.size[piece], starts[text + 1] - self.step)
+            match = np.column_stack((edits[row, last], end, -start, text, piece))
+            matches.append(match[start < end])  # the others lie in a neighbouring text
+        found: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
+        for edits, end, start, text, piece in np.unique(np.concatenate(matches), axis=0).tolist():
+            spans = found[text, piece]  # apart from each other and in order
+            i = bisect_left(spans, (end,))
+            if i == 0 or spans[i - 1][1] <= -start:
+                spans.insert(i, (-start, end, edits))
         base = np.concatenate(([0], np.cumsum([len(t) + self.step for t in texts])))
-        return [(t, item, a - int(base[t]), b - int(base[t]), e) for (t, item, _, _), (a, b, e) in found.items()]
+        return [
+            (text, self.owner[piece], int(kept[a] - base[text]), int(kept[b - 1] + 1 - base[text]), edits)
+            for (text, piece), spans in found.items()
+            for a, b, edits in spans
+        ]
 
 
 def find_leaks(
@@ -152,13 +162,14 @@ def find_leaks(
     gram: int = GRAM,
     edits: float = EDITS,
 ) -> DataFrame:
-    """One row per benchmark passage found in a document: document id, item_id, start, end, edits.
+    """One row per copy of a benchmark passage in a document: document id, item_id, start, end, edits.
 
     `start` and `end` are characters of the document's text. A passage is found when letters and
     digits agree but for a share `edits` of insertions, deletions and replacements. A passage over
     `LONGEST` characters counts piece by piece, so long quotes from it are found too. Null texts
     count as empty; passages with fewer than `gram` letters and digits are too short to tell and
-    find nothing. Repeated documents and passages are reported each; no match gives no row.
+    find nothing. Repeated documents and passages are reported each, and so is every copy within a
+    document; of copies that overlap, the one with the fewest edits counts. No match gives no row.
     """
     send_package(docs.sparkSession)
     items = benchmark.select(F.col(item_column).alias("item"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text"))
