@@ -430,15 +430,25 @@ def model_stats_report(spark: SparkSession, source_dir: str, force_recompute: bo
 
 def catalog_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The slowly changing name dimension, kept as a table per source folder. Each run merges the
-    snapshots that arrived since the last one; without any, it returns the table as stored."""
+    snapshots that arrived since the last one, late ones too; without any, it returns the table as stored."""
     root = stream_dir(spark, "catalog_name_history", source_dir)
-    history = materialize(catalog_history(spark, source_dir))
-    newest = history.agg(F.coalesce(F.unix_seconds(F.max("snapshot_at")), F.lit(0))).first()[0]
-    merged = latest_version(spark, root)
-    if merged is None:
-        write_version(cat.catalog_name_history(history), root, newest)
-    elif merged[0] < newest:
-        write_version(cat.merge_snapshots(spark.read.parquet(merged[1]), history), root, newest)
+    lists = os.path.join(root, "snapshots")  # the snapshots merged into each version of the table
+    new = materialize(catalog_history(spark, source_dir))
+    stored = latest_version(spark, root)
+    listed = latest_version(spark, lists, before=stored[0] + 1) if stored else None
+    merged = new.select("snapshot_at").distinct()
+    if listed:
+        before = spark.read.parquet(listed[1])
+        new = new.join(before, "snapshot_at", "left_anti")
+        if new.isEmpty():
+            return read_latest(spark, root)
+        merged = before.union(new.select("snapshot_at").distinct())
+        history = cat.add_snapshots(spark.read.parquet(stored[1]), before, new)
+    else:
+        history = cat.catalog_name_history(new)
+    version = stored[0] + 1 if stored else 0
+    write_version(merged, lists, version)  # first, so that no version of the table lacks its list
+    write_version(history, root, version)
     return read_latest(spark, root)
 
 

@@ -112,3 +112,19 @@ def merge_snapshots(dimension: DataFrame, history: DataFrame) -> DataFrame:
     versions = versions.join(since, ["chute_id", "valid_from"], "left")
     versions = versions.select("chute_id", "name", F.coalesce("_since", "valid_from").alias("valid_from"), "valid_to")
     return dimension.where(F.col("valid_to").isNotNull()).unionByName(versions)
+
+
+def add_snapshots(dimension: DataFrame, merged: DataFrame, new: DataFrame) -> DataFrame:
+    """Merges catalog_history rows of snapshots that the dimension doesn't hold yet, whatever their times.
+
+    `merged` lists the snapshot_at of those it holds. If a new one is older than the newest of them, the
+    dimension is made again from all: its versions and that list give back the snapshots held, also
+    those whose files are gone.
+    """
+    newest = merged.agg(F.max("snapshot_at")).first()[0]
+    if new.where(F.col("snapshot_at") < F.lit(newest)).isEmpty():
+        return merge_snapshots(dimension, new)
+    at = F.col("snapshot_at")
+    valid = (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    held = dimension.join(F.broadcast(merged), valid).select("snapshot_at", "chute_id", "name")
+    return catalog_name_history(held.unionByName(new))
