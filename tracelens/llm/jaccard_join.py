@@ -1,10 +1,11 @@
-"""N-gram Jaccard self-join of documents with a MinHash LSH forest.
+"""N-gram Jaccard self-join of documents with banded MinHash.
 
-1. Each text becomes its set of word shingles and one MinHash path per tree. Texts with equal
+1. Each text becomes its set of word shingles and one key per band, here called tree. Texts with equal
    sets form one class; only one of them goes on.
-2. In a tree, classes meet when their paths share a prefix. The prefix starts at the full path and
-   is shortened until the trees together reach the target recall at the similarity asked for.
-3. The classes below a trie node are compared exactly, on their whole shingle sets. Nodes with the
+2. In a tree, classes meet in a node when their keys are equal. A key covers the same number of
+   MinHash values for all texts: the most with which the trees together reach the target recall at
+   the similarity asked for. Longer keys would find only a part of these pairs.
+3. The classes in a node are compared exactly, on their whole shingle sets. Nodes with the
    same members in several trees are compared once, and a pair counts in the first tree where it
    meets. A large node is dealt out as pairs of blocks. Pairs never become rows: a comparison
    yields each class's number of links and the group it belongs to.
