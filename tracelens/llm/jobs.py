@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.materialize import materialize
 from ..sources.tables import read_table
-from . import curriculum, decontamination, jaccard_join, quality_model, quality_rules, shard_ring, token_counts, warc
+from . import curriculum, decontamination, jaccard_join, language_id, quality_model, quality_rules, shard_ring, token_counts, warc
 
 SHARDS = 8
 
@@ -67,3 +67,11 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; three quarters of the documents teach it, the rest are held out."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    judged = language_id.identify_languages(docs, docs.where(~held_out).select("text", "lang"))
+    return judged.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
