@@ -25,11 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.materialize import materialize
 from ..session import send_package
+from .textids import id_text, id_value
 
 INSERT, REROLE, DELETE, CLOSE = 3, 3, 4, 3  # costs; CLOSE is added for a cut-off turn that stays
 BLOCK = 1 << 15
@@ -160,7 +160,7 @@ def _prepared(turns: DataFrame, id_column: str) -> DataFrame:
     """Turns with a text `id` that is never null, the order of turns and a 128-bit key of role and text."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     return turns.select(
-        F.coalesce(F.concat(F.lit("="), F.col(id_column).cast("string")), F.lit("")).alias("id"),
+        id_text(id_column).alias("id"),
         F.struct(F.col("turn").isNotNull().alias("known"), F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn")).alias("at"),
         role.alias("role"),
         text.alias("text"),
@@ -168,10 +168,6 @@ def _prepared(turns: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _id(kind: str) -> Column:
-    return F.when(F.col("id") != "", F.expr("substring(id, 2)")).cast(kind)
-
-
 ORDER = ["id", "at", "role", "key"]
 
 
@@ -210,7 +206,8 @@ def audit_conversations(turns: DataFrame, id_column: str = "conv_id") -> DataFra
             yield _report(group)
 
     counts = "gaps long, blank long, duplicate long, truncated long, illegal long, cost long"
-    return placed.mapInPandas(audited, f"id string, {counts}, audit string").withColumn("id", _id(dict(turns.dtypes)[id_column])).withColumnRenamed("id", id_column)
+    done = placed.mapInPandas(audited, f"id string, {counts}, audit string")
+    return done.select(id_value("id", dict(turns.dtypes)[id_column]).alias(id_column), *done.columns[1:])
 
 
 def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, int]]:
@@ -287,7 +284,7 @@ def repaired_turns(turns: DataFrame, audits: DataFrame, id_column: str = "conv_i
             yield pd.DataFrame(out, columns=["id", "turn", "role", "text"])
 
     done = placed.mapInPandas(edited, "id string, turn long, role string, text string")
-    return done.select(_id(kind).alias(id_column), "turn", "role", "text")
+    return done.select(id_value("id", kind).alias(id_column), "turn", "role", "text")
 
 
 def transcript_digests(turns: DataFrame, id_column: str = "conv_id") -> DataFrame:
@@ -296,7 +293,7 @@ def transcript_digests(turns: DataFrame, id_column: str = "conv_id") -> DataFram
     Takes turns that lie together and in order, as `repaired_turns` returns them, and streams them.
     """
     kind = dict(turns.dtypes)[id_column]
-    keyed = turns.select(F.coalesce(F.concat(F.lit("="), F.col(id_column).cast("string")), F.lit("")).alias("id"), F.concat("role", F.lit(":"), "text").alias("line"))
+    keyed = turns.select(id_text(id_column).alias("id"), F.concat("role", F.lit(":"), "text").alias("line"))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, digest = None, None
@@ -314,4 +311,4 @@ def transcript_digests(turns: DataFrame, id_column: str = "conv_id") -> DataFram
         if digest:
             yield pd.DataFrame([(now, digest.hexdigest())], columns=["id", "sha256"])
 
-    return keyed.mapInPandas(hashed, "id string, sha256 string").select(_id(kind).alias(id_column), "sha256")
+    return keyed.mapInPandas(hashed, "id string, sha256 string").select(id_value("id", kind).alias(id_column), "sha256")

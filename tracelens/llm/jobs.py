@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.materialize import materialize
 from ..sources.tables import read_table
-from . import curriculum, decontamination, jaccard_join, language_id, quality_model, quality_rules, shard_ring, token_counts, warc
+from . import curriculum, decontamination, jaccard_join, language_id, quality_model, quality_rules, shard_ring, token_alignment, token_counts, warc
 
 SHARDS = 8
 
@@ -75,3 +75,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     judged = language_id.identify_languages(docs, docs.where(~held_out).select("text", "lang"))
     return judged.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def document_token_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens of two tokenizers, aligned; their files lie in the folder that TOKENIZER_DIR names."""
+    tokenizer, model = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read_table(spark, source_dir, "documents"), tokenizer, model)
