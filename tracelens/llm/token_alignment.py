@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from ..session import send_package
 from .textarrays import groups_of
 from .textids import id_text, id_value
 
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 PAIR = 1 << 32  # a pair of ids is one number: A id * PAIR + B id
 
 # The splitter that byte-level vocabularies use, as a tokenizer file names it and as a pattern.
@@ -203,6 +204,12 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
+def _unpacked(pieces: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different pieces and how often it holds each."""
+    steps, times = np.frombuffer(zstandard.decompress(pieces), dtype=np.uint32).astype(np.int64).reshape(2, -1)
+    return np.cumsum(steps), times
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the ranges that begin at `starts`, one range after the other."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - starts, sizes)
@@ -246,8 +253,8 @@ def align_block(tokenizers: TokenizerPair, texts: list[str | None]) -> tuple[pd.
     out["groups_sha256"] = [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in spelled]
 
     held = [_distinct(c) for c in codes]
-    out["pieces"] = [piece.astype(np.uint32).tobytes() for piece, _ in held]
-    out["times"] = [times.astype(np.uint32).tobytes() for _, times in held]
+    pack = zstandard.ZstdCompressor(level=1).compress
+    out["pieces"] = [pack(np.concatenate((np.diff(piece, prepend=0), times)).astype(np.uint32).tobytes()) for piece, times in held]
     order = np.argsort(found.link_piece, kind="stable")
     pairs, number = np.unique(found.link_pair[order], return_inverse=True)
     starts = np.searchsorted(found.link_piece[order], np.arange(size + 1))
@@ -290,7 +297,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, id_column: str = "
                 block += 1
 
     columns = {"block": "long", "id": "string"} | dict.fromkeys(COUNTS, "double") | {DIGEST: "string"}
-    columns |= dict.fromkeys(["pieces", "times", "pairs", "texts", "starts", "links"], "binary")
+    columns |= dict.fromkeys(["pieces", "pairs", "texts", "starts", "links"], "binary")
     read = docs.select(id_text(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     stored = materialize(read.mapInPandas(aligned, ", ".join(f"{c} {t}" for c, t in columns.items())))
 
@@ -322,11 +329,10 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, id_column: str = "
                     if of_piece is None:
                         sums = np.concatenate((np.zeros((1, 2), dtype=np.int64), np.cumsum(of_pair[links], axis=0)))
                         of_piece = sums[starts[1:]] - sums[starts[:-1]]
-                    held = [[np.frombuffer(x, dtype=np.uint32) for x in rows[c]] for c in ("pieces", "times")]
-                    sums = np.array([times.astype(np.int64) @ of_piece[piece] for piece, times in zip(*held)])
+                    sums = np.array([times @ of_piece[piece] for piece, times in map(_unpacked, rows["pieces"])])
                     yield rows[["id", *COUNTS, DIGEST]].assign(n_best=sums[:, 0], count_sum=sums[:, 1])
 
-    documents = stored.where("pairs is null").select("block", F.lit(2).alias("step"), "id", *COUNTS, DIGEST, "pieces", "times")
+    documents = stored.where("pairs is null").select("block", F.lit(2).alias("step"), "id", *COUNTS, DIGEST, "pieces")
     rows = tables.select("block", F.lit(0).alias("step"), "starts", "links")
     rows = rows.unionByName(values, allowMissingColumns=True).unionByName(documents, allowMissingColumns=True)
     placed = rows.repartition("block").sortWithinPartitions("block", "step")
