@@ -15,6 +15,7 @@ group are linked.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import re
@@ -33,7 +34,7 @@ from ..session import send_package
 from .textarrays import groups_of
 from .textids import id_text, id_value
 
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
 PAIR = 1 << 32  # a pair of ids is one number: A id * PAIR + B id
 
 # The splitter that byte-level vocabularies use, as a tokenizer file names it and as a pattern.
@@ -145,6 +146,12 @@ class TokenizerPair:
         return place, _joined([a for a, _ in parts]), _joined([b for _, b in parts])
 
 
+@functools.lru_cache(maxsize=1)
+def worker_tokenizers(definition: str, model: bytes) -> TokenizerPair:
+    """The tokenizers of a Python worker, which serves many tasks one after the other."""
+    return TokenizerPair(definition, model)
+
+
 def _joined(parts: list[Tokens]) -> Tokens:
     sizes = [np.diff(p.bounds) for p in parts]
     bounds = np.cumsum(np.concatenate([np.zeros(1, dtype=np.int64), *sizes]))
@@ -286,7 +293,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, id_column: str = "
         files = spark.sparkContext.broadcast((a.read(), b.read()))
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizers, block = TokenizerPair(*files.value), TaskContext.get().partitionId() << 32
+        tokenizers, block = worker_tokenizers(*files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = list(batch["text"])
             for part in groups_of(texts, BLOCK_CHARS):
