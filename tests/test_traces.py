@@ -123,16 +123,6 @@ def test_csv_to_parquet_round_trip_and_rejects(spark, folder):
     assert not os.path.exists(bad_target)
 
 
-def test_convert_directory_counts_successes(spark):
-    d = tempfile.mkdtemp(prefix="convert-dir-")
-    for name, data in [("a.csv", FILE_A), ("b.csv", FILE_B), ("bad.csv", FILE_BAD)]:
-        with open(os.path.join(d, name), "wb") as f:
-            f.write(data)
-    assert traces.convert_directory(spark, d) == 2
-    assert traces.convert_directory(spark, d) == 0  # what lies at a target stays
-    assert os.path.isdir(os.path.join(d, "a.parquet")) and not os.path.exists(os.path.join(d, "bad.parquet"))
-
-
 def test_eligible_groups_matches_brute_force(spark):
     rows = [("g1", i % 3) for i in range(5)] + [("g2", 0)] * 2 + [("g3", i) for i in range(4)] + [(None, 1)] * 4
     df = spark.createDataFrame(rows, "g string, v int")

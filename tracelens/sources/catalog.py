@@ -7,12 +7,18 @@ request trace; every step here works on exploded catalog entries, never on reque
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import nonblank
 
-SNAPSHOT_NAME = r"^chutes_(\d{2})(\d{2})T(\d{2})\.json$"
+SNAPSHOT_NAME = r"^chutes_(\d{2})(\d{2})T(\d{2})\.json\z"
+
+
+def snapshot_time(file_name: Column, year: int = 2025) -> Column:
+    """The UTC hour that an hourly file's name 'chutes_MMDDTHH.json' gives; null for any other name."""
+    month, day, hour = (F.regexp_extract(file_name, SNAPSHOT_NAME, i).try_cast("int") for i in (1, 2, 3))
+    return F.try_make_timestamp(F.lit(year), month, day, hour, F.lit(0), F.lit(0))
 
 
 def _entries(snapshots: DataFrame, *keep: str) -> DataFrame:
@@ -41,17 +47,7 @@ def read_model_catalog(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_times(snapshots: DataFrame, year: int = 2025) -> DataFrame:
     """snapshot_at and items of every complete hourly snapshot file."""
-    return snapshots.where(F.col("snapshot_file").rlike(SNAPSHOT_NAME)).select(
-        F.make_timestamp(
-            F.lit(year),
-            F.regexp_extract("snapshot_file", SNAPSHOT_NAME, 1).cast("int"),
-            F.regexp_extract("snapshot_file", SNAPSHOT_NAME, 2).cast("int"),
-            F.regexp_extract("snapshot_file", SNAPSHOT_NAME, 3).cast("int"),
-            F.lit(0),
-            F.lit(0),
-        ).alias("snapshot_at"),
-        "items",
-    )
+    return snapshots.select(snapshot_time(F.col("snapshot_file"), year).alias("snapshot_at"), "items").where("snapshot_at IS NOT NULL")
 
 
 def catalog_history(snapshots: DataFrame, year: int = 2025) -> DataFrame:
