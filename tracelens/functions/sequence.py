@@ -5,8 +5,9 @@ one model can hold a large share of the trace. `sequenced` instead cuts each gro
 chunks with a caller-supplied chunk key that never decreases along the order (a time bucket
 or a value bucket), runs the window per (group, chunk), and repairs the chunk boundaries with
 a per-chunk summary: the running total of earlier chunks and the last row of the previous
-non-empty chunk. The summary has one row per chunk, far fewer than rows, and joins back on
-the same keys the window is partitioned by, so the row side is not shuffled again.
+non-empty chunk. The rows are shuffled once and stored with their window results. The summary is
+made from the stored rows; with one row per chunk it is small enough to be broadcast when it joins
+them, so they are neither computed nor shuffled again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .expr import col
+from .materialize import materialize
 
 
 def sequenced(
@@ -43,13 +45,13 @@ def sequenced(
     `chunk` must never decrease along `order` within a group, and `order` should be a total
     order when positions or previous rows matter. `by` columns must be non-null. With
     `distinct_on`, rows repeating that column within a (group, chunk) are dropped first;
-    repeats must be exact copies, so they share the chunk. The repartition then serves the
-    de-duplication, the window and the summary, so the rows are shuffled once.
+    repeats must be exact copies, so they share the chunk. One shuffle then serves the
+    de-duplication and the window. All columns of `df` are stored, so pass only those needed.
 
     `sums` maps output names to further columns whose running sums (inclusive) are wanted.
 
     `chunk` may name a column already present, such as the `_chunk` an earlier call kept with
-    `keep_chunk=True`; a scan chained that way on the same groups is not shuffled again.
+    `keep_chunk=True`.
     """
     by = list(by)
     order_cols = [col(o) for o in order]
@@ -75,10 +77,11 @@ def sequenced(
     for name, expr in sums.items():
         rows = rows.withColumn(f"_ls_{name}", F.sum(expr).over(w_cum))
 
-    aggs = [F.sum(wt).alias("_cw")] + [F.sum(expr).alias(f"_cs_{name}") for name, expr in sums.items()]
-    if carry:
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*order_cols)).alias("_last"))
-    summary = d.groupBy(*keys).agg(*aggs)
+    # The running sums of a chunk's last row are the chunk's totals.
+    rows = materialize(rows.withColumn("_ends", F.lead(F.lit(True)).over(w_local).isNull()))
+    last = [F.struct(*[F.col(c) for c in carry]).alias("_last")] if carry else []
+    totals = [F.col("_lcum").alias("_cw")] + [F.col(f"_ls_{name}").alias(f"_cs_{name}") for name in sums]
+    summary = rows.where("_ends").select(*keys, *totals, *last)
     w_chunks = Window.partitionBy(*by).orderBy("_chunk")
     w_before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*by)
@@ -101,7 +104,7 @@ def sequenced(
             f"{prev_prefix}{c}",
             F.when(F.col("_rn") == 1, F.col("_prev").getField(c)).otherwise(F.col(f"_lag_{c}")),
         )
-    drop = ["_rn", "_lcum", "_off"] + ([] if keep_chunk else ["_chunk"]) + [f"_lag_{c}" for c in carry]
+    drop = ["_rn", "_lcum", "_off", "_ends"] + ([] if keep_chunk else ["_chunk"]) + [f"_lag_{c}" for c in carry]
     if carry:
         drop.append("_prev")
     return out.drop(*drop)

@@ -9,8 +9,8 @@ position (n - 1) * q, the convention of NumPy's default method.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +27,18 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str | Column, name: st
     return df.where(v.isNotNull()).groupBy(*by, v.alias(name)).agg(F.count(F.lit(1)).alias("n"))
 
 
+def chunk_bits(rows: int, target_rows: int = 1_000_000, hot_share: float = 1 / 3) -> int:
+    """How finely to cut values into chunks (see `monotone_bucket`) so that a chunk stays near `target_rows`
+    even if one group holds `hot_share` of all rows, with values of one order of magnitude."""
+    return max(math.ceil(math.log2(max(rows * hot_share / target_rows, 1))), 0)
+
+
 def cumulative(counts: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """Adds `n_le` (rows at or below the value in its group) and `samples` (group total)."""
-    return sequenced(
-        counts, by, [value], monotone_bucket(value), weight="n", pos="n_le", total="samples"
-    )
+    """Adds `n_le` (rows at or below the value in its group) and `samples` (group total). The counts are
+    stored first; their number decides how many chunks the values are put in order in."""
+    counts = materialize(counts)
+    chunk = monotone_bucket(value, chunk_bits(counts.count()))
+    return sequenced(counts, by, [value], chunk, weight="n", pos="n_le", total="samples")
 
 
 def ecdf(df: DataFrame, by: Sequence[str], value: str | Column, name: str = "value") -> DataFrame:
@@ -40,8 +47,21 @@ def ecdf(df: DataFrame, by: Sequence[str], value: str | Column, name: str = "val
     return cumulative(counts, by, name).withColumn("cdf", F.col("n_le") / F.col("samples"))
 
 
-# Rank error of the sketches that bracket a quantile, as a share of a group's rows is 1 / ACCURACY.
-ACCURACY = 10_000
+def _at(position: Column) -> Column:
+    """Aggregate over `cumulative` rows: the value at a 0-based position of the sorted group."""
+    return F.max(F.when((F.col("n_le") - F.col("n") <= position) & (position < F.col("n_le")), F.col("value")))
+
+
+def _quantiles_of(counts: DataFrame, by: Sequence[str], qs: Mapping[str, float], *more: Column) -> DataFrame:
+    """Linear-interpolation quantiles per group of `cumulative` rows, with `n`, the group's rows."""
+    last = F.col("samples") - 1
+    sides = [_at(side(last * F.lit(float(q)))).alias(f"_{i}_{k}") for i, q in enumerate(qs.values()) for k, side in enumerate((F.floor, F.ceil))]
+    found = counts.groupBy(*by).agg(F.max("samples").alias("n"), *sides, *more)
+    share = lambda q: (F.col("n") - 1) * F.lit(float(q)) - F.floor((F.col("n") - 1) * F.lit(float(q)))
+    between = [
+        (F.col(f"_{i}_0") + (F.col(f"_{i}_1") - F.col(f"_{i}_0")) * share(q)).alias(name) for i, (name, q) in enumerate(qs.items())
+    ]
+    return found.select(*by, "n", *between, *[c for c in found.columns[len(by) + 1 + len(sides) :]])
 
 
 def quantiles(
@@ -54,66 +74,20 @@ def quantiles(
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of `value` per group, with `n` (non-null rows).
 
-    A mergeable sketch first brackets each quantile between two values a few ten-thousandths of
-    the group's rows apart. A second pass counts the group's rows into cells: one per distinct value
-    inside a bracket, one for everything between two brackets. Only the cells are put in order, so
-    no task sorts a group, however large it is. A position next to a bracket may fall on the
-    smallest or largest value of a cell between brackets, which is why cells keep both.
+    Rows are counted by value before anything is shuffled, the values are put in order in chunks, and
+    each quantile is read off the running counts, so no task sorts a group, however large it is.
 
     `lower_median` names an extra column: the smallest value whose running count reaches half the
     rows. `extra` are further aggregates over the non-null values, named `value` (for example
-    `F.avg("value").alias("mean")`); they share the first pass. The result, one row per group, is
-    stored.
+    `F.avg("value").alias("mean")`). The result, one row per group, is stored.
     """
-    by, v = list(by), F.col("value")
-    base = materialize(df.where(col(value).isNotNull()).select(*by, col(value).cast("double").alias("value")))
-    points = sorted({*map(float, qs.values()), *([0.5] if lower_median else [])})
-    margin = 4 / ACCURACY
-    probes = [p for q in points for p in (max(q - margin, 0.0), min(q + margin, 1.0))]
-    per_group = materialize(
-        base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *extra, F.percentile_approx("value", probes, ACCURACY).alias("_brackets"))
-    )
-    edges = [(F.get("_brackets", F.lit(2 * i)), F.get("_brackets", F.lit(2 * i + 1))) for i in range(len(points))]
-    inside = reduce(Column.__or__, [v.between(lo, hi) for lo, hi in edges])
-    passed = reduce(Column.__add__, [(v > hi).cast("int") for _, hi in edges])
-    cells = (
-        join_dimension(base, per_group.select(*by, "_brackets"), by, how="inner")
-        .groupBy(*by, F.when(inside, v).alias("_inside"), F.when(~inside, passed).alias("_between"))
-        .agg(F.count(F.lit(1)).alias("_rows"), F.min(v).alias("_min"), F.max(v).alias("_max"))
-    )
-    in_order = Window.partitionBy(*by).orderBy("_min")
-    cells = cells.withColumn("_end", F.sum("_rows").over(in_order)).withColumn("_size", F.sum("_rows").over(Window.partitionBy(*by)))
-    start = F.col("_end") - F.col("_rows")
-
-    def at(position: Column) -> Column:
-        """The value at a 0-based position of the sorted group."""
-        unknown = F.raise_error(F.lit("a quantile fell outside its bracket")).cast("double")
-        found = F.when((position == start) | (F.col("_min") == F.col("_max")), F.col("_min"))
-        found = found.when(position == F.col("_end") - 1, F.col("_max")).otherwise(unknown)
-        return F.max(F.when((start <= position) & (position < F.col("_end")), found))
-
-    spot = lambda q: (F.col("_size") - 1) * F.lit(float(q))
-    wanted = [at(side(spot(q))).alias(f"_{i}_{k}") for i, q in enumerate(qs.values()) for k, side in enumerate((F.floor, F.ceil))]
-    if lower_median:
-        wanted.append(at(F.ceil(F.col("_size") / 2) - 1).alias(lower_median))
-    picked = cells.groupBy(*by).agg(*wanted)
-    out = per_group.drop("_brackets").join(picked, on=by, how="inner")
-    for i, (name, q) in enumerate(qs.items()):
-        position = (F.col("n") - 1) * F.lit(float(q))
-        low, high = F.col(f"_{i}_0"), F.col(f"_{i}_1")
-        out = out.withColumn(name, low + (high - low) * (position - F.floor(position))).drop(low, high)
-    return materialize(out)
-
-
-def moments_from_counts(counts: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """Mean, population and sample standard deviation, min and max from value counts."""
-    v, n = F.col(value), F.col("n")
-    s1 = F.sum(v * n)
-    s2 = F.sum(v * v * n)
-    cnt = F.sum(n)
-    return counts.groupBy(*by).agg(
-        cnt.alias("_cnt"), s1.alias("_s1"), s2.alias("_s2"), F.min(v).alias("min"), F.max(v).alias("max")
-    )
+    by = list(by)
+    base = df.where(col(value).isNotNull()).select(*by, col(value).cast("double").alias("value"))
+    if extra:  # two passes over the values
+        base = materialize(base)
+    median = [_at(F.ceil(F.col("samples") / 2) - 1).alias(lower_median)] if lower_median else []
+    out = _quantiles_of(cumulative(value_counts(base, by, "value"), by), by, qs, *median)
+    return materialize(out.join(base.groupBy(*by).agg(*extra), on=by) if extra else out)
 
 
 def box_stats(
@@ -129,48 +103,48 @@ def box_stats(
     the most extreme observation inside its fence and never falls inside the box; n_outliers
     counts values outside the whiskers, which are exactly the values outside the fences.
     """
-    v = col(value)
-    base = materialize(df.where(v.isNotNull()).select(*by, v.cast("double").alias("value")))
+    by, value = list(by), col(value).cast("double")
+    counts = cumulative(value_counts(df, by, value), by)
     qs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     if fences == "p10p90":
         qs = {**qs, "p10": 0.10, "p90": 0.90}
-    stats = quantiles(base, by, "value", qs)
-    if fences == "p10p90":
         lo_f, hi_f = F.col("p10"), F.col("p90")
     elif fences == "tukey":
         iqr = F.col("q3") - F.col("q1")
         lo_f, hi_f = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
     else:
         raise ValueError(f"unknown fences {fences!r}")
-    stats = stats.withColumn("_lo_f", lo_f).withColumn("_hi_f", hi_f)
     x = F.col("value")
-    second = (
-        join_dimension(base, stats.select(*by, "_lo_f", "_hi_f"), by, how="inner")
+    stats = _quantiles_of(counts, by, qs, (F.sum(x * F.col("n")) / F.max("samples")).alias("mean"))
+    stats = stats.withColumns({"_lo_f": lo_f, "_hi_f": hi_f}).withColumnRenamed("n", "_rows")
+    kept = ["mean", *qs]
+    out = (
+        counts.join(stats, on=by)
         .groupBy(*by)
         .agg(
-            F.avg(x).alias("mean"),
+            F.first("_rows").alias("n"),
+            *[F.first(c).alias(c) for c in kept],
             F.min(F.when(x >= F.col("_lo_f"), x)).alias("_lo_w"),
             F.max(F.when(x <= F.col("_hi_f"), x)).alias("_hi_w"),
-            F.count_if((x < F.col("_lo_f")) | (x > F.col("_hi_f"))).alias("n_outliers"),
+            F.sum(F.when((x < F.col("_lo_f")) | (x > F.col("_hi_f")), F.col("n")).otherwise(0)).alias("n_outliers"),
         )
     )
-    out = stats.join(second, on=list(by), how="inner")
-    out = out.withColumn("whisker_lo", F.least(F.col("q1"), F.col("_lo_w"))).withColumn(
-        "whisker_hi", F.greatest(F.col("q3"), F.col("_hi_w"))
-    )
-    cols = [*by, "n", "mean", "q1", "median", "q3"]
-    if fences == "p10p90":
-        cols += ["p10", "p90"]
-    cols += ["whisker_lo", "whisker_hi", "n_outliers"]
-    return out.select(*cols)
+    out = out.withColumn("whisker_lo", F.least("q1", "_lo_w")).withColumn("whisker_hi", F.greatest("q3", "_hi_w"))
+    return out.select(*by, "n", *kept, "whisker_lo", "whisker_hi", "n_outliers")
 
 
-def average_ranks(df: DataFrame, by: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Adds `rank`: the 1-based average rank of `value` within its group (ties share the mean)."""
-    counts = value_counts(df, by, value, name=value)
-    cum = sequenced(counts, by, [value], monotone_bucket(value), weight="n", pos="_le", total="_tot")
-    ranks = cum.select(*by, value, (F.col("_le") - (F.col("n") - F.lit(1)) / F.lit(2.0)).alias(rank))
-    return df.join(ranks, on=[*by, value], how="inner")
+def average_ranks(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Adds `rank_<c>` for each column: the 1-based average rank of its value within the group (ties share
+    the mean). One scan ranks the values of all columns; equal values are counted before it."""
+    by = list(by)
+    long = df.select(*by, F.explode(F.array(*[F.struct(F.lit(i).alias("_of"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])).alias("_v"))
+    counts = value_counts(long.select(*by, "_v.*"), [*by, "_of"], "value")
+    ranks = cumulative(counts, [*by, "_of"]).select(*by, "_of", "value", (F.col("n_le") - (F.col("n") - 1) / 2.0).alias("rank"))
+    ranks = materialize(ranks)
+    for i, c in enumerate(columns):
+        of = ranks.where(F.col("_of") == i).select(*by, F.col("value").alias(c), F.col("rank").alias(f"rank_{c}"))
+        df = df.join(of, on=[*by, c], how="inner")
+    return df
 
 
 def pearson_columns(x: str, y: str, n_min: int = 3) -> Column:
@@ -180,14 +154,16 @@ def pearson_columns(x: str, y: str, n_min: int = 3) -> Column:
     return F.when((F.count(F.lit(1)) >= n_min) & r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
-def correlation(df: DataFrame, by: Sequence[str], x: str, y: str, spearman_p: bool = False) -> DataFrame:
-    """Pearson and Spearman (Pearson of average ranks) per group, with n."""
-    ranked = average_ranks(df.select(*by, x, y), by, x, "_rx")
-    ranked = average_ranks(ranked, by, y, "_ry")
+def correlation(
+    df: DataFrame, by: Sequence[str], x: str, y: str, spearman_p: bool = False, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Pearson and Spearman (Pearson of average ranks) per group, with n and the aggregates `extra` of x and y."""
+    ranked = average_ranks(df.select(*by, F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y)), by, [x, y])
     out = ranked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         pearson_columns(x, y).alias("pearson"),
-        pearson_columns("_rx", "_ry").alias("spearman"),
+        pearson_columns(f"rank_{x}", f"rank_{y}").alias("spearman"),
+        *extra,
     )
     if spearman_p:
         from .tdist import two_sided_p

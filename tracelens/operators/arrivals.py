@@ -208,14 +208,13 @@ def iat_autocorrelation(requests: DataFrame, chunk_seconds: int | None = None) -
 def correlation_of_pairs(pairs: DataFrame) -> DataFrame:
     """iat_autocorrelation over iat_pairs rows (read more than once: pass a stored table)."""
     by = ["mode", "chute_id"]
-    corr = correlation(pairs, by, "current_iat", "next_iat", spearman_p=True)
-    moments = pairs.groupBy(*by).agg(
+    moments = [
         F.avg("current_iat").alias("mean_current"),
         F.stddev_pop("current_iat").alias("std_current"),
         F.avg("next_iat").alias("mean_next"),
         F.stddev_pop("next_iat").alias("std_next"),
-    )
-    return corr.join(moments, on=by, how="inner").select(
+    ]
+    return correlation(pairs, by, "current_iat", "next_iat", spearman_p=True, extra=moments).select(
         *by,
         F.col("n").alias("n_pairs"),
         "pearson",
@@ -241,11 +240,11 @@ def heatmap_correlation(pairs: DataFrame) -> DataFrame:
 def iat_heatmap(requests: DataFrame, chunk_seconds: int | None = None, bins: int = 50) -> DataFrame:
     """Share of model-mode gap pairs in each cell of a bins x bins grid of log10 milliseconds of
     the gap against the next gap (each clamped to [1 ms, 10000 s]); non-empty cells only."""
-    return heatmap_of_pairs(iat_pairs(requests, chunk_seconds, modes=("model",)), bins)
+    return heatmap_of_pairs(materialize(iat_pairs(requests, chunk_seconds, modes=("model",))), bins)
 
 
 def heatmap_of_pairs(pairs: DataFrame, bins: int = 50) -> DataFrame:
-    """iat_heatmap over the mode 'model' rows of iat_pairs."""
+    """iat_heatmap over the mode 'model' rows of iat_pairs (read more than once: pass a stored table)."""
     pairs = pairs.where(F.col("mode") == "model")
 
     def logms(c: str) -> F.Column:

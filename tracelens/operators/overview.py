@@ -58,15 +58,14 @@ def numeric_summary(requests: DataFrame) -> DataFrame:
     """Per numeric column over its non-null values: count, mean, median, population std, min,
     max, P25 and P75 (linear interpolation). Statistics are null for an empty column."""
     long = _numeric_long(requests)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
+    moments = [
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    qs = quantiles(long, ["column_name"], "value", {"median": 0.5, "p25": 0.25, "p75": 0.75}).drop("n")
-    return _for_each(NUMERIC_COLUMNS, moments.join(qs, on="column_name", how="left"), ["count"]).select(
+    ]
+    found = quantiles(long, ["column_name"], "value", {"median": 0.5, "p25": 0.25, "p75": 0.75}, extra=moments)
+    return _for_each(NUMERIC_COLUMNS, found.withColumnRenamed("n", "count"), ["count"]).select(
         "column_name", "count", "mean", "median", "std", "min", "max", "p25", "p75"
     )
 
