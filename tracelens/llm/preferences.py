@@ -18,6 +18,11 @@ def _shared_turns(chosen: Column, rejected: Column) -> Column:
     return F.when(first_difference == 0, F.least(F.size(chosen), F.size(rejected))).otherwise(first_difference - 1).cast("int")
 
 
+def _plain(text: Column) -> Column:
+    """Text in which nothing reads as the mark of a turn."""
+    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
+
 def _header(turn: Column) -> Column:
     return F.concat(F.lit("<|"), F.coalesce(turn["role"], F.lit("unknown")), F.lit("|>\n"))
 
@@ -57,11 +62,11 @@ def format_preferences(
     `chosen` and `rejected` are arrays of structs with role and text. Their longest common prefix
     of turns is rendered once, as the prompt; what follows is the completion. The prompt carries no
     loss. A null conversation counts as empty; equal conversations leave two empty completions
-    without spans. A null role is written as `unknown`, a null text as empty. Repeated rows are
+    without spans. `<|` inside a text or role is written `<\\|`, so no text can forge a turn. A null role is written as `unknown`, a null text as empty. Repeated rows are
     formatted each; other columns are not read.
     """
     turns = lambda c: F.coalesce(
-        F.transform(F.col(c), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))),
+        F.transform(F.col(c), lambda t: F.struct(_plain(t["role"]).alias("role"), _plain(t["text"]).alias("text"))),
         F.array().cast("array<struct<role:string,text:string>>"),
     )
     read = pairs.select(F.col(id_column).alias("_id"), turns(chosen_column).alias("_chosen"), turns(rejected_column).alias("_rejected"))

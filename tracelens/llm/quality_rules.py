@@ -25,6 +25,9 @@ STOP_WORDS = (
 ).split()
 
 
+LEAST_STOP_WORDS = 0.02
+
+
 class Rule(NamedTuple):
     """A measure (a name from `measures`) and the range a good document keeps to."""
 
@@ -38,7 +41,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("mean_word_chars", 2.0, 20.0),
     Rule("symbols_per_word", None, 0.25),
-    Rule("stop_word_ratio", 0.02, None),
+    Rule("stop_word_ratio", LEAST_STOP_WORDS, None),
     Rule("dup_line_ratio", None, 0.5),
     Rule("bullet_line_ratio", None, 0.9),
     Rule("ellipsis_line_ratio", None, 0.5),
@@ -65,6 +68,19 @@ def _repeated_words(words: Column) -> Column:
     return F.coalesce(let(windows, repeats), F.lit(0))
 
 
+def _stop_words(words: Column) -> Column:
+    """Number of stop words. Where hardly any listed one occurs, the text may be in a language without a
+    list; short words that the text repeats then count, as function words of every language do."""
+
+    def own(short: Column) -> Column:
+        same = lambda w, j: F.coalesce(F.get(short, j) == w, F.lit(False))
+        return F.size(F.filter(short, lambda w, j: same(w, j - 1) | same(w, j + 1)))
+
+    short = F.array_sort(F.filter(words, lambda w: w.rlike(r"^\p{L}{1,4}$")))
+    listed = F.size(F.filter(words, lambda w: w.isin(STOP_WORDS)))
+    return let(listed, lambda n: F.when(n >= LEAST_STOP_WORDS * F.size(words), n).otherwise(F.greatest(n, let(short, own))))
+
+
 def _counts(text: Column) -> Column:
     """Counts over one non-null text, as a struct."""
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
@@ -78,7 +94,7 @@ def _counts(text: Column) -> Column:
                 F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
                 (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
                 _repeated_words(words).cast("long").alias("n_repeat_words"),
-                F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
+                _stop_words(words).alias("n_stop_words"),
                 F.size(rows).alias("n_lines"),
                 share(r"^\s*[-*•]").alias("n_bullet_lines"),
                 share(r"(\.\.\.|…)\s*$").alias("n_ellipsis_lines"),

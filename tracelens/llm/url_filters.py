@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, matched by hashed host-suffix and path-prefix expressions.
 
 A rule names a host and the start of a path. Each URL is expanded into every combination of a
-suffix of its host and a directory prefix of its path; the expressions meet the rules in an
+suffix of its host and a directory prefix of its path, as far as any rule goes; the expressions meet the rules in an
 equi-join on the first four bytes of their SHA-256, and the full digest then confirms the
 match. Nothing here depends on the number of rules or of pages per host: a rule table too large
 to broadcast is joined by a shuffle whose hot hosts adaptive execution splits.
@@ -32,10 +32,18 @@ def _directory(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 0)
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Every host suffix joined to every directory prefix of the path, the empty one included."""
-    labels, parts = F.split(host, r"\.", -1), F.split(_directory(path), "/", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _depth(path: Column) -> Column:
+    """Number of directories that a path goes down."""
+    return F.regexp_count(path, F.lit("/"))
+
+
+def _expressions(host: Column, path: Column, labels: int, depth: int) -> Column:
+    """Every host suffix of at most `labels` labels joined to every directory prefix of at most `depth`
+    slashes of the path, the empty one included."""
+    names, parts = F.split(host, r"\.", -1), F.split(path, "/", depth + 1)
+    suffixes = F.transform(
+        F.sequence(F.lit(1), F.least(F.size(names), F.lit(labels))), lambda i: F.array_join(F.slice(names, -i, i), ".")
+    )
     prefixes = F.transform(
         F.sequence(F.lit(0), F.size(parts) - 1),
         lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.when(i > 0, "/").otherwise("")),
@@ -64,9 +72,12 @@ def judge_urls(
         .withColumn("digest", digest(F.concat_ws("\n", "rule_host", _directory(F.col("rule_path")))))
         .withColumn("prefix", F.substring("digest", 1, PREFIX_HEX))
     )
+    # Longer expressions match no rule, so a URL's expansion is bounded by the rules, whatever its length.
+    reach = hashed_rules.agg(F.max(F.size(F.split("rule_host", r"\.", -1))), F.max(_depth(F.col("rule_path")))).first()
+    labels, depth = (int(most or 0) for most in reach)
     expanded = (
         keyed.where("host != ''")
-        .select("_id", "_url", "path", F.explode(_expressions(F.col("host"), F.col("path"))).alias("e"))
+        .select("_id", "_url", "path", F.explode(_expressions(F.col("host"), F.col("path"), max(labels, 1), depth)).alias("e"))
         .select("_id", "_url", "path", digest(F.col("e")).alias("_digest"))
         .withColumn("prefix", F.substring("_digest", 1, PREFIX_HEX))
     )
