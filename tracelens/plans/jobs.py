@@ -16,7 +16,7 @@ from .. import sinks, streaming
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
 from ..functions.versions import latest_version, read_latest, write_version
-from ..operators import approx, arrivals, capacity, clean, diversity, latency, models, overview, throughput, tokens, users
+from ..operators import approx, arrivals, capacity, clean, comparison, diversity, habits, latency, models, overview, throughput, tokens, users
 from . import reports
 from ..session import ensure_utc, kept_dir, run_dir, stream_dir
 from ..sources import catalog as cat
@@ -25,6 +25,7 @@ from ..sources.tables import (
     read_catalog_snapshots,
     read_day_requests,
     read_invocations,
+    read_table,
     read_trace_files,
     stored_order,
     table_path,
@@ -552,3 +553,30 @@ def unified_request_log(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = ["trace", "invocation_id", "chute_id", "model_name", *[c for c in log.columns if c not in ("trace", "invocation_id", "chute_id")]]
     named.select(*columns).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Other logs, catalogs and habits --------------------------------------------------------------
+
+
+def name_at_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparison.name_at_request(_inv(spark, source_dir), catalog_history(spark, source_dir))
+
+
+def match_traces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparison.match_traces(read_table(spark, source_dir, "edge_requests"), _inv(spark, source_dir))
+
+
+def one_day_vs_thirty_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparison.trace_distance(read_day_requests(spark, source_dir), _inv(spark, source_dir))
+
+
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return habits.user_retention(_inv(spark, source_dir))
+
+
+def models_used_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return habits.models_used_together(_inv(spark, source_dir))
+
+
+def load_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return habits.load_change_points(_inv(spark, source_dir))
