@@ -16,7 +16,7 @@ from .. import sinks, streaming
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
 from ..functions.versions import latest_version, read_latest, write_version
-from ..operators import approx, arrivals, capacity, clean, comparison, diversity, habits, latency, models, overview, throughput, tokens, users
+from ..operators import approx, arrivals, capacity, clean, comparison, diversity, habits, latency, models, overview, summaries, throughput, tokens, users
 from . import reports
 from ..session import ensure_utc, kept_dir, run_dir, stream_dir
 from ..sources import catalog as cat
@@ -30,6 +30,7 @@ from ..sources.tables import (
     stored_order,
     table_path,
 )
+from ..streaming import sessions
 
 
 def _inv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -580,3 +581,18 @@ def models_used_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return habits.load_change_points(_inv(spark, source_dir))
+
+
+def latency_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a latency summary per model and date and answers every week of the trace from them."""
+    path = os.path.join(run_dir(spark, "latency_any_range"), "days")
+    summaries.store_latency_days(_inv(spark, source_dir), path)
+    days = summaries.read_latency_days(spark, path)
+    return summaries.latency_in_ranges(days, summaries.every_week(days))
+
+
+def streaming_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return sessions.streaming_sessions(
+        spark, table_path(source_dir, "invocations"), stream_dir(spark, "streaming_sessions", source_dir)
+    )
