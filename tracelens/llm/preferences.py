@@ -62,8 +62,9 @@ def format_preferences(
     `chosen` and `rejected` are arrays of structs with role and text. Their longest common prefix
     of turns is rendered once, as the prompt; what follows is the completion. The prompt carries no
     loss. A null conversation counts as empty; equal conversations leave two empty completions
-    without spans. `<|` inside a text or role is written `<\\|`, so no text can forge a turn. A null role is written as `unknown`, a null text as empty. Repeated rows are
-    formatted each; other columns are not read.
+    without spans. `<|` inside a text or role is written `<\\|`, so no text can forge a turn. A null
+    role is written as `unknown`, a null text as empty. Repeated rows are formatted each; other columns
+    are not read.
     """
     turns = lambda c: F.coalesce(
         F.transform(F.col(c), lambda t: F.struct(_plain(t["role"]).alias("role"), _plain(t["text"]).alias("text"))),
