@@ -48,9 +48,12 @@ def models_per_user_cdf(requests: DataFrame) -> DataFrame:
 
 def user_rank_curves(requests: DataFrame) -> DataFrame:
     """Users ranked 1..n by requests and by distinct models, largest first, ties by user_id."""
-    a = requests_per_user(requests).select(F.lit("requests").alias("measure"), "user_id", F.col("requests").alias("value"))
-    b = models_per_user(requests).select(F.lit("models").alias("measure"), "user_id", F.col("models").alias("value"))
-    long = a.unionByName(b).withColumn("_neg", -F.col("value"))
+    return rank_curves_of(requests_per_user(requests).join(models_per_user(requests), "user_id"))
+
+
+def rank_curves_of(per_user: DataFrame) -> DataFrame:
+    """user_rank_curves from a table of user_id, requests and models."""
+    long = per_user.selectExpr("user_id", "stack(2, 'requests', requests, 'models', models) AS (measure, value)").withColumn("_neg", -F.col("value"))
     s = sequenced(long, ["measure"], ["_neg", "user_id"], value_chunk("_neg", "user_id"), pos="rank", total="_n")
     return s.select("measure", "user_id", F.col("value").cast("long").alias("value"), F.col("rank").cast("long").alias("rank"))
 

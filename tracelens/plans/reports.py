@@ -143,6 +143,6 @@ def user_report(spark: SparkSession, requests: DataFrame, out: str, kept: str, f
         [
             ("requests_per_user_cdf", lambda: users.position_cdf(per_user.select("user_id", "requests"), "requests"), []),
             ("models_per_user_cdf", lambda: users.position_cdf(per_user.select("user_id", "models"), "models"), []),
-            ("user_rank_curves", lambda: users.user_rank_curves(requests), []),
+            ("user_rank_curves", lambda: users.rank_curves_of(per_user), []),
         ],
     )
