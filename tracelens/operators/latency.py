@@ -1,6 +1,7 @@
 """Latency analysis: time to first token against prompt length (per 1,000-token bucket, over
 greedily merged buckets, and as trimmed points), and latency against the load a model carried
-when each request arrived (moving request and token rates over the previous k requests).
+when each request arrived (moving request and token rates over the previous k requests). Also
+predicts the time to first token from what is known on arrival.
 """
 
 from __future__ import annotations
@@ -204,3 +205,33 @@ def latency_vs_load(load: DataFrame) -> DataFrame:
     of = lambda side, name: F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
     columns = [of(side, name) for side in ("latency", "load") for name in ("min", "max", "median")]
     return stats.groupBy(*by).agg(F.max("n").alias("n"), *columns)
+
+
+def predict_ttft(requests: DataFrame, test_days: int = 7, steps: int = 2, weight: int = 50) -> DataFrame:
+    """The time to first token of each request of the last `test_days` dates, predicted from earlier requests.
+
+    The logarithm of the latency is the median of earlier requests with a prompt of about the same length
+    (`steps` lengths per doubling; unknown and empty prompts are one length, and a length never seen takes
+    the median of all), plus the median difference of the request's model from that. A model with n
+    earlier requests counts n / (n + weight) of its difference, so rare and new models stay near the rest.
+    Both medians are exact. Without any earlier request the prediction is null.
+    """
+    length = F.when(F.col("input_tokens") > 0, F.floor(F.log2("input_tokens") * steps)).otherwise(-1).cast("int")
+    rows = unique_requests(requests.where((nan_to_null("ttft") > 0) & F.col("started_at").isNotNull())).select(
+        "invocation_id", "chute_id", "started_at", "ttft", length.alias("length"), F.ln("ttft").alias("log")
+    )
+    rows = materialize(rows)
+    last = rows.agg(F.to_date(F.max("started_at"))).first()[0]
+    tested = F.to_date("started_at") > F.date_sub(F.lit(last), test_days)
+    earlier = rows.where(~tested)
+    middle = {"middle": 0.5}
+    overall = quantiles(earlier.withColumn("all", F.lit(1)), ["all"], "log", middle).first()
+    by_length = materialize(quantiles(earlier, ["length"], "log", middle).select("length", "middle"))
+    usual = F.coalesce("middle", F.lit(overall["middle"] if overall else None).cast("double"))
+
+    with_usual = lambda part: join_dimension(part, by_length, ["length"]).withColumn("usual", usual)
+    apart = with_usual(earlier.where(F.col("chute_id").isNotNull())).withColumn("apart", F.col("log") - F.col("usual"))
+    by_model = quantiles(apart, ["chute_id"], "apart", {"apart": 0.5})
+    by_model = materialize(by_model.select("chute_id", (F.col("apart") * F.col("n") / (F.col("n") + weight)).alias("apart")))
+    predicted = F.exp(F.col("usual") + F.coalesce("apart", F.lit(0.0))).alias("predicted")
+    return join_dimension(with_usual(rows.where(tested)), by_model, ["chute_id"]).select("invocation_id", "chute_id", "started_at", "ttft", predicted)

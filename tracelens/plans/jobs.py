@@ -8,6 +8,7 @@ datasets write them under the session's shared folder (see `tracelens.session.ru
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from .. import sinks, streaming
 from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
 from ..functions.versions import latest_version, read_latest, write_version
-from ..operators import approx, arrivals, capacity, clean, comparison, diversity, habits, latency, models, overview, summaries, throughput, tokens, users
+from ..operators import approx, arrivals, capacity, clean, comparison, diversity, habits, latency, models, overview, summaries, throughput, tokens, users, workload
 from . import reports
 from ..session import ensure_utc, kept_dir, run_dir, stream_dir
 from ..sources import catalog as cat
@@ -596,3 +597,25 @@ def streaming_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.streaming_sessions(
         spark, table_path(source_dir, "invocations"), stream_dir(spark, "streaming_sessions", source_dir)
     )
+
+
+# Workload studies -----------------------------------------------------------------------------
+
+
+def gap_tail_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload.gap_tail_fit(_inv(spark, source_dir))
+
+
+def predict_ttft(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latency.predict_ttft(_inv(spark, source_dir))
+
+
+def release_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pseudonyms depend on the setting `spark.tracelens.release.secret`. Without it, a random secret is
+    made once and kept in the shared folder beside the private table of pseudonyms."""
+    secret = spark.conf.get("spark.tracelens.release.secret", None)
+    if not secret:
+        new = lambda: spark.createDataFrame([(secrets.token_hex(32),)], "secret string")
+        secret = sinks.stored_table(spark, kept_dir(spark, "release_secret"), new).first()["secret"]
+    path, private = run_dir(spark, "released_trace"), run_dir(spark, "private_pseudonyms")
+    return workload.release_trace(_inv(spark, source_dir), secret, path, private)
