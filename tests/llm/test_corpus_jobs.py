@@ -88,11 +88,22 @@ def test_jaccard_join_equals_brute_force(spark, monkeypatch):
     assert jaccard_join.jaccard_join(docs.limit(0)).count() == 0
 
 
-def test_prefix_is_shortened_until_the_recall_is_met():
+def test_keys_are_as_long_as_the_recall_allows():
     length = jaccard_join.prefix_length(0.8)
     assert 1 - (1 - 0.8**length) ** jaccard_join.TREES >= jaccard_join.RECALL > 1 - (1 - 0.8 ** (length + 1)) ** jaccard_join.TREES
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_text(spark):
+    rng = random.Random(5)
+    a, b, c = (_prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, c), (3, b + " changed"), (4, ""), (4, None), (None, a), (5, c), (5, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"mark": F.lit("own"), "chosen": F.lit("own"), "id": F.lit("own")})
+    kept = Counter((r.doc_id, r.text) for r in jaccard_join.one_per_class(docs).collect())
+    assert kept == Counter([(1, a), (1, b), (2, c), (4, ""), (4, None), (None, a)])
+    joined = Counter(tuple(r) for r in jaccard_join.jaccard_join(docs).collect())
+    assert joined == Counter([(1, 1, 2)] * 2 + [(1, 1, 1), (2, 1, 2), (2, 2, 2), (3, 1, 1), (None, None, 0)] + [(4, 4, 0)] * 2 + [(5, 2, 2)] * 2)
+
+
 def test_connected_groups_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     assert {r.id: r.label for r in connected(links).collect()} == {i: 0 for i in range(41)} | {99: 99, 100: 99}

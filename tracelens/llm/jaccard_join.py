@@ -117,20 +117,33 @@ def jaccard_join(
     among all documents connected by links, `links` the number of other documents linked to this
     one, equal copies included. Shorter texts have one shingle, all their words. Texts without any
     word, null ones included, are linked to nothing. Ids are integers or strings; rows with a null
-    id are returned unlinked. Other columns are not read.
+    id are returned unlinked, and rows that repeat an id are documents of their own. Other columns are
+    not read.
 
     The number of comparisons grows with the number of links, so a group of n different texts that
     are all alike costs n * n / 2 of them, spread over tasks by blocks.
     """
+    joined = _joined(docs, id_column, text_column, words, similarity, recall, trees)
+    return joined.select(F.col("id").alias(id_column), F.coalesce("kept.id", "id").alias("class_id"), "links")
+
+
+def _joined(
+    docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float, recall: float, trees: int
+) -> DataFrame:
+    """One row per document: id, mark (a hash of its text), links, and in `kept` the least (id, mark) of all
+    documents connected to it; null for texts without words and for null ids.
+
+    Classes go by the hash of their shingles, because ids can repeat.
+    """
     send_package(docs.sparkSession)
     depth = prefix_length(similarity, recall, trees)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    read = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    read = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     kind = read.schema["id"].dataType.simpleString()
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, texts = batch["id"], list(batch["text"])
+            ids, marks, texts = batch["id"], batch["mark"], list(batch["text"])
             for part in groups_of(texts):
                 sets, bounds = _sets(texts[part], words)
                 sizes = np.diff(bounds)
@@ -142,17 +155,18 @@ def jaccard_join(
                     for i, row in zip(full, _nodes(sets, starts, depth, trees).view(np.int64)):
                         nodes[i] = row
                 one, two = sums.view(np.int64).T
-                yield pd.DataFrame({"id": ids.iloc[part], "size": sizes, "one": one, "two": two, "nodes": nodes})
+                yield pd.DataFrame({"id": ids.iloc[part], "mark": marks.iloc[part], "size": sizes, "one": one, "two": two, "nodes": nodes})
 
-    every = materialize(read.mapInPandas(signed, f"id {kind}, size long, one long, two long, nodes array<long>"))
+    every = materialize(read.mapInPandas(signed, f"id {kind}, mark long, size long, one long, two long, nodes array<long>"))
     same = ["size", "one", "two"]
     classes = materialize(
         every.where("size > 0 and id is not null")
         .groupBy(*same)
-        .agg(F.min("id").alias("first"), F.first("nodes").alias("nodes"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("id", "mark")).alias("first"), F.first("nodes").alias("nodes"), F.count("*").alias("copies"))
+        .withColumn("class", F.concat(F.hex("one"), F.lit("-"), F.hex("two")))
     )
-    member = classes.select("first", "size", "copies", "nodes", F.posexplode("nodes").alias("tree", "node"))
-    hashed = F.xxhash64("first").cast("decimal(20,0)")
+    member = classes.select("class", "first", "size", "copies", "nodes", F.posexplode("nodes").alias("tree", "node"))
+    hashed = F.xxhash64("class").cast("decimal(20,0)")
     met = (
         member.groupBy("tree", "node")
         .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.sum(hashed).alias("who"))
@@ -162,8 +176,9 @@ def jaccard_join(
     )
     blocks = F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_CLASSES)).cast("int")
     met = met.select("at.*", blocks.alias("blocks"))
-    block = F.pmod(F.xxhash64("first", F.lit(7)), F.col("blocks")).cast("int")
-    wanted = member.join(met, ["tree", "node"]).groupBy("first").agg(
+    block = F.pmod(F.xxhash64("class", F.lit(7)), F.col("blocks")).cast("int")
+    wanted = member.join(met, ["tree", "node"]).groupBy("class").agg(
+        F.first("first").alias("first"),
         F.collect_list(F.struct("tree", "node", "blocks", block.alias("block"))).alias("at"),
         F.first("nodes").alias("nodes"),
         F.first("copies").alias("copies"),
@@ -171,6 +186,7 @@ def jaccard_join(
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.drop_duplicates("class")  # rows that repeat both id and text
             texts = list(batch["text"])
             for part in groups_of(texts, 1 << 18):
                 sets, bounds = _sets(texts[part], words)
@@ -180,7 +196,7 @@ def jaccard_join(
                     for at in doc["at"]:
                         for other in range(at["blocks"]):
                             pair = sorted((at["block"], other))
-                            rows.append((at["tree"], at["node"], *pair, at["block"], doc["first"], doc["copies"], doc["nodes"], data))
+                            rows.append((at["tree"], at["node"], *pair, at["block"], doc["class"], doc["copies"], doc["nodes"], data))
                 yield pd.DataFrame(rows, columns=["tree", "node", "x", "y", "block", "id", "copies", "nodes", "data"])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,34 +216,36 @@ def jaccard_join(
             out = pd.DataFrame({"id": ids, "root": [ids[r] for r in root], "links": new @ copies})
             yield out[linked]
 
-    rows = read.join(wanted, read["id"] == wanted["first"]).select("first", "copies", "nodes", "at", "text")
-    rows = rows.mapInPandas(
-        dealt, f"tree int, node long, x int, y int, block int, id {kind}, copies long, nodes array<long>, data binary"
+    wanted = wanted.select("class", F.col("first.id").alias("first"), F.col("first.mark").alias("first_mark"), "copies", "nodes", "at")
+    rows = read.join(wanted, (read["id"] == wanted["first"]) & (read["mark"] == wanted["first_mark"]))
+    rows = rows.select("class", "copies", "nodes", "at", "text").mapInPandas(
+        dealt, "tree int, node long, x int, y int, block int, id string, copies long, nodes array<long>, data binary"
     )
     key = ["tree", "node", "x", "y"]
     found = materialize(
-        rows.repartition(*key).sortWithinPartitions(*key).mapInPandas(compared, f"id {kind}, root {kind}, links long")
+        rows.repartition(*key).sortWithinPartitions(*key, "id").mapInPandas(compared, "id string, root string, links long")
     )
     groups = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("other"))
+    grouped = groups.withColumnRenamed("id", "class").join(classes.select("class", "first"), "class")
+    kept = grouped.groupBy("label").agg(F.min("first").alias("kept"))
+    links = found.groupBy(F.col("id").alias("class")).agg(F.sum("links").alias("other"))
     known = materialize(
-        classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
-        .join(links.withColumnRenamed("id", "first"), "first", "left")
+        classes.join(grouped.select("class", "label").join(kept, "label"), "class", "left")
+        .join(links, "class", "left")
         .select(
             *same,
-            F.coalesce("label", "first").alias("class_id"),
+            F.coalesce("kept", "first").alias("kept"),
             (F.coalesce("other", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
     )
+    own = F.col("id").isNotNull()
     return every.join(known, same, "left").select(
-        F.col("id").alias(id_column),
-        F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"),
-        F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).otherwise(0).alias("links"),
+        "id", "mark", F.when(own, F.col("kept")).alias("kept"), F.when(own, F.coalesce("links", F.lit(0))).otherwise(0).alias("links")
     )
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, list]]:
-    """Rows of sorted batches in runs of equal (tree, node, x, y)."""
+    """Rows of sorted batches in runs of equal (tree, node, x, y), each class once."""
     now, held = None, []
     for batch in batches:
         for row in batch.itertuples(index=False):
@@ -236,13 +254,31 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, list]]:
                 yield now, held
                 held = []
             now = key
-            held.append(row)
+            if not held or held[-1].id != row.id:
+                held.append(row)
     if held:
         yield now, held
 
 
-def one_per_class(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` without those that are linked to a document with a smaller id."""
-    joined = jaccard_join(docs, id_column, **options)
-    extra = joined.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_column] == F.col("_extra"), "left_anti")
+def one_per_class(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    similarity: float = 0.8,
+    recall: float = RECALL,
+    trees: int = TREES,
+) -> DataFrame:
+    """The rows of `docs` with one row, that with the smallest id, of each group of linked documents.
+
+    Rows that repeat an id are judged each by its own text; of rows that repeat both, one stays. Texts
+    without words and rows with a null id all stay.
+    """
+    joined = _joined(docs, id_column, text_column, words, similarity, recall, trees)
+    chosen = (F.col("id") == F.col("kept.id")) & (F.col("mark") == F.col("kept.mark"))
+    # More than one row of the chosen text of an id: all go, and one of them comes back.
+    copies = joined.where("kept is not null and links > 0").groupBy("id", "mark").agg(F.first(chosen).alias("chosen"), F.count("*").alias("n"))
+    copies = materialize(copies.where("not chosen or n > 1").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "chosen"))
+    is_one = (docs[id_column] == F.col("_id")) & (F.xxhash64(F.coalesce(docs[text_column], F.lit(""))) == F.col("_mark"))
+    again = docs.join(copies.where("chosen"), is_one).dropDuplicates(["_id", "_mark"]).select(*[docs[c] for c in docs.columns])
+    return docs.join(copies, is_one, "left_anti").unionAll(again)
