@@ -147,6 +147,15 @@ def test_archives_round_trip(spark):
     assert warc.archive_pages(frame.limit(0)).count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark):
+    long, alone = "x" * 200, "y" * 200
+    pages = [(None, "a", long), (None, "b", alone), (None, "b", alone), (2**60 + 1, "c", long), (None, None, None)]
+    found = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    key, one = 2**60 + 1, [(None, "b", "response", None, alone)]
+    expected = [(None, "a", "revisit", key, None), (key, "c", "response", None, long), (None, None, "response", None, "")] + one * 2
+    assert Counter((r.page_id, r.url, r.record_type, r.refers_to, r.payload) for r in found) == Counter(expected)
+
+
 def test_an_archive_starts_with_its_dictionary():
     rng = random.Random(5)
     records = [warc.encode_record(i, "http://host/", _prose(rng, 100).encode(), 9, "00", None, "2025-01-01T00:00:00Z") for i in range(400)]

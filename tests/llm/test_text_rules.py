@@ -155,6 +155,14 @@ def test_mixed_documents_repeat_whole_rows(spark):
     assert got == {1: 3, 2: 1}
 
 
+def test_mixed_documents_take_rows_that_repeat_an_id_apart(spark):
+    docs, schedule = _mix(spark, [(1, "a", 10), (1, "a", 10), (1, "b", 1000), (None, "a", 4), (None, "a", 5)], weights=(1, 1))
+    docs = docs.withColumns({"row": F.monotonically_increasing_id(), "mark": F.lit("own")})
+    mixed = curriculum.mixed_documents(docs, schedule, curriculum.word_count(F.col("text")))
+    assert mixed.columns == docs.columns
+    assert sorted(Counter(r.row for r in mixed.collect()).values()) == [1, 3, 3, 3, 3]
+
+
 # Chat turns made up for the test.
 ASK, GOOD, BAD = ("user", "Name a colour."), ("assistant", "Blue."), ("assistant", "No.")
 

@@ -93,6 +93,16 @@ def _targets(sources: DataFrame, max_repeats: int) -> DataFrame:
     )
 
 
+def _source_key(source: Column) -> Column:
+    """A source as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
+def _mark(id_: Column, source: Column, size: Column) -> Column:
+    """What the mix knows of a document, as one number."""
+    return F.xxhash64(id_, _source_key(source), size.cast("long"))
+
+
 def mix(
     docs: DataFrame,
     schedule: DataFrame,
@@ -113,14 +123,25 @@ def mix(
     source is a source of its own. Rows with equal ids are separate documents. The order within a
     source follows a hash of id and size, so reruns agree.
     """
-    key = lambda c: F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(""))
+    plan = _plan(docs, schedule, size, id_column, source_column, max_repeats).drop("mark")
+    return plan.withColumnRenamed("id", id_column).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_column)
+
+
+def _plan(docs: DataFrame, schedule: DataFrame, size: Column, id_column: str, source_column: str, max_repeats: int) -> DataFrame:
+    """The rows of `mix` in no order, each with its document's `_mark`."""
+    source = F.col(source_column)
     rows = materialize(
-        docs.select(F.col(id_column).alias("id"), key(F.col(source_column)).alias("key"), size.cast("long").alias("size"))
+        docs.select(
+            F.col(id_column).alias("id"),
+            _source_key(source).alias("key"),
+            size.cast("long").alias("size"),
+            _mark(F.col(id_column), source, size).alias("mark"),
+        )
         .withColumn("hash", F.xxhash64("id", "size"))
         .withColumn("slice", F.shiftrightunsigned("hash", 64 - SLICE_BITS).cast("int"))
     )
     slices = rows.groupBy("key", "slice").agg(F.sum("size").alias("slice_size"))
-    wanted = schedule.select(key(F.col("source")).alias("key"), _segments(F.col("knots")).alias("segments")).withColumn(
+    wanted = schedule.select(_source_key(F.col("source")).alias("key"), _segments(F.col("knots")).alias("segments")).withColumn(
         "weight", F.aggregate("segments", F.lit(0.0), lambda s, x: s + x["area"])
     )
     sources = slices.groupBy("key").agg(F.sum("slice_size").alias("source_size")).join(wanted, "key", "left")
@@ -148,17 +169,14 @@ def mix(
         ),
         lambda c: c["taken"] > 0,
     )
-    return (
-        placed.withColumn("_copies", copies)
-        .select(
-            F.col("id").alias(id_column),
-            "size",
-            "source_size",
-            "target",
-            F.aggregate("_copies", F.lit(0).cast("long"), lambda s, c: s + c["taken"]).alias("taken"),
-            F.transform("_copies", lambda c: c["position"]).alias("positions"),
-        )
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_column)
+    return placed.withColumn("_copies", copies).select(
+        "id",
+        "size",
+        "source_size",
+        "target",
+        F.aggregate("_copies", F.lit(0).cast("long"), lambda s, c: s + c["taken"]).alias("taken"),
+        F.transform("_copies", lambda c: c["position"]).alias("positions"),
+        "mark",
     )
 
 
@@ -167,16 +185,20 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows of `docs` in training order, each as often as the mix takes it.
 
-    Documents stay whole: a copy of which the mix takes less than half is left out.
+    Documents stay whole: a copy of which the mix takes less than half is left out. Rows with equal ids
+    are separate documents; those that also agree in source and size share out their places by a hash
+    of the row.
     """
-    plan = mix(docs, schedule, size, id_column, source_column, max_repeats)
-    times = F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int")
-    due = plan.groupBy(F.col(id_column).alias("_mix_id")).agg(
-        F.first(F.slice("positions", F.lit(1), F.coalesce(times, F.lit(0)))).alias("_mix_at")
-    )
+    times = F.coalesce(F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int"), F.lit(0))
+    places = F.sort_array(F.collect_list(F.slice("positions", F.lit(1), times)))
+    due = _plan(docs, schedule, size, id_column, source_column, max_repeats).groupBy(F.col("mark").alias("_mix_mark")).agg(places.alias("_mix_at"))
+    row = F.xxhash64(*[docs[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()])
+    alike = Window.partitionBy("_mix_row").orderBy("_mix_hash")
+    numbered = docs.withColumns({"_mix_row": _mark(F.col(id_column), F.col(source_column), size), "_mix_hash": row})
+    numbered = numbered.withColumn("_mix_number", F.row_number().over(alike))
     return (
-        docs.join(due, docs[id_column].eqNullSafe(F.col("_mix_id")))
-        .select(*[docs[c] for c in docs.columns], F.explode("_mix_at").alias("_mix_position"))
+        numbered.join(due, F.col("_mix_row") == F.col("_mix_mark"))
+        .select(*docs.columns, F.explode(F.get("_mix_at", F.col("_mix_number") - 1)).alias("_mix_position"))
         .repartitionByRange("_mix_position")
         .sortWithinPartitions("_mix_position")
         .drop("_mix_position")

@@ -30,23 +30,28 @@ SAMPLE_BYTES = 2 << 20  # records of an archive that its dictionary is built fro
 ARCHIVE_BYTES = 32 << 20  # payload bytes per archive
 LEAST_SHARED = 100  # equal payloads are stored once from this many bytes on
 COPIES = 64  # parts that a group of equal payloads is dealt into
+NO_KEY = "ffffffff"  # keys begin with four zeros
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_uri(key: int) -> str:
-    """A UUID (version 8) that carries a 64-bit key, so that records can name each other."""
+def record_uri(key: int | None) -> str:
+    """A UUID (version 8) that carries a 64-bit key or none, so that records can name each other."""
+    if key is None:
+        return f"<urn:uuid:{NO_KEY}-0000-8000-8000-000000000000>"
     key %= 1 << 64
     return f"<urn:uuid:{key >> 48:08x}-0000-8000-8000-{key & (1 << 48) - 1:012x}>"
 
 
-def record_key(uri: str) -> int:
+def record_key(uri: str) -> int | None:
     """The key in a `record_uri`."""
+    if uri[10:18] == NO_KEY:
+        return None
     high, low = uri[10:18], uri.rstrip(">")[-12:]
     key = int(high, 16) << 48 | int(low, 16)
     return key - (1 << 64) if key >> 63 else key
 
 
-def encode_record(key: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
+def encode_record(key: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that names the response's record."""
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
@@ -127,8 +132,8 @@ def write_archives(
 
     Of pages whose payloads (UTF-8, null counts as empty) are equal and have at least
     `LEAST_SHARED` bytes, the one with the smallest id is stored as a response, and the others
-    refer to it as revisits. Ids are integers and not null; of rows that repeat an id, each gets
-    a record. `date` is the time of capture, now by default. An empty table writes an empty folder.
+    refer to it as revisits. Ids are integers. Of rows that repeat an id, each gets a record, and so does
+    each row without one; it is a response if no page with an id has its payload. `date` is the time of capture, now by default. An empty table writes an empty folder.
     """
     send_package(pages.sparkSession)
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -155,8 +160,8 @@ def write_archives(
             "url",
             "digest",
             F.octet_length("payload").alias("size"),
-            F.when(F.col("original") != F.col("id"), F.col("original")).alias("refers_to"),
-            F.when(F.coalesce("original", "id") == F.col("id"), F.col("payload")).alias("payload"),
+            F.when(~F.col("original").eqNullSafe(F.col("id")), F.col("original")).alias("refers_to"),
+            F.when(F.coalesce("original", "id").eqNullSafe(F.col("id")), F.col("payload")).alias("payload"),
         )
     )
 
@@ -164,8 +169,8 @@ def write_archives(
         def encoded() -> Iterator[bytes]:
             for batch in batches:
                 for r in batch.itertuples(index=False):
-                    other = None if pd.isna(r.refers_to) else int(r.refers_to)
-                    yield encode_record(r.id, r.url, (r.payload or "").encode(), r.size, r.digest, other, stamp)
+                    own, other = (None if pd.isna(key) else int(key) for key in (r.id, r.refers_to))
+                    yield encode_record(own, r.url, (r.payload or "").encode(), r.size, r.digest, other, stamp)
 
         held, size = [], 0
         for frame in archive_frames(encoded()):
@@ -176,9 +181,9 @@ def write_archives(
                 held, size = [], 0
         yield pd.DataFrame({"frame": held})
 
-    # Keys beyond 2**53 must stay exact beside missing ones, so refers_to travels as text.
-    records = records.withColumn("refers_to", F.col("refers_to").cast("string"))
-    archives = records.repartition(max(1, -(-total // archive_bytes)), "id").mapInPandas(compressed, "frame binary")
+    # Keys beyond 2**53 must stay exact beside missing ones, so they travel as text.
+    records = records.withColumns({key: F.col(key).cast("string") for key in ("id", "refers_to")})
+    archives = records.repartition(max(1, -(-total // archive_bytes)), "id", "url", "digest").mapInPandas(compressed, "frame binary")
     archives.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
 
 
@@ -195,9 +200,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 for h, size, payload in decode_records(archive):
                     kind, other = h["WARC-Type"], h.get("WARC-Refers-To")
                     digest = h["WARC-Payload-Digest"].removeprefix("sha256:")
-                    other = str(record_key(other)) if other else None
+                    own, other = (None if key is None else str(key) for key in (record_key(h["WARC-Record-ID"]), record_key(other) if other else None))
                     text = payload.decode() if kind == "response" else None
-                    rows.append((record_key(h["WARC-Record-ID"]), h.get("WARC-Target-URI"), size, digest, kind, other, text))
+                    rows.append((own, h.get("WARC-Target-URI"), size, digest, kind, other, text))
                     held += len(payload)
                     if held > 1 << 22:
                         yield pd.DataFrame(rows, columns=columns)
@@ -205,8 +210,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=columns)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload string"
-    return files.mapInPandas(decoded, schema).withColumn("refers_to", F.col("refers_to").cast("long"))
+    schema = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload string"
+    return files.mapInPandas(decoded, schema).withColumns({key: F.col(key).cast("long") for key in ("page_id", "refers_to")})
 
 
 def archive_pages(pages: DataFrame, **options) -> DataFrame:
