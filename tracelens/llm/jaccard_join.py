@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import fits_broadcast
 from ..functions.materialize import materialize
 from ..session import send_package
 from .components import connected
@@ -165,7 +166,7 @@ def _joined(
         .agg(F.min(F.struct("id", "mark")).alias("first"), F.first("nodes").alias("nodes"), F.count("*").alias("copies"))
         .withColumn("class", F.concat(F.hex("one"), F.lit("-"), F.hex("two")))
     )
-    member = classes.select("class", "first", "size", "copies", "nodes", F.posexplode("nodes").alias("tree", "node"))
+    member = classes.select("class", "size", F.posexplode("nodes").alias("tree", "node"))
     hashed = F.xxhash64("class").cast("decimal(20,0)")
     met = (
         member.groupBy("tree", "node")
@@ -177,11 +178,11 @@ def _joined(
     blocks = F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_CLASSES)).cast("int")
     met = met.select("at.*", blocks.alias("blocks"))
     block = F.pmod(F.xxhash64("class", F.lit(7)), F.col("blocks")).cast("int")
-    wanted = member.join(met, ["tree", "node"]).groupBy("class").agg(
-        F.first("first").alias("first"),
-        F.collect_list(F.struct("tree", "node", "blocks", block.alias("block"))).alias("at"),
-        F.first("nodes").alias("nodes"),
-        F.first("copies").alias("copies"),
+    places = member.join(met, ["tree", "node"]).groupBy("class").agg(
+        F.collect_list(F.struct("tree", "node", "blocks", block.alias("block"))).alias("at")
+    )
+    wanted = places.join(classes, "class").select(
+        "class", F.col("first.id").alias("first"), F.col("first.mark").alias("first_mark"), "copies", "nodes", "at"
     )
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,7 +217,6 @@ def _joined(
             out = pd.DataFrame({"id": ids, "root": [ids[r] for r in root], "links": new @ copies})
             yield out[linked]
 
-    wanted = wanted.select("class", F.col("first.id").alias("first"), F.col("first.mark").alias("first_mark"), "copies", "nodes", "at")
     rows = read.join(wanted, (read["id"] == wanted["first"]) & (read["mark"] == wanted["first_mark"]))
     rows = rows.select("class", "copies", "nodes", "at", "text").mapInPandas(
         dealt, "tree int, node long, x int, y int, block int, id string, copies long, nodes array<long>, data binary"
@@ -280,5 +280,9 @@ def one_per_class(
     copies = joined.where("kept is not null and links > 0").groupBy("id", "mark").agg(F.first(chosen).alias("chosen"), F.count("*").alias("n"))
     copies = materialize(copies.where("not chosen or n > 1").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "chosen"))
     is_one = (docs[id_column] == F.col("_id")) & (F.xxhash64(F.coalesce(docs[text_column], F.lit(""))) == F.col("_mark"))
-    again = docs.join(copies.where("chosen"), is_one).dropDuplicates(["_id", "_mark"]).select(*[docs[c] for c in docs.columns])
-    return docs.join(copies, is_one, "left_anti").unionAll(again)
+    single = docs.join(F.broadcast(copies) if fits_broadcast(copies) else copies, is_one, "left_anti")
+    repeated = copies.where("chosen")
+    if repeated.isEmpty():
+        return single
+    again = docs.join(repeated, is_one).dropDuplicates(["_id", "_mark"])
+    return single.unionAll(again.select(*[docs[c] for c in docs.columns]))
