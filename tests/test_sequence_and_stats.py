@@ -10,10 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tracelens.functions import sequence, stats
 from tracelens.functions.sequence import sequenced, time_chunk
 from tracelens.functions.stats import box_stats, correlation, ecdf, histogram, quantiles
 from tracelens.functions.tdist import two_sided_p
-from tracelens.operators import arrivals
+from tracelens.operators import arrivals, clean
 from tracelens.sources.tables import read_invocations
 
 from tdist_reference import t_two_sided_p
@@ -143,3 +144,21 @@ def test_spearman_uses_average_ranks_and_nulls_constant_sides(spark):
     assert math.isclose(got.loc["m", "pearson"], p["x"].corr(p["y"]))
     assert pd.isna(got.loc["c", "pearson"]) and pd.isna(got.loc["c", "spearman_p"])
     assert pd.isna(got.loc["s", "spearman"])
+
+
+def test_large_groups_are_scanned_in_chunks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(g, int(t), i) for g, n in (("a", 400), ("b", 7), ("c", 1)) for i, t in enumerate(rng.integers(0, 60, n))]
+    df = spark.createDataFrame([*rows, (None, 1, 1)], "g string, t long, id long")
+    scan = lambda: sequenced(df, ["g"], ["t", "id"], F.floor(F.col("t") / 7), carry=["id"], sums={"ts": F.col("t")}, following=True)
+    found = {}
+    for limit in (1_000, 20):
+        monkeypatch.setattr(sequence, "LARGE_GROUP", limit)
+        found[limit] = sorted(map(tuple, scan().select("g", "t", "id", "_pos", "_total", "prev_id", "next_id", "ts").collect()), key=str)
+    expected = []
+    for g in "abc":
+        group = sorted((t, i) for h, t, i in rows if h == g)
+        ids = [None, *[i for _, i in group], None]
+        sums = np.cumsum([t for t, _ in group])
+        expected += [(g, t, i, k + 1, len(group), ids[k], ids[k + 2], int(sums[k])) for k, (t, i) in enumerate(group)]
+    assert found[1_000] == found[20] == sorted(expected, key=str)

@@ -66,7 +66,7 @@ def user_sessions(requests: DataFrame, idle_seconds: float = 1800.0, chunk_secon
     last request start), requests, models (distinct chute_id) and duration_seconds.
 
     Two chained time-chunked scans per user (previous start, then a running count of session
-    starts) share one shuffle, so a user holding a large share of the trace spans many tasks;
+    starts) let a user holding a large share of the trace span many tasks;
     the per-session totals are partial aggregations.
     """
     order = ["started_at", "invocation_id"]
@@ -76,14 +76,12 @@ def user_sessions(requests: DataFrame, idle_seconds: float = 1800.0, chunk_secon
     if chunk_seconds is None:
         chunk_seconds = auto_chunk_seconds(rows, "started_at")
     chunk = time_chunk("started_at", chunk_seconds)
-    gaps = sequenced(
-        rows, ["user_id"], order, chunk, carry=["started_at"], distinct_on="invocation_id", keep_chunk=True
-    )
+    gaps = sequenced(rows, ["user_id"], order, chunk, carry=["started_at"], distinct_on="invocation_id")
     idle = seconds_between("started_at", "prev_started_at") > F.lit(float(idle_seconds))
     starts = gaps.drop("_pos", "_total").withColumn(
         "_start", F.when(F.col("prev_started_at").isNull() | idle, F.lit(1)).otherwise(F.lit(0))
     )
-    numbered = sequenced(starts, ["user_id"], order, "_chunk", weight="_start", pos="session")
+    numbered = sequenced(starts, ["user_id"], order, chunk, weight="_start", pos="session")
     out = numbered.groupBy("user_id", F.col("session").cast("long").alias("session")).agg(
         F.min("started_at").alias("session_start"),
         F.max("started_at").alias("session_end"),
