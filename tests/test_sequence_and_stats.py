@@ -162,3 +162,16 @@ def test_large_groups_are_scanned_in_chunks(spark, monkeypatch):
         sums = np.cumsum([t for t, _ in group])
         expected += [(g, t, i, k + 1, len(group), ids[k], ids[k + 2], int(sums[k])) for k, (t, i) in enumerate(group)]
     assert found[1_000] == found[20] == sorted(expected, key=str)
+
+
+def test_quantiles_of_large_groups_order_only_the_values_near_them(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "LARGE_GROUP", 50)
+    ordered, order = [], stats.cumulative
+    monkeypatch.setattr(stats, "cumulative", lambda counts, *args: ordered.append(counts.count()) or order(counts, *args))
+    values = np.random.default_rng(4).lognormal(0, 3, 5_000).tolist()
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0), ("b", 4.0)], "g string, v double")
+    got = {r.g: r for r in quantiles(df, ["g"], "v", {"q1": 0.25, "p99": 0.99}, lower_median="lm", extra=[F.max("value").alias("max")]).collect()}
+    assert np.allclose([got["a"].q1, got["a"].p99], np.quantile(values, [0.25, 0.99]), rtol=1e-12)
+    assert (got["a"].n, got["a"].lm, got["a"].max) == (5_000, sorted(values)[2_499], max(values))
+    assert (got["b"].n, got["b"].q1, got["b"].lm, got["b"].max) == (2, 1.75, 1.0, 4.0)
+    assert ordered and max(ordered) < 100
