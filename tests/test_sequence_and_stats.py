@@ -175,3 +175,12 @@ def test_quantiles_of_large_groups_order_only_the_values_near_them(spark, monkey
     assert (got["a"].n, got["a"].lm, got["a"].max) == (5_000, sorted(values)[2_499], max(values))
     assert (got["b"].n, got["b"].q1, got["b"].lm, got["b"].max) == (2, 1.75, 1.0, 4.0)
     assert ordered and max(ordered) < 100
+
+
+def test_only_rows_whose_id_repeats_are_shuffled(spark, tmp_path):
+    spark.createDataFrame([(f"i{i % 90}", i % 90) for i in range(100)] + [(None, 1), (None, 1)], "invocation_id string, v long").write.parquet(str(tmp_path / "r"))
+    rows = spark.read.parquet(str(tmp_path / "r"))
+    once = clean.unique_requests(rows)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([(f"i{i}", i) for i in range(90)] + [(None, 1)], key=str)
+    again = clean.unique_requests(once.where("v > 20"))
+    assert "Aggregate" not in clean.unique_requests(rows.where("v > 20"))._jdf.queryExecution().optimizedPlan().toString() and again.count() == 69

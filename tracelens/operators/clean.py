@@ -1,8 +1,8 @@
 """Row-level preparation of request traces: de-duplication, derived columns, validity filters
 and per-request derived measures (time per output token, prefill and decode intervals).
 
-All are narrow transformations except `unique_requests` (one aggregation on the request id,
-combined on the map side) and `trim_outliers` (an exact per-model percentile).
+All are narrow transformations except `unique_requests` (one aggregation on hashes of the request
+id) and `trim_outliers` (an exact per-model percentile).
 """
 
 from __future__ import annotations
@@ -13,13 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import blank_to_null, nan_to_null, seconds_between
-from ..functions.joins import join_dimension
+from ..functions.joins import fits_broadcast, join_dimension
+from ..functions.materialize import materialize
 from ..functions.stats import quantiles
 
 
 def unique_requests(invocations: DataFrame) -> DataFrame:
-    """One row per invocation_id. Repeated log rows are exact copies, so any copy serves."""
-    return invocations.dropDuplicates(["invocation_id"])
+    """One row per invocation_id. Repeated log rows are exact copies, so any copy serves.
+
+    Few ids repeat, so a first pass over hashes of the ids finds those that may, and only their rows are
+    shuffled; all others stay where they are. The rows are read twice: pass a table or a plain selection.
+    """
+    number = F.xxhash64("invocation_id")
+    repeated = materialize(invocations.groupBy(number.alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id"))
+    if repeated.isEmpty():
+        return invocations
+    if not fits_broadcast(repeated):
+        return invocations.dropDuplicates(["invocation_id"])
+    among = lambda how: invocations.join(F.broadcast(repeated), number == F.col("_id"), how)
+    return among("left_anti").unionAll(among("left_semi").dropDuplicates(["invocation_id"]))
 
 
 def with_duration(df: DataFrame, start: str = "started_at", end: str = "completed_at") -> DataFrame:
