@@ -17,6 +17,7 @@ from ..functions.grouping import by_any_column
 from .clean import phase_intervals, unique_requests
 
 US = 1_000_000
+SECONDS_PER_TASK = 2_000_000
 
 
 def intervals(requests: DataFrame) -> DataFrame:
@@ -46,10 +47,17 @@ def _spread(iv: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _neighbours(iv: DataFrame) -> DataFrame:
+    """Intervals dealt out by model and hour, so that those sharing seconds are summed by one task, and to as
+    many tasks as keep each near SECONDS_PER_TASK seconds."""
+    seconds = iv.agg(F.sum(F.ceil((F.col("b") - F.col("a")) / US) + 1)).first()[0] or 0
+    return iv.repartition(int(seconds) // SECONDS_PER_TASK + 1, "chute_id", F.floor(F.col("a") / (3600 * US)))
+
+
 @by_any_column
 def binned_throughput(requests: DataFrame) -> DataFrame:
     """Tokens per model, phase and whole second overlapped by at least one interval."""
-    s = _spread(intervals(requests), 1)
+    s = _spread(_neighbours(intervals(requests)), 1)
     return s.groupBy("chute_id", "phase", "b0").agg(F.sum("tok").alias("tokens")).select(
         "chute_id", "phase", F.timestamp_seconds("b0").alias("second"), "tokens"
     )
@@ -141,7 +149,7 @@ def active_timeline(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
     processed any. Seconds left out are idle, so the table grows with the work, not the time."""
     busy = intervals(requests).join(_busy(requests, min_peak), on="chute_id", how="left_semi")
     of = lambda phase: F.coalesce(F.sum(F.when(F.col("phase") == phase, F.col("tok"))), F.lit(0.0)).alias(phase)
-    tokens = _spread(busy, 1).groupBy("chute_id", F.timestamp_seconds("b0").alias("second"))
+    tokens = _spread(_neighbours(busy), 1).groupBy("chute_id", F.timestamp_seconds("b0").alias("second"))
     return tokens.agg(of("prefill"), of("decode"))
 
 
