@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ["invocations", "day_requests", "catalog_snapshots", "trace_files"]
 
@@ -53,3 +56,14 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, rtol: float = 1e-7
         else:
             ok = ((g[c] == e[c]) | (g[c].isna() & e[c].isna())).to_numpy()
         assert ok.all(), f"column {c}: {g[~ok].head(3).to_dict('records')} vs {e[~ok].head(3).to_dict('records')}"
+
+
+def plan_without_small_tables(df_of: Callable[[], DataFrame]) -> str:
+    """The physical plan of `df_of()` where Spark takes no table for small unless told so, as with large ones."""
+    spark = SparkSession.active()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df_of()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -164,6 +164,27 @@ def test_large_groups_are_scanned_in_chunks(spark, monkeypatch):
     assert found[1_000] == found[20] == sorted(expected, key=str)
 
 
+def test_values_some_rows_back_cross_chunks(spark, monkeypatch):
+    rows = [(g, t, t % 5) for g, n in (("a", 90), ("b", 9)) for t in range(n)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    expected = []
+    for g, n in (("a", 90), ("b", 9)):
+        sums = np.cumsum([t % 5 for t in range(n)]).tolist()
+        expected += [(g, t, t - 6 if t >= 6 else None, sums[t - 6] if t >= 6 else None) for t in range(n)]
+    for limit in (1_000, 20):  # chunks of 4 rows are shorter than the way back
+        monkeypatch.setattr(sequence, "LARGE_GROUP", limit)
+        got = sequenced(df, ["g"], ["t"], F.floor(F.col("t") / 4), sums={"s": F.col("v")}, back=6, back_of=["t", "s"])
+        assert sorted(map(tuple, got.select("g", "t", "back_t", "back_s").collect())) == expected
+
+
+def test_quantiles_of_groups_with_many_values_move_few_of_them(spark, monkeypatch):
+    ordered, order = [], stats.cumulative
+    monkeypatch.setattr(stats, "cumulative", lambda counts, *args: ordered.append(counts.count()) or order(counts, *args))
+    df = spark.range(50_000).select(F.lit("a").alias("g"), (F.col("id") + 1.0).alias("v"))
+    assert [tuple(r) for r in quantiles(df, ["g"], "v", {"median": 0.5}).collect()] == [("a", 50_000, 25_000.5)]
+    assert ordered and max(ordered) < 5_000
+
+
 def test_quantiles_of_large_groups_order_only_the_values_near_them(spark, monkeypatch):
     monkeypatch.setattr(sequence, "LARGE_GROUP", 50)
     ordered, order = [], stats.cumulative

@@ -19,11 +19,14 @@ from ..functions.stats import quantiles
 
 
 def unique_requests(invocations: DataFrame) -> DataFrame:
-    """One row per invocation_id. Repeated log rows are exact copies, so any copy serves.
+    """One row per invocation_id. Repeated log rows are exact copies, so any copy serves. A table without
+    ids holds each request once and is returned as it is.
 
     Few ids repeat, so a first pass over hashes of the ids finds those that may, and only their rows are
     shuffled; all others stay where they are. The rows are read twice: pass a table or a plain selection.
     """
+    if "invocation_id" not in invocations.columns:
+        return invocations
     number = F.xxhash64("invocation_id")
     repeated = materialize(invocations.groupBy(number.alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id"))
     if repeated.isEmpty():
@@ -63,6 +66,12 @@ def backfill_tps(day_requests: DataFrame) -> DataFrame:
     ).withColumn("completion_tps", F.when(fill, total / d).otherwise(F.col("completion_tps")))
 
 
+def of_large_groups(rows: DataFrame, by: str, min_rows: int) -> DataFrame:
+    """The rows of groups with at least `min_rows` rows, which are not shuffled for it. `rows` is read twice."""
+    sizes = rows.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    return join_dimension(rows, materialize(sizes.select(by)), [by], how="left_semi")
+
+
 def filter_valid(df: DataFrame, columns: Sequence[str] = ("ttft", "input_tokens")) -> DataFrame:
     """Keeps rows where none of `columns` is null; NaN counts as null, -1 is kept."""
     cond = F.lit(True)
@@ -146,11 +155,11 @@ def phase_intervals(requests: DataFrame) -> DataFrame:
         decode_ok.alias("ok"),
         (F.col("duration") - F.col("_ttft")).alias("len"),
     )
-    out = d.select("invocation_id", "chute_id", F.inline(F.array(prefill, decode)))
+    ids = [c for c in ("invocation_id", "chute_id") if c in d.columns]
+    out = d.select(*ids, F.inline(F.array(prefill, decode)))
     out = out.where(F.coalesce(F.col("ok"), F.lit(False)) & F.col("tokens").isNotNull())
     return out.select(
-        "invocation_id",
-        "chute_id",
+        *ids,
         "phase",
         "start_at",
         "end_at",

@@ -15,18 +15,17 @@ from ..functions.joins import join_dimension
 from ..functions.materialize import materialize
 from ..functions.sequence import auto_chunk_seconds, sequenced, time_chunk
 from ..functions.stats import box_stats, quantiles
-from .clean import request_tpot, unique_requests
+from .clean import of_large_groups, request_tpot, unique_requests
 
 
 def ttft_rows(requests: DataFrame, min_rows: int = 1000) -> DataFrame:
     """One row per request with ttft (NaN is null) and input_tokens, for models with at least
-    min_rows such rows."""
+    min_rows such rows. A selection of the requests, which isn't stored."""
     d = unique_requests(requests).withColumn("ttft", nan_to_null("ttft"))
     valid = d.where(F.col("ttft").isNotNull() & F.col("input_tokens").isNotNull()).select(
         "invocation_id", "chute_id", "input_tokens", "ttft"
     )
-    sizes = valid.groupBy("chute_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return materialize(valid.join(sizes.select("chute_id"), on="chute_id", how="left_semi"))
+    return of_large_groups(valid, "chute_id", min_rows)
 
 
 def _trim(rows: DataFrame, column: str, p: float = 99.9) -> DataFrame:
@@ -103,7 +102,7 @@ def ttft_by_merged_bucket(
         F.format_string("%dK-%dK", F.col("_lo") * F.lit(unit), (F.col("_hi") + 1) * F.lit(unit)),
     )
     named = materialize(mapping.join(labels.select("chute_id", "grp", "label"), on=["chute_id", "grp"]))
-    grouped = materialize(join_dimension(rows, named, ["chute_id", "bucket"], how="inner"))
+    grouped = materialize(join_dimension(rows, named, ["chute_id", "bucket"], how="inner").select("chute_id", "label", "ttft"))
     by = ["chute_id", "label"]
     box = box_stats(grouped, by, "ttft")
     std = grouped.groupBy(*by).agg(F.stddev_pop("ttft").alias("std"))
@@ -135,7 +134,7 @@ def ttft_vs_tokens(requests: DataFrame, catalog: DataFrame, min_rows: int = 1000
         F.stddev_samp("input_tokens").alias("std_tokens"),
     )
     named = attach_model_name(pts, catalog)
-    return named.join(per_model, on="chute_id", how="inner").select(
+    return join_dimension(named, materialize(per_model), ["chute_id"], how="inner").select(
         "invocation_id", "chute_id", "model_name", "input_tokens", "ttft", "n", "mean_tokens", "std_tokens"
     )
 
@@ -147,13 +146,12 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
     is the time since the request k positions earlier, floored at 1 ms. A window holding a null
     token count has a null token rate.
 
-    Positions and running token sums come from one time-chunked scan; the request k positions
-    back is found with an equi-join on (model, position), which spreads evenly over tasks.
+    Positions, running token sums and their values k requests earlier come from one time-chunked scan,
+    whose rows are stored; reading the result again costs no second scan.
     """
     d = unique_requests(requests).withColumn("_tok", F.col("input_tokens") + F.col("output_tokens"))
-    rows = request_tpot(d, keep=["_tok"])
-    sizes = rows.groupBy("chute_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    rows = rows.join(sizes.select("chute_id"), on="chute_id", how="left_semi")
+    rows = request_tpot(d, keep=["_tok"]).drop("duration", "output_tokens")
+    rows = of_large_groups(rows, "chute_id", min_rows)
     if chunk_seconds is None:
         chunk_seconds = auto_chunk_seconds(requests, "started_at")
     s = sequenced(
@@ -167,19 +165,13 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
             "_stok": F.coalesce(F.col("_tok"), F.lit(0)),
             "_snull": F.when(F.col("_tok").isNull(), F.lit(1)).otherwise(F.lit(0)),
         },
+        back=k,
+        back_of=["started_at", "_stok", "_snull"],
     )
-    back = s.select(
-        "chute_id",
-        (F.col("_pos") + F.lit(k)).alias("_pos"),
-        F.col("started_at").alias("_start_k"),
-        F.col("_stok").alias("_stok_k"),
-        F.col("_snull").alias("_snull_k"),
-    )
-    j = s.join(back, on=["chute_id", "_pos"], how="inner")
-    span = F.greatest(seconds_between("started_at", "_start_k"), F.lit(0.001))
-    tok_sum = F.col("_stok") - F.col("_stok_k")
-    nulls = F.col("_snull") - F.col("_snull_k")
-    return j.select(
+    span = F.greatest(seconds_between("started_at", "back_started_at"), F.lit(0.001))
+    tok_sum = F.col("_stok") - F.col("back__stok")
+    nulls = F.col("_snull") - F.col("back__snull")
+    return s.where(F.col("_pos") > k).select(
         "invocation_id",
         "chute_id",
         "started_at",
@@ -192,7 +184,8 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
 
 def latency_vs_load(load: DataFrame) -> DataFrame:
     """Per model and (latency, load) pair in {tpot, ttft} x {request_rate, token_rate}, over rows
-    with both values: n, and min, max and median of each side."""
+    with both values: n, and min, max and median of each side. Reads `load` several times, as `moving_load`
+    returns it or stored."""
     long = load.selectExpr(
         "chute_id",
         "stack(4, 'tpot', 'request_rate', tpot, request_rate, 'tpot', 'token_rate', tpot, token_rate, "
@@ -201,7 +194,7 @@ def latency_vs_load(load: DataFrame) -> DataFrame:
     ).where(F.col("lat").isNotNull() & F.col("ld").isNotNull())
     by = ["chute_id", "latency", "load"]
     sides = long.selectExpr(*by, "stack(2, 'latency', lat, 'load', ld) AS (side, value)")
-    stats = quantiles(sides, [*by, "side"], "value", {"median": 0.5}, extra=[F.min("value").alias("min"), F.max("value").alias("max")])
+    stats = quantiles(sides, [*by, "side"], "value", {"median": 0.5}, extra=[F.min("value").alias("min"), F.max("value").alias("max")], stored=True)
     of = lambda side, name: F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
     columns = [of(side, name) for side in ("latency", "load") for name in ("min", "max", "median")]
     return stats.groupBy(*by).agg(F.max("n").alias("n"), *columns)
