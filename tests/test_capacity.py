@@ -23,6 +23,13 @@ def test_profile_by_model_id_equals_the_per_model_operators(spark, small_dir):
     assert_frames_match(got.select(expected.columns).toPandas(), expected.toPandas())
 
 
+def test_requests_without_ids_are_distinct(spark, small_dir):
+    once = read_invocations(spark, small_dir).dropDuplicates(["invocation_id"])
+    for measure in (arrivals.inter_arrival, throughput.peak_minute_tokens):
+        got, expected = measure(once.drop("invocation_id")), measure(once).drop("invocation_id")
+        assert_frames_match(got.toPandas(), expected.toPandas())
+
+
 def test_a_renamed_trace_feeds_the_per_model_operators(spark, small_dir):
     """Catalog names take the place of ids, so any analysis runs on the rewritten trace."""
     renamed = jobs.replace_model_ids(spark, small_dir)

@@ -169,9 +169,11 @@ def trace_profile_by_group(
     """For each column in `by` and each of its non-empty values: requests, the median gap between
     starts, median time to first token, median token counts and the peak minute's tokens.
 
-    The per-model operators do the work: a grouping's value takes the place of the model id.
+    The per-model operators do the work: a grouping's value takes the place of the model id. Repeated
+    requests are dropped once; what is stored for the groupings then needs no request ids.
     """
-    named = materialize(attach_model_name(unique_requests(requests), catalog))
+    used = dict.fromkeys([*by, "started_at", "completed_at", "input_tokens", "output_tokens", "ttft"])
+    named = materialize(attach_model_name(unique_requests(requests), catalog).select(*used))
 
     def profile(column: str) -> DataFrame:
         group = named.where(nonblank(column)).withColumn("chute_id", F.col(column))  # once for all measures
@@ -179,7 +181,7 @@ def trace_profile_by_group(
         kinds = "stack(3, 'ttft', ttft, 'input', CAST(input_tokens AS DOUBLE), 'output', CAST(output_tokens AS DOUBLE)) AS (kind, value)"
         values = group.withColumn("ttft", nan_to_null("ttft")).selectExpr("chute_id", kinds)
         gaps = inter_arrival(group).select("chute_id", F.lit("iat").alias("kind"), F.col("iat").alias("value"))
-        medians = quantiles(values.unionAll(gaps), ["chute_id", "kind"], "value", {"median": 0.5})
+        medians = quantiles(values.unionAll(gaps), ["chute_id", "kind"], "value", {"median": 0.5}, stored=True)
         of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("median"))).alias(f"median_{kind}")
         wide = medians.groupBy("chute_id").agg(*[of(k) for k in ("iat", "ttft", "input", "output")])
         peaks = peak_minute_tokens(group).select("chute_id", F.col("peak").alias("peak_tokens"))
