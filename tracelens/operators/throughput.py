@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.grouping import by_any_column
+from ..functions.joins import join_dimension
+from ..functions.materialize import materialize
 from .clean import phase_intervals, unique_requests
 
 US = 1_000_000
+HOUR = 3600 * US
 SECONDS_PER_TASK = 2_000_000
 
 
@@ -32,33 +35,44 @@ def intervals(requests: DataFrame) -> DataFrame:
     )
 
 
+def _start_of(t: F.Column, step: F.Column) -> F.Column:
+    return t - F.pmod(t, step)
+
+
 def _spread(iv: DataFrame, width: int) -> DataFrame:
     """Each interval's tokens over the `width`-second buckets it overlaps: (chute_id, phase, b0,
-    tok), with b0 the bucket's start in epoch seconds."""
+    tok), with b0 the bucket's start in epoch seconds. Of `_by_hour` rows, only buckets in the row's hour."""
     step = F.lit(width * US).cast("long")
-    start_of = lambda t: t - F.pmod(t, step)
-    ex = iv.withColumn("_b", F.explode(F.sequence(start_of(F.col("a")), start_of(F.col("b") - 1), step)))
+    first, last = _start_of(F.col("a"), step), _start_of(F.col("b") - 1, step)
+    hour = [c for c in iv.columns if c == "hour"]
+    if hour:
+        first, last = F.greatest(first, F.col("hour")), F.least(last, F.col("hour") + F.lit(HOUR) - step)
+    ex = iv.withColumn("_b", F.explode(F.sequence(first, last, step)))
     overlap = F.least(F.col("b"), F.col("_b") + step) - F.greatest(F.col("a"), F.col("_b"))
     return ex.select(
         "chute_id",
+        *hour,
         "phase",
         (F.col("_b") / US).cast("long").alias("b0"),
         (F.col("tokens") * overlap / (F.col("b") - F.col("a"))).alias("tok"),
     )
 
 
-def _neighbours(iv: DataFrame) -> DataFrame:
-    """Intervals dealt out by model and hour, so that those sharing seconds are summed by one task, and to as
-    many tasks as keep each near SECONDS_PER_TASK seconds."""
+def _by_hour(iv: DataFrame) -> DataFrame:
+    """One row per interval and `hour` (its start) that it overlaps, dealt out by model and hour, to as many
+    tasks as keep each near SECONDS_PER_TASK seconds. All tokens of a second meet in one task, so sums grouped
+    by model and hour first move no seconds."""
     seconds = iv.agg(F.sum(F.ceil((F.col("b") - F.col("a")) / US) + 1)).first()[0] or 0
-    return iv.repartition(int(seconds) // SECONDS_PER_TASK + 1, "chute_id", F.floor(F.col("a") / (3600 * US)))
+    step = F.lit(HOUR).cast("long")
+    hours = F.sequence(_start_of(F.col("a"), step), _start_of(F.col("b") - 1, step), step)
+    return iv.withColumn("hour", F.explode(hours)).repartition(int(seconds) // SECONDS_PER_TASK + 1, "chute_id", "hour")
 
 
 @by_any_column
 def binned_throughput(requests: DataFrame) -> DataFrame:
     """Tokens per model, phase and whole second overlapped by at least one interval."""
-    s = _spread(_neighbours(intervals(requests)), 1)
-    return s.groupBy("chute_id", "phase", "b0").agg(F.sum("tok").alias("tokens")).select(
+    s = _spread(_by_hour(intervals(requests)), 1)
+    return s.groupBy("chute_id", "hour", "phase", "b0").agg(F.sum("tok").alias("tokens")).select(
         "chute_id", "phase", F.timestamp_seconds("b0").alias("second"), "tokens"
     )
 
@@ -92,7 +106,7 @@ def phase_ranges(iv: DataFrame) -> DataFrame:
 
 
 def _busy(requests: DataFrame, min_peak: float) -> DataFrame:
-    return peak_minute_tokens(requests, min_peak).where("kept").select("chute_id")
+    return materialize(peak_minute_tokens(requests, min_peak).where("kept").select("chute_id"))
 
 
 def _overlap(lo1: F.Column, hi1: F.Column, lo2: F.Column, hi2: F.Column) -> F.Column:
@@ -144,26 +158,29 @@ def throughput_timeline(
 
 
 @by_any_column
-def active_timeline(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
+def active_timeline(requests: DataFrame, min_peak: float = 1000.0, busy: DataFrame | None = None) -> DataFrame:
     """Per busy model, prefill and decode tokens of every second of the whole trace in which it
-    processed any. Seconds left out are idle, so the table grows with the work, not the time."""
-    busy = intervals(requests).join(_busy(requests, min_peak), on="chute_id", how="left_semi")
+    processed any. Seconds left out are idle, so the table grows with the work, not the time.
+    `busy`, the stored chute_id of the busy models, saves finding them again."""
+    busy = _busy(requests, min_peak) if busy is None else busy
+    rows = join_dimension(intervals(requests), busy, ["chute_id"], how="left_semi")
     of = lambda phase: F.coalesce(F.sum(F.when(F.col("phase") == phase, F.col("tok"))), F.lit(0.0)).alias(phase)
-    tokens = _spread(_neighbours(busy), 1).groupBy("chute_id", F.timestamp_seconds("b0").alias("second"))
-    return tokens.agg(of("prefill"), of("decode"))
+    tokens = _spread(_by_hour(rows), 1).groupBy("chute_id", "hour", F.timestamp_seconds("b0").alias("second"))
+    return tokens.agg(of("prefill"), of("decode")).drop("hour")
 
 
 WIDTHS = {"minute": 60, "hour": 3600}
 
 
 @by_any_column
-def throughput_rollup(requests: DataFrame, min_peak: float = 1000.0) -> DataFrame:
+def throughput_rollup(requests: DataFrame, min_peak: float = 1000.0, busy: DataFrame | None = None) -> DataFrame:
     """Per busy model, width ('minute', 'hour') and bucket with timeline seconds: the seconds
     of the timeline in the bucket, and prefill and decode tokens summed over them divided by
-    that count. Idle timeline seconds count as 0; seconds outside the timeline are not counted."""
-    iv = intervals(requests)
-    busy = _busy(requests, min_peak)
-    rng = phase_ranges(iv).join(busy, on="chute_id", how="left_semi")
+    that count. Idle timeline seconds count as 0; seconds outside the timeline are not counted.
+    `busy` is as in `active_timeline`."""
+    busy = _busy(requests, min_peak) if busy is None else busy
+    iv = join_dimension(intervals(requests), busy, ["chute_id"], how="left_semi")
+    rng = phase_ranges(iv)
     outs = []
     for name, width in WIDTHS.items():
         lo_all = F.least(F.coalesce("p_lo", "d_lo"), F.coalesce("d_lo", "p_lo"))
@@ -181,7 +198,7 @@ def throughput_rollup(requests: DataFrame, min_peak: float = 1000.0) -> DataFram
             - _overlap(b_lo, b_hi, inter_lo, inter_hi)
         )
         buckets = buckets.withColumn("seconds", secs.cast("long")).where(F.col("seconds") > 0).select("chute_id", "b0", "seconds")
-        sums = _spread(iv.join(busy, on="chute_id", how="left_semi"), width).groupBy("chute_id", "b0").agg(
+        sums = _spread(iv, width).groupBy("chute_id", "b0").agg(
             F.sum(F.when(F.col("phase") == "prefill", F.col("tok"))).alias("_p"),
             F.sum(F.when(F.col("phase") == "decode", F.col("tok"))).alias("_d"),
         )
