@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import assert_frames_match
+from tracelens.functions import sequence, stats
 from tracelens.operators import arrivals, capacity, latency, throughput, tokens
 from tracelens.plans import jobs
 from tracelens.sources import exports
@@ -23,6 +24,22 @@ def test_profile_by_model_id_equals_the_per_model_operators(spark, small_dir):
     assert_frames_match(got.select(expected.columns).toPandas(), expected.toPandas())
 
 
+def test_profile_counts_its_groups_once_and_keeps_its_values_with_large_ones(spark, small_dir, monkeypatch):
+    inv = read_invocations(spark, small_dir)
+    some = F.pmod(F.xxhash64("invocation_id"), F.lit(10))  # users without a name, or with an empty one
+    inv = inv.withColumn("user_id", F.when(some == 0, F.lit("")).when(some > 1, F.col("user_id")))
+    counted, find = [], sequence.large_groups
+    for module in (sequence, stats):
+        monkeypatch.setattr(module, "large_groups", lambda df, by, most=None, sizes=None: counted.append(sizes is not None) or find(df, by, most, sizes))
+    profile = lambda: capacity.trace_profile_by_group(inv, jobs._catalog(spark, small_dir)).toPandas()
+    whole = profile()
+    assert len(counted) == 6 and all(counted)
+    users = inv.where("user_id != ''").groupBy("user_id").agg(F.count_distinct("invocation_id").alias("requests")).toPandas()
+    assert_frames_match(whole[whole.grouping == "user_id"].rename(columns={"group_value": "user_id"})[["user_id", "requests"]], users)
+    monkeypatch.setattr(sequence, "LARGE_GROUP", 20)
+    assert_frames_match(profile(), whole)
+
+
 def test_requests_without_ids_are_distinct(spark, small_dir):
     once = read_invocations(spark, small_dir).dropDuplicates(["invocation_id"])
     for measure in (arrivals.inter_arrival, throughput.peak_minute_tokens):

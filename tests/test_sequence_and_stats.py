@@ -164,6 +164,14 @@ def test_large_groups_are_scanned_in_chunks(spark, monkeypatch):
     assert found[1_000] == found[20] == sorted(expected, key=str)
 
 
+def test_groups_counted_before_are_not_read_to_count_them(spark):
+    rows = spark.createDataFrame([("a",)] * 3 + [("b",)], "g string")
+    sizes = rows.groupBy("g").agg(F.count(F.lit(1)).alias("rows"))
+    unreadable = rows.where(F.raise_error(F.lit("read")).isNull())
+    assert sequence.large_groups(unreadable, ["g"], 2, sizes).count() == 1
+    assert sequence.large_groups(unreadable, ["g"], 3, sizes) is None
+
+
 def test_values_some_rows_back_cross_chunks(spark, monkeypatch):
     rows = [(g, t, t % 5) for g, n in (("a", 90), ("b", 9)) for t in range(n)]
     df = spark.createDataFrame(rows, "g string, t long, v long")

trace_profile_by_group: count the groups of all groupings in one pass

Symptom: For each grouping column, the profile read the stored trace again to count its requests, to find large groups before the gaps and before the medians, and to choose a chunk width.
Evidence: Over 1.66 million requests it read 78.4 million rows in 105 table scans with 69 shuffles; three of these passes sent a row for every request to a single task, only to learn that there were more than 500,000.
Fix: One pass counts the groups of all columns, and the gap and median operators take these sizes instead of counting again; the chunk width is chosen once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1273 -> 1252 s, shuffle 2.31 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 13.70 -> 9.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4336 -> 4878 s, shuffle 14.63 -> 14.41 GB, spill 0.32 -> 0.27 GB, read 85.42 -> 58.22 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1266 -> 1252 s, shuffle 2.14 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 9.40 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -24,13 +24,19 @@ from .materialize import materialize
 LARGE_GROUP = 500_000
 
 
-def large_groups(df: DataFrame, by: Sequence[str], most: int | None = None) -> DataFrame | None:
+def large_groups(df: DataFrame, by: Sequence[str], most: int | None = None, sizes: DataFrame | None = None) -> DataFrame | None:
     """Hashes (`_group`) of the groups of more than `most` rows (LARGE_GROUP at most), stored, or None if there
-    are none. Two groups with one hash count together, so a small group may be taken for a large one."""
+    are none. Two groups with one hash count together, so a small group may be taken for a large one.
+
+    `sizes`, a small table of `by` and `rows`, saves reading `df` to count its groups. It holds every group,
+    with its number of rows or more."""
     most = min(most or LARGE_GROUP, LARGE_GROUP)
-    if df.limit(most + 1).count() <= most:
+    if sizes is not None:
+        found = sizes.where(F.col("rows") > most).select(group_hash(by)).distinct()
+    elif df.limit(most + 1).count() <= most:
         return None
-    found = df.groupBy(group_hash(by)).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+    else:
+        found = df.groupBy(group_hash(by)).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
     found = materialize(found.select("_group"))
     return None if found.isEmpty() else found
 
@@ -55,6 +61,7 @@ def sequenced(
     following: bool = False,
     back: int = 0,
     back_of: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Running position and previous-row values within each group of `by`.
 
@@ -73,13 +80,15 @@ def sequenced(
 
     `back_<c>`, for each column or running sum c in `back_of`, is its value `back` rows earlier in the group
     (null on the first `back` rows). It takes rows of weight 1.
+
+    `sizes`, if the groups were counted before, is as in `large_groups`.
     """
     by = list(by)
     order_cols = [col(o) for o in order]
     sums = dict(sums or {})
     for c in by:
         df = df.where(F.col(c).isNotNull())
-    large = large_groups(df, by)
+    large = large_groups(df, by, sizes=sizes)
     keys = by if large is None else by + ["_chunk"]
     d = df
     if large is not None:

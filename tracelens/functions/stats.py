@@ -96,9 +96,16 @@ def _quantiles_of_large(values: DataFrame, by: Sequence[str], qs: Mapping[str, f
     return _quantiles_of(counts, by, qs, *([_at(F.ceil(samples / 2) - 1).alias(lower_median)] if lower_median else []))
 
 
-def _quantiles(values: DataFrame, by: Sequence[str], qs: Mapping[str, float], lower_median: str | None, extra: Sequence[Column]) -> DataFrame:
+def _quantiles(
+    values: DataFrame,
+    by: Sequence[str],
+    qs: Mapping[str, float],
+    lower_median: str | None,
+    extra: Sequence[Column],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """`quantiles` over a `_values` table."""
-    large = large_groups(values, by, FEW_VALUES)
+    large = large_groups(values, by, FEW_VALUES, sizes)
     small = values if large is None else values.join(F.broadcast(large), group_hash(by) == F.col("_group"), "left_anti")
     out = small.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.collect_list("value").alias("_all"), *extra)
     out = out.withColumn("_all", F.sort_array("_all"))
@@ -126,6 +133,7 @@ def quantiles(
     lower_median: str | None = None,
     extra: Sequence[Column] = (),
     stored: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of `value` per group, with `n` (non-null rows).
 
@@ -136,9 +144,9 @@ def quantiles(
     `lower_median` names an extra column: the smallest value whose running count reaches half the
     rows. `extra` are further aggregates over the non-null values, named `value` (for example
     `F.avg("value").alias("mean")`). The result, one row per group, is stored. Groups with a null in `by`
-    are left out.
+    are left out. `sizes`, if the groups were counted before, is as in `large_groups`.
     """
-    return _quantiles(_values(df, list(by), value, stored), list(by), qs, lower_median, extra)
+    return _quantiles(_values(df, list(by), value, stored), list(by), qs, lower_median, extra, sizes)
 
 
 def box_stats(

@@ -27,7 +27,12 @@ def _ids(requests: DataFrame) -> list[str]:
 
 
 def _gaps(
-    requests: DataFrame, by: list[str], chunk_seconds: int | None, floor: float | None, with_next: bool = False
+    requests: DataFrame,
+    by: list[str],
+    chunk_seconds: int | None,
+    floor: float | None,
+    with_next: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Rows with a previous request in their group, with `iat` in seconds and, if asked for, `next_iat`,
     the gap to the next request (null for the last). Requests without ids are taken to be distinct."""
@@ -43,6 +48,7 @@ def _gaps(
         carry=["started_at"],
         distinct_on=ids[0] if ids else None,
         following=with_next,
+        sizes=sizes,
     )
     at_least = lambda gap: gap if floor is None else F.greatest(gap, F.lit(floor))
     s = s.where(F.col("prev_started_at").isNotNull())
@@ -58,10 +64,13 @@ def _gaps(
 
 
 @by_any_column
-def inter_arrival(requests: DataFrame, chunk_seconds: int | None = None, with_next: bool = False) -> DataFrame:
+def inter_arrival(
+    requests: DataFrame, chunk_seconds: int | None = None, with_next: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """Per model, seconds since the previous request start (ties by invocation_id), floored at
-    1 ms; the first request of a model has no row. hour and date are the later request's."""
-    g = _gaps(requests, ["chute_id"], chunk_seconds, MIN_GAP, with_next)
+    1 ms; the first request of a model has no row. hour and date are the later request's.
+    `sizes`, the `rows` of each chute_id if they were counted before, saves counting them again."""
+    g = _gaps(requests, ["chute_id"], chunk_seconds, MIN_GAP, with_next, sizes)
     extra = ["next_iat"] if with_next else []
     return g.select("chute_id", *_ids(g), "started_at", "iat", "hour", "date", *extra)
 

@@ -170,22 +170,29 @@ def trace_profile_by_group(
     starts, median time to first token, median token counts and the peak minute's tokens.
 
     The per-model operators do the work: a grouping's value takes the place of the model id. Repeated
-    requests are dropped once; what is stored for the groupings then needs no request ids.
+    requests are dropped once; what is stored for the groupings then needs no request ids. One pass counts
+    the groups of all groupings, so the operators needn't count them again.
     """
     used = dict.fromkeys([*by, "started_at", "completed_at", "input_tokens", "output_tokens", "ttft"])
     named = materialize(attach_model_name(unique_requests(requests), catalog).select(*used))
+    chunk_seconds = auto_chunk_seconds(named, "started_at")
+    groups = F.inline(F.array(*[F.struct(F.lit(c).alias("grouping"), F.col(c).alias("chute_id")) for c in by]))
+    sizes = named.select(groups).where(nonblank("chute_id")).groupBy("grouping", "chute_id").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = materialize(sizes)
 
     def profile(column: str) -> DataFrame:
         group = named.where(nonblank(column)).withColumn("chute_id", F.col(column))  # once for all measures
-        counts = group.groupBy("chute_id").agg(F.count(F.lit(1)).alias("requests"))
+        size = sizes.where(F.col("grouping") == column).select("chute_id", "rows")
         kinds = "stack(3, 'ttft', ttft, 'input', CAST(input_tokens AS DOUBLE), 'output', CAST(output_tokens AS DOUBLE)) AS (kind, value)"
         values = group.withColumn("ttft", nan_to_null("ttft")).selectExpr("chute_id", kinds)
-        gaps = inter_arrival(group).select("chute_id", F.lit("iat").alias("kind"), F.col("iat").alias("value"))
-        medians = quantiles(values.unionAll(gaps), ["chute_id", "kind"], "value", {"median": 0.5}, stored=True)
+        gaps = inter_arrival(group, chunk_seconds, sizes=size).select("chute_id", F.lit("iat").alias("kind"), F.col("iat").alias("value"))
+        measures = ("iat", "ttft", "input", "output")
+        most = size.select("chute_id", F.explode(F.array(*[F.lit(m) for m in measures])).alias("kind"), "rows")  # fewer if some are null
+        medians = quantiles(values.unionAll(gaps), ["chute_id", "kind"], "value", {"median": 0.5}, stored=True, sizes=most)
         of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("median"))).alias(f"median_{kind}")
-        wide = medians.groupBy("chute_id").agg(*[of(k) for k in ("iat", "ttft", "input", "output")])
+        wide = medians.groupBy("chute_id").agg(*[of(m) for m in measures])
         peaks = peak_minute_tokens(group).select("chute_id", F.col("peak").alias("peak_tokens"))
-        out = counts.join(wide, "chute_id", "left").join(peaks, "chute_id", "left")
+        out = size.withColumnRenamed("rows", "requests").join(wide, "chute_id", "left").join(peaks, "chute_id", "left")
         return out.select(F.lit(column).alias("grouping"), F.col("chute_id").alias("group_value"), *out.columns[1:])
 
     return reduce(DataFrame.unionByName, [profile(c) for c in by])
