latency_vs_load: count requests and values once

Symptom: The requests of each model were counted once to choose models and again, in two passes, to find those that need cutting into chunks. The loads were then read again for their counts and once more for the extremes of large groups.
Evidence: Over 1.66 million requests, the query read 23.9 million rows in 45 table scans with 24 shuffles, at 642 CPU seconds a GB.
Fix: The first count of the requests also serves the ordered scan. One pass over the loads gives counts, minima and maxima, and the search for the medians takes its counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 665 -> 554 s, shuffle 1.32 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 6.57 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2414 -> 2249 s, shuffle 7.83 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 67.25 -> 44.24 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 649 -> 640 s, shuffle 1.33 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 6.82 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -66,10 +66,12 @@ def backfill_tps(day_requests: DataFrame) -> DataFrame:
     ).withColumn("completion_tps", F.when(fill, total / d).otherwise(F.col("completion_tps")))
 
 
-def of_large_groups(rows: DataFrame, by: str, min_rows: int) -> DataFrame:
-    """The rows of groups with at least `min_rows` rows, which are not shuffled for it. `rows` is read twice."""
-    sizes = rows.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return join_dimension(rows, materialize(sizes.select(by)), [by], how="left_semi")
+def of_large_groups(rows: DataFrame, by: str, min_rows: int, sizes: DataFrame | None = None) -> DataFrame:
+    """The rows of groups with at least `min_rows` rows, which are not shuffled for it. `rows` is read twice, or
+    once if `sizes` holds the number of `rows` of each group."""
+    if sizes is None:
+        sizes = rows.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
+    return join_dimension(rows, materialize(sizes.where(F.col("rows") >= min_rows).select(by)), [by], how="left_semi")
 
 
 def filter_valid(df: DataFrame, columns: Sequence[str] = ("ttft", "input_tokens")) -> DataFrame:

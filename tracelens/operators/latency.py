@@ -147,11 +147,13 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
     token count has a null token rate.
 
     Positions, running token sums and their values k requests earlier come from one time-chunked scan,
-    whose rows are stored; reading the result again costs no second scan.
+    whose rows are stored; reading the result again costs no second scan. The models' requests are counted
+    once, both to choose models and to find those that the scan cuts into chunks.
     """
     d = unique_requests(requests).withColumn("_tok", F.col("input_tokens") + F.col("output_tokens"))
     rows = request_tpot(d, keep=["_tok"]).drop("duration", "output_tokens")
-    rows = of_large_groups(rows, "chute_id", min_rows)
+    sizes = materialize(rows.groupBy("chute_id").agg(F.count(F.lit(1)).alias("rows")))
+    rows = of_large_groups(rows, "chute_id", min_rows, sizes)
     if chunk_seconds is None:
         chunk_seconds = auto_chunk_seconds(requests, "started_at")
     s = sequenced(
@@ -167,6 +169,7 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
         },
         back=k,
         back_of=["started_at", "_stok", "_snull"],
+        sizes=sizes,
     )
     span = F.greatest(seconds_between("started_at", "back_started_at"), F.lit(0.001))
     tok_sum = F.col("_stok") - F.col("back__stok")
@@ -185,7 +188,7 @@ def moving_load(requests: DataFrame, k: int = 100, min_rows: int = 1000, chunk_s
 def latency_vs_load(load: DataFrame) -> DataFrame:
     """Per model and (latency, load) pair in {tpot, ttft} x {request_rate, token_rate}, over rows
     with both values: n, and min, max and median of each side. Reads `load` several times, as `moving_load`
-    returns it or stored."""
+    returns it or stored: once for all but the medians, whose search then knows how many values there are."""
     long = load.selectExpr(
         "chute_id",
         "stack(4, 'tpot', 'request_rate', tpot, request_rate, 'tpot', 'token_rate', tpot, token_rate, "
@@ -193,11 +196,21 @@ def latency_vs_load(load: DataFrame) -> DataFrame:
         "AS (latency, load, lat, ld)",
     ).where(F.col("lat").isNotNull() & F.col("ld").isNotNull())
     by = ["chute_id", "latency", "load"]
+    ranges = long.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("lat").alias("latency_min"),
+        F.max("lat").alias("latency_max"),
+        F.min("ld").alias("load_min"),
+        F.max("ld").alias("load_max"),
+    )
+    ranges = materialize(ranges)
     sides = long.selectExpr(*by, "stack(2, 'latency', lat, 'load', ld) AS (side, value)")
-    stats = quantiles(sides, [*by, "side"], "value", {"median": 0.5}, extra=[F.min("value").alias("min"), F.max("value").alias("max")], stored=True)
-    of = lambda side, name: F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
-    columns = [of(side, name) for side in ("latency", "load") for name in ("min", "max", "median")]
-    return stats.groupBy(*by).agg(F.max("n").alias("n"), *columns)
+    sizes = ranges.selectExpr(*by, "explode(array('latency', 'load')) AS side", "n AS rows")
+    stats = quantiles(sides, [*by, "side"], "value", {"median": 0.5}, stored=True, sizes=sizes)
+    of = lambda side: F.max(F.when(F.col("side") == side, F.col("median"))).alias(f"{side}_median")
+    medians = stats.groupBy(*by).agg(of("latency"), of("load"))
+    columns = [f"{side}_{name}" for side in ("latency", "load") for name in ("min", "max", "median")]
+    return ranges.join(medians, by).select(*by, "n", *columns)
 
 
 def predict_ttft(requests: DataFrame, test_days: int = 7, steps: int = 2, weight: int = 50) -> DataFrame:
