@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -114,6 +116,32 @@ def test_keep_alive_counts_a_start_at_the_very_end_as_warm(spark):
     assert (got[61].cold_starts, got[61].loaded_seconds, got[61].idle_seconds) == (1, 191.000001, 181.000001)
 
 
+def test_keep_alive_matches_brute_force_and_counts_requests_once(spark, monkeypatch):
+    """Requests made up for the test: equal starts, long ones over many others, missing and early completions, repeats."""
+    rng = random.Random(3)
+    rows = [(str(i), rng.choice("abc"), rng.randrange(40_000)) for i in range(600)]
+    rows = [(*row, rng.choice([None, row[2] - 5, row[2], row[2] + rng.randrange(30), row[2] + 900])) for row in rows]
+    df = spark.createDataFrame(rows + rows[:50] + [("n", None, 1, 2)], "invocation_id string, chute_id string, a long, b long")
+    df = df.select("invocation_id", "chute_id", F.timestamp_seconds("a").alias("started_at"), F.timestamp_seconds("b").alias("completed_at"))
+    expected = set()
+    for model, timeout in itertools.product("abc", (7, 60)):
+        runs = sorted((a, max(a, b or a)) for _, m, a, b in rows if m == model)
+        busy, idle, cold, until = 0, timeout, 1, runs[0][0]
+        for start, end in runs:
+            cold += start - until > timeout
+            idle += min(max(start - until, 0), timeout)
+            busy, until = busy + max(end - max(start, until), 0), max(until, end)
+        expected.add((model, timeout, len(runs), cold, float(busy + idle), float(idle)))
+    counted, find = [], sequence.large_groups
+    monkeypatch.setattr(sequence, "large_groups", lambda df, by, most=None, sizes=None: counted.append(sizes is not None) or find(df, by, most, sizes))
+    for largest in (1000, 20):  # whole, and cut into chunks
+        monkeypatch.setattr(sequence, "LARGE_GROUP", largest)
+        assert {tuple(r) for r in capacity.keep_alive_simulation(df, (7, 60)).collect()} == expected
+    assert counted == [True, True]
+    unknown = df.limit(3).withColumn("started_at", F.lit(None).cast("timestamp")).withColumn("chute_id", F.lit("u"))
+    assert {(r.requests, r.cold_starts) for r in capacity.keep_alive_simulation(unknown, [60]).collect()} == {(3, 1)}
+
+
 def test_forecast_beats_last_week_and_ignores_the_test_week(spark, small_dir):
     inv = read_invocations(spark, small_dir).dropDuplicates(["invocation_id"])
     got = capacity.hourly_load_forecast(inv).toPandas()

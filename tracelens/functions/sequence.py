keep_alive_simulation: find idle pauses from one row per request

Symptom: Starts and ends were two rows per request, summed per model and instant. That sum was shuffled three times: to see whether there were many rows, to count them per model, and for the scan itself.
Evidence: Over 1.66 million requests, the query shuffled 331 MB and read 16.6 million rows in 18 table scans with 13 shuffles, at 521 CPU seconds a GB.
Fix: The ordered scan can now keep a running maximum, so a pause lasts from the latest end so far to the next start. Requests are scanned once, in start order, and their number per model comes from the plain log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 306 s, shuffle 3.29 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 1.98 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 442 -> 168 MB; at 6 GB of input CPU 3219 -> 1049 s, shuffle 20.55 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 25.62 -> 11.71 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 597 -> 537 MB; with hot keys, at 1 GB of input CPU 674 -> 323 s, shuffle 3.13 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 1.97 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 442 -> 168 MB.

@@ -58,6 +58,7 @@ def sequenced(
     total: str = "_total",
     prev_prefix: str = "prev_",
     sums: dict[str, Column] | None = None,
+    highest: dict[str, Column] | None = None,
     following: bool = False,
     back: int = 0,
     back_of: Sequence[str] = (),
@@ -76,7 +77,8 @@ def sequenced(
     repeats must be exact copies, so they share the chunk. One shuffle then serves the
     de-duplication and the window. All columns of `df` are stored, so pass only those needed.
 
-    `sums` maps output names to further columns whose running sums (inclusive) are wanted.
+    `sums` maps output names to further columns whose running sums (inclusive) are wanted, `highest` to those
+    whose running maxima are.
 
     `back_<c>`, for each column or running sum c in `back_of`, is its value `back` rows earlier in the group
     (null on the first `back` rows). It takes rows of weight 1.
@@ -85,7 +87,7 @@ def sequenced(
     """
     by = list(by)
     order_cols = [col(o) for o in order]
-    sums = dict(sums or {})
+    sums, highest = dict(sums or {}), dict(highest or {})
     for c in by:
         df = df.where(F.col(c).isNotNull())
     large = large_groups(df, by, sizes=sizes)
@@ -111,20 +113,22 @@ def sequenced(
     new |= {f"{prev_prefix}{c}": F.lag(c).over(w_local) for c in carry}
     new |= {f"next_{c}": F.lead(c).over(w_local) for c in carry if following}
     new |= {name: F.sum(expr).over(w_cum) for name, expr in sums.items()}
+    new |= {name: F.max(expr).over(w_cum) for name, expr in highest.items()}
     earlier = [F.lag(c, back).over(w_local).alias(f"back_{c}") for c in back_of]
     if large is None:
         return materialize(d.select("*", *[c.alias(name) for name, c in new.items()]).select("*", *earlier))
     ends = {"_first": F.lag(F.lit(True)).over(w_local).isNull(), "_last": F.lead(F.lit(True)).over(w_local).isNull()}
     rows = materialize(d.select("*", *[c.alias(name) for name, c in (new | ends).items()]).select("*", *earlier))
 
-    # The running sums of a chunk's last row are the chunk's totals.
+    # The running sums and maxima of a chunk's last row are those of the chunk.
     at = lambda end, c: F.max(F.when(F.col(end), F.struct(F.col(c).alias("v")))).alias(f"{end}_{c}")
-    of_last = [F.max(F.when(F.col("_last"), F.col(c))).alias(f"_c_{c}") for c in [pos, *sums]]
+    of_last = [F.max(F.when(F.col("_last"), F.col(c))).alias(f"_c_{c}") for c in [pos, *sums, *highest]]
     edges = rows.where((F.col("_first") | F.col("_last")) & F.col("_chunk").isNotNull())
     chunks = edges.groupBy(*keys).agg(*of_last, *[at(end, c) for end in ("_first", "_last") for c in carry])
     w_chunks = Window.partitionBy(*by).orderBy("_chunk")
     w_before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
     before = [F.coalesce(F.sum(f"_c_{c}").over(w_before), F.lit(0)).alias(f"_b_{c}") for c in [pos, *sums]]
+    before += [F.max(f"_c_{c}").over(w_before).alias(f"_b_{c}") for c in highest]
     whole = F.sum(f"_c_{pos}").over(Window.partitionBy(*by)).alias("_whole")
     near = [F.lag(f"_last_{c}").over(w_chunks).alias(f"_p_{c}") for c in carry]
     near += [F.lead(f"_first_{c}").over(w_chunks).alias(f"_n_{c}") for c in carry if following]
@@ -132,6 +136,7 @@ def sequenced(
 
     out = rows.join(F.broadcast(summary), on=keys, how="left")
     fixed = {c: F.col(c) + F.coalesce(f"_b_{c}", F.lit(0)) for c in [pos, *sums]}
+    fixed |= {c: F.greatest(c, f"_b_{c}") for c in highest}
     fixed[total] = F.coalesce("_whole", total)
     for c in carry:
         fixed[f"{prev_prefix}{c}"] = F.when(F.col("_first"), F.col(f"_p_{c}.v")).otherwise(F.col(f"{prev_prefix}{c}"))

@@ -58,26 +58,24 @@ def keep_alive_simulation(requests: DataFrame, timeouts: Sequence[int] = (60, 30
     if it were unloaded once no request ran for that time.
 
     A request runs from its start to its completion, or only at its start if the completion is
-    missing or earlier. One scan finds the pauses in which a model runs nothing: a pause longer than
-    a timeout costs one cold start and keeps the model loaded for the timeout, a shorter one bridges
-    two requests. Every timeout is then a sum over the same pauses.
+    missing or earlier. One scan in start order finds the pauses in which a model runs nothing: they last from
+    the latest end so far to the next start. A pause longer than a timeout costs one cold start and keeps the
+    model loaded for the timeout, a shorter one bridges two requests. Every timeout is then a sum over the
+    same pauses.
     """
     start, end = F.unix_micros("started_at"), F.unix_micros("completed_at")
-    edges = F.array(
-        F.struct(start.alias("t"), F.lit(1).alias("d")),
-        F.struct(F.greatest(start, end).alias("t"), F.lit(-1).alias("d")),
-    )
-    events = unique_requests(requests).select("chute_id", F.explode(edges).alias("edge")).select("chute_id", "edge.*")
-    instants = events.groupBy("chute_id", "t").agg(F.sum("d").alias("change"), F.count_if(F.col("d") > 0).alias("starts"))
-    chunk = time_chunk(F.timestamp_micros("t"), auto_chunk_seconds(requests, "started_at"))
-    steps = sequenced(instants, ["chute_id"], ["t"], chunk, weight="change", pos="running", carry=["t"])
-    since, idle_before = F.col("t") - F.col("prev_t"), F.col("running") == F.col("change")
-    steps = steps.select("chute_id", "starts", F.when(idle_before, since).alias("pause"), F.when(~idle_before, since).alias("work"))
+    runs = unique_requests(requests).select("chute_id", start.alias("start"), F.greatest(start, end).alias("end"))
+    chunk = time_chunk(F.timestamp_micros("start"), auto_chunk_seconds(requests, "started_at"))
+    sizes = requests.groupBy("chute_id").agg(F.count(F.lit(1)).alias("rows"))  # repeated requests don't matter here
+    runs = sequenced(runs, ["chute_id"], ["start"], chunk, carry=["start"], highest={"busy_until": F.col("end")}, following=True, sizes=sizes)
+    pause = F.when(F.col("next_start") > F.col("busy_until"), F.col("next_start") - F.col("busy_until"))
+    runs = runs.select("chute_id", "start", "end", pause.alias("pause"))
 
     limits = {seconds: F.lit(seconds * 1_000_000) for seconds in timeouts}
-    per_model = steps.groupBy("chute_id").agg(
-        F.sum("starts").alias("requests"),
-        F.coalesce(F.sum("work"), F.lit(0)).alias("work"),
+    whole = F.max("end") - F.min(F.coalesce("start", "end"))
+    per_model = runs.groupBy("chute_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(whole - F.coalesce(F.sum("pause"), F.lit(0)), F.lit(0)).alias("work"),
         *[F.count_if(F.col("pause") > limit).alias(f"unloads_{s}") for s, limit in limits.items()],
         *[F.coalesce(F.sum(F.when(F.col("pause") > limit, limit).otherwise(F.col("pause"))), F.lit(0)).alias(f"bridged_{s}") for s, limit in limits.items()],
     )
